@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -258,8 +258,10 @@ class KeyedTable:
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
             .json(f"{self.path}/_manifest")
 
-    def upsert(self, batch: DataFrame, version: int | None = None) -> bool:
-        """Merge a batch by key. Returns False when ``version`` was already committed."""
+    def upsert(self, batch: DataFrame, version: int | None = None,
+               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
+        """Merge a batch by key (or with ``merge(current, batch)``). Returns False when
+        ``version`` was already committed."""
         known = self.versions()
         if version is None:
             version = max(known, default=0) + 1
@@ -276,7 +278,7 @@ class KeyedTable:
         else:
             parts = [ALL]
             current = self.read()
-        merged = merge_by_key(current, batch, self.keys, self.order)
+        merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
         self._commit(merged, version, parts)
         return True
 
