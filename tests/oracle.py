@@ -55,20 +55,19 @@ def _norm(value, column: str):
         return value.isoformat()
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v, column) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, column)) for k, v in value.items()))
     if isinstance(value, str) and column in JSON_COLUMNS:
-        return _norm(json.loads(value), column)
+        return _norm(json.loads(value), "")
     if value is pd.NaT:
         return None
     return value
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    rows = [tuple(None if (not isinstance(v, (list, np.ndarray, dict)) and pd.isna(v)) else v for v in r)
-            for r in pdf.itertuples(index=False, name=None)]
-    return list(pdf.columns), rows
+    return list(df.columns), [tuple(r) for r in df.collect()]
 
 
 def compare(df, folder: str, sql: str) -> str | None:
