@@ -36,11 +36,6 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def _samples(spark: SparkSession, root: str) -> DataFrame:
-    (pages,) = _tables(spark, root, "series_pages")
-    return mon.series_samples(pages)
-
-
 def series_samples(spark: SparkSession, root: str) -> DataFrame:
     """Land series pages as the sample table (partitioned by month) and return it.
 
@@ -48,7 +43,7 @@ def series_samples(spark: SparkSession, root: str) -> DataFrame:
     folder; writing the same input again gives the same rows.
     """
     (pages,) = _tables(spark, root, "series_pages")
-    mon.assert_complete_chains(pages)
+    mon.assert_no_gaps(pages)
     path = run_dir(spark, "series_samples")
     write_samples(mon.series_samples(pages), path)
     return spark.read.parquet(path).select(*mon.SAMPLE_COLUMNS)

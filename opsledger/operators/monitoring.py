@@ -123,12 +123,26 @@ def page_chain_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def assert_complete_chains(pages: DataFrame, show: int = 10) -> None:
-    """Fail when any request's page chain has a gap, so no month is silently cut short."""
-    bad = [r.request_id for r in
-           page_chain_audit(pages).filter(~F.col("complete")).select("request_id").limit(show).collect()]
+def chain_gaps(pages: DataFrame) -> DataFrame:
+    """Requests whose page chain misses a page: a page number absent from 0..last, or a
+    last page that still points to a next page. Repeated pages are not gaps."""
+    per_request = pages.groupBy("request_id").agg(
+        F.min("page_no").alias("_min_no"),
+        F.max("page_no").alias("_max_no"),
+        F.count_distinct("page_no").alias("_distinct_no"),
+        F.bool_and(F.col("next_page_params").isNull()).alias("_never_points"),
+        F.max_by(F.col("next_page_params").isNotNull(), F.col("page_no")).alias("_last_points"),
+    )
+    gap = ((F.col("_min_no") != 0) | (F.col("_distinct_no") != F.col("_max_no") + 1)
+           | (F.col("_last_points") & ~F.col("_never_points")))
+    return per_request.filter(gap).select("request_id")
+
+
+def assert_no_gaps(pages: DataFrame, show: int = 10) -> None:
+    """Fail when a request's page chain has a gap, so no month is silently cut short."""
+    bad = [r.request_id for r in chain_gaps(pages).limit(show).collect()]
     if bad:
-        raise ValueError(f"incomplete series page chains, e.g. request_id {bad}")
+        raise ValueError(f"series page chains with a gap, e.g. request_id {bad}")
 
 
 # --------------------------------------------------------------------------- devices
