@@ -6,8 +6,9 @@ plus a manifest (``_manifest``, JSON rows appended per commit). Each upsert writ
 the merged rows of the partitions it touches to a new version folder and then
 appends manifest rows pointing at it; readers take, per partition, the newest
 manifest row. A failed upsert leaves an unreferenced folder and the table as it was;
-one writer per table is assumed. A version number already in the manifest is
-skipped, which makes replayed micro-batches harmless.
+one writer per table is assumed. An upsert may carry a batch key (a stream's
+checkpoint and micro-batch id); a key already in the manifest is skipped, which
+makes replayed micro-batches harmless.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 
@@ -215,13 +217,16 @@ class KeyedTable:
     def versions(self) -> set[int]:
         return {r.version for r in self._manifest()}
 
+    def batches(self) -> set[str]:
+        return {r.batch for r in self._manifest() if r.batch is not None}
+
     def exists(self) -> bool:
         return bool(self._current())
 
     def create(self, schema: T.StructType) -> None:
         """Register an empty first version with ``schema`` if the table does not exist."""
         if not self.exists():
-            self._commit(self.spark.createDataFrame([], schema), version=0, parts=[ALL])
+            self._commit(self.spark.createDataFrame([], schema), version=0, parts=[ALL], batch=None)
 
     def schema(self) -> T.StructType:
         cur = self._current()
@@ -247,26 +252,26 @@ class KeyedTable:
         return out
 
     # -- writes
-    def _commit(self, df: DataFrame, version: int, parts: Sequence[str]) -> None:
+    def _commit(self, df: DataFrame, version: int, parts: Sequence[str], batch: str | None) -> None:
         target = f"{self.path}/v={version}"
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)
         schema_json = df.schema.json()
-        rows = [(version, p, target, schema_json) for p in parts]
+        rows = [(version, p, target, schema_json, batch) for p in parts]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
             .json(f"{self.path}/_manifest")
 
-    def upsert(self, batch: DataFrame, version: int | None = None,
+    def upsert(self, batch: DataFrame, batch_key: str | None = None,
                merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
-        """Merge a batch by key (or with ``merge(current, batch)``). Returns False when
-        ``version`` was already committed."""
-        known = self.versions()
-        if version is None:
-            version = max(known, default=0) + 1
-        elif version in known:
+        """Merge a batch by key (or with ``merge(current, batch)``) as a new version.
+
+        Returns False, changing nothing, when ``batch_key`` was already committed.
+        """
+        if batch_key is not None and batch_key in self.batches():
             return False
+        version = max(self.versions(), default=0) + 1
         if not self.exists():
             self.create(batch.schema)
         schema = self.schema()
@@ -279,7 +284,7 @@ class KeyedTable:
             parts = [ALL]
             current = self.read()
         merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
-        self._commit(merged, version, parts)
+        self._commit(merged, version, parts, batch_key)
         return True
 
 

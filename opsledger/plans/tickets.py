@@ -61,11 +61,11 @@ def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
 
 
 def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
-              version: int | None = None) -> bool:
+              batch_key: str | None = None) -> bool:
     """Create the table if absent and upsert a cleaned batch stamped with one load time."""
     stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz"))
     table.create(table_layout(entity, batch.schema))
-    return table.upsert(stamped, version=version)
+    return table.upsert(stamped, batch_key)
 
 
 # --------------------------------------------------------------------------- insert/update loads

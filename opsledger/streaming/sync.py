@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep keyed tables current from arriving pages.
 
 Each job reads a file stream of landed rows, and ``foreachBatch`` merges every
-micro-batch into versioned keyed tables (``operators.tables.KeyedTable``). The
-micro-batch id is the table version, so a batch replayed after a failure is
-skipped, and the checkpoint lets a stopped stream resume where it left off. The
+micro-batch into versioned keyed tables (``operators.tables.KeyedTable``). Each
+commit records its checkpoint and micro-batch id, so a batch replayed after a
+failure is skipped, and the checkpoint lets a stopped stream resume where it
+left off. The
 merge rules are order-independent (the newest version by its own timestamps
 wins; alert starts are minima), so late or re-delivered rows never undo a newer
 state, and the final tables equal the batch jobs over the same input.
@@ -53,14 +54,19 @@ def sample_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month")
 
 
-def land_series_batch(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+def batch_key(checkpoint: str, batch_id: int) -> str:
+    """Identifies one micro-batch of one stream, for replay detection."""
+    return f"{checkpoint}#{batch_id}"
+
+
+def land_series_batch(table: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
         exploded = mon.explode_series(pages)
         best = F.max(F.struct(*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS)).alias("_b")
         latest = exploded.groupBy("instance_id", "ts").agg(best).select(
             "instance_id", "ts", *[F.col(f"_b.{c}").alias(c) for c in
                                    [*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS]])
-        table.upsert(latest.withColumn("month", month_start(F.col("ts"))), version=batch_id + 1)
+        table.upsert(latest.withColumn("month", month_start(F.col("ts"))), batch_key(checkpoint, batch_id))
     return handle
 
 
@@ -69,7 +75,7 @@ def series_landing(spark: SparkSession, source: str, schema: T.StructType, table
     """Bring the sample table up to date with the series pages under ``source``; returns it."""
     table = sample_table(spark, table_path)
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        land_series_batch(table), checkpoint)
+                        land_series_batch(table, checkpoint), checkpoint)
     return table.read().select(*mon.SAMPLE_COLUMNS)
 
 
@@ -89,16 +95,16 @@ def merge_alert_starts(current: DataFrame, batch: DataFrame) -> DataFrame:
              month_start(F.col("_f.started_at")).alias("month"), "max_severity")
 
 
-def count_alerts_batch(starts: KeyedTable, counts: KeyedTable) -> Callable[[DataFrame, int], None]:
+def count_alerts_batch(starts: KeyedTable, counts: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
     def handle(sightings: DataFrame, batch_id: int) -> None:
-        reduced = mon.alert_starts(sightings)
-        starts.upsert(reduced, version=batch_id + 1, merge=merge_alert_starts)
-        if batch_id + 1 in counts.versions():
+        key = batch_key(checkpoint, batch_id)
+        starts.upsert(mon.alert_starts(sightings), key, merge=merge_alert_starts)
+        if key in counts.batches():
             return
         current = starts.read()
         per_month = current.groupBy("device_id", "month").agg(
             F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("max_severity") == 4).alias("critical_alerts"))
-        counts.upsert(per_month, version=batch_id + 1, merge=lambda _old, new: new)
+        counts.upsert(per_month, key, merge=lambda _old, new: new)
     return handle
 
 
@@ -108,8 +114,9 @@ def alert_counting(spark: SparkSession, source: str, schema: T.StructType, devic
     sightings; returns the counts for every device and month holding an alert start."""
     starts = alert_start_table(spark, f"{folder}/alert_starts")
     counts = KeyedTable(spark, f"{folder}/alert_counts", keys=["device_id", "month"])
+    checkpoint = f"{folder}/_checkpoint"
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        count_alerts_batch(starts, counts), f"{folder}/_checkpoint")
+                        count_alerts_batch(starts, counts, checkpoint), checkpoint)
     return mon.alert_counts_from_starts(starts.read(), devices)
 
 
@@ -121,17 +128,18 @@ def ticket_state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, keys=["entity", KEY], order=TICKET_ORDER, partition_by="entity")
 
 
-def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable]) -> Callable[[DataFrame, int], None]:
+def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable],
+                       checkpoint: str) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
+        key = batch_key(checkpoint, batch_id)
         pages = pages.persist()
         records = ticket_records(pages)
-        state.upsert(rec_ops.latest_version(records, keys=["entity", KEY], order=TICKET_ORDER),
-                     version=batch_id + 1)
+        state.upsert(rec_ops.latest_version(records, keys=["entity", KEY], order=TICKET_ORDER), key)
         for name, table in cleaned.items():
             entity = ENTITIES[name]
             latest = rec_ops.latest_version(entity_records(pages, entity), order=TICKET_ORDER)
             rows = latest.select(*TICKET_ORDER, *rec_ops.normalized_columns(entity))
-            table.upsert(rows, version=batch_id + 1)
+            table.upsert(rows, key)
         pages.unpersist()
     return handle
 
@@ -142,6 +150,7 @@ def ticket_sync(spark: SparkSession, source: str, schema: T.StructType, folder:
     arriving ticket pages; returns the latest record per entity and key."""
     state = ticket_state_table(spark, f"{folder}/records")
     cleaned = {name: KeyedTable(spark, f"{folder}/{name}", keys=[KEY], order=TICKET_ORDER) for name in ENTITIES}
+    checkpoint = f"{folder}/_checkpoint"
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        sync_tickets_batch(state, cleaned), f"{folder}/_checkpoint")
+                        sync_tickets_batch(state, cleaned, checkpoint), checkpoint)
     return state.read().select("entity", KEY, "updated_at", "fetched_at", "page_id", "record")
