@@ -50,9 +50,13 @@ def series_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
-    """Write samples partitioned by UTC month, clustered by instance within each file."""
+    """Write samples partitioned by UTC month, clustered by instance within each file.
+
+    No extra shuffle: each task writes its share of every month it holds, sorted so
+    it has one file open at a time (a shuffle on month would put a month in one task).
+    """
     (samples.withColumn("month", month_start(F.col("ts")))
-     .repartition("month").sortWithinPartitions("instance_id", "ts")
+     .sortWithinPartitions("month", "instance_id", "ts")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
@@ -63,13 +67,14 @@ def series_page_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def host_samples(spark: SparkSession, root: str) -> DataFrame:
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
-    return mon.samples_of_kind(mon.series_samples(pages), instances, mon.HOST_STATUS)
+    return mon.samples_of_kind(pages, instances, mon.HOST_STATUS)
 
 
 def device_availability(spark: SparkSession, root: str) -> DataFrame:
     pages, instances, devices = _tables(spark, root, "series_pages", "device_instances", "devices")
-    hs = mon.samples_of_kind(mon.series_samples(pages), instances, mon.HOST_STATUS)
-    return mon.availability(hs, devices)
+    hs = mon.samples_of_kind(pages, instances, mon.HOST_STATUS)
+    host_pages = mon.pages_of(pages, mon.instances_named(instances, mon.HOST_STATUS))
+    return mon.availability(hs, devices, mon.sample_months(host_pages))
 
 
 def device_outages(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +91,12 @@ def status_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def ping_quality(spark: SparkSession, root: str) -> DataFrame:
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
-    return mon.ping_quality(mon.samples_of_kind(mon.series_samples(pages), instances, mon.PING))
+    return mon.ping_quality(mon.samples_of_kind(pages, instances, mon.PING))
 
 
 def interface_bandwidth(spark: SparkSession, root: str) -> DataFrame:
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
-    return mon.interface_bandwidth(mon.series_samples(pages), instances)
+    return mon.interface_bandwidth(pages, instances)
 
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +146,6 @@ def upsert_network_report(rows: DataFrame, table_path: str) -> KeyedTable:
     the same inputs rewrites identical rows, so the table does not change.
     """
     table = KeyedTable(rows.sparkSession, table_path, keys=["report_id"])
-    table.create(rows.schema)
     table.upsert(rows)
     return table
 

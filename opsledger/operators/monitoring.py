@@ -71,17 +71,13 @@ def explode_series(pages: DataFrame) -> DataFrame:
 def latest_samples(exploded: DataFrame) -> DataFrame:
     """One row per ``(instance_id, ts)`` taken from the latest fetch, then the largest page.
 
-    A hash aggregation with a max over a struct: map-side partial aggregation
-    collapses repeated fetches before the shuffle, and no key is sorted.
+    A sample key repeats only as often as its month was re-fetched, so no key is
+    hot: one shuffle on the key and one sort inside each key's partition suffice.
+    (A grouped max over the text readings would run as a sort-based aggregate,
+    sorting on both sides of the shuffle.)
     """
-    best = F.max(F.struct(
-        "fetched_at", "page_id", "device_id", "datasource_id", *READING_COLUMNS,
-    )).alias("_b")
-    return (
-        exploded.groupBy("instance_id", "ts").agg(best)
-        .select(*[F.col(f"_b.{c}").alias(c) if c not in ("instance_id", "ts") else F.col(c)
-                  for c in SAMPLE_COLUMNS])
-    )
+    w = Window.partitionBy("instance_id", "ts").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return exploded.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*SAMPLE_COLUMNS)
 
 
 def series_samples(pages: DataFrame) -> DataFrame:
@@ -89,6 +85,19 @@ def series_samples(pages: DataFrame) -> DataFrame:
     return latest_samples(explode_series(pages))
 
 
+def pages_of(pages: DataFrame, instance_ids: DataFrame) -> DataFrame:
+    """Pages of the given instances only. Samples are deduplicated per instance, so
+    dropping whole instances before the explode changes no kept sample."""
+    return pages.join(instance_ids.select("instance_id").distinct(), "instance_id", "left_semi")
+
+
+def sample_months(pages: DataFrame) -> DataFrame:
+    """UTC months holding any sample, read from the pages' time arrays alone (the
+    readings are not scanned and nothing is deduplicated: a repeat adds no month)."""
+    times = pages.select(F.explode("data.time").alias("t"))
+    return times.select(month_start(from_epoch_millis(F.col("t"))).alias("month"))
+
+
 def page_chain_audit(pages: DataFrame) -> DataFrame:
     """One row per request: its pages, samples and whether its page chain is complete.
 
@@ -148,9 +157,13 @@ def assert_no_gaps(pages: DataFrame, show: int = 10) -> None:
 # --------------------------------------------------------------------------- devices
 
 
+INSTANCE_COLUMNS = ["instance_id", "device_id", "datasource_id", "datasource_name", "instance_name"]
+
+
 def distinct_instances(instances: DataFrame) -> DataFrame:
-    """The instance listing with overlapping-page copies removed (one row per instance_id)."""
-    return instances.dropDuplicates(["instance_id"])
+    """The instance listing with overlapping-page copies removed (rows equal in
+    ``instance_id`` are copies, so a hash distinct leaves one per instance)."""
+    return instances.select(*INSTANCE_COLUMNS).distinct()
 
 
 def instances_named(instances: DataFrame, name: str) -> DataFrame:
@@ -213,15 +226,18 @@ def instance_kinds(instances: DataFrame) -> DataFrame:
     return named.unionByName(ifs)
 
 
-def tag_samples(samples: DataFrame, instances: DataFrame) -> DataFrame:
-    """Samples of report instances with their kind and UTC month; other samples drop."""
-    return samples.join(instance_kinds(instances), "instance_id").withColumn("month", month_start(F.col("ts")))
+def tag_samples(pages: DataFrame, instances: DataFrame) -> DataFrame:
+    """Samples of the report's instances with their kind and UTC month; pages of other
+    instances are dropped before the explode."""
+    kinds = instance_kinds(instances)
+    samples = series_samples(pages_of(pages, kinds))
+    return samples.join(kinds, "instance_id").withColumn("month", month_start(F.col("ts")))
 
 
-def samples_of_kind(samples: DataFrame, instances: DataFrame, datasource: str) -> DataFrame:
-    """Samples whose instance has the named datasource (case ignored), with their month."""
-    wanted = instances_named(instances, datasource).select("instance_id")
-    return samples.join(wanted, "instance_id", "left_semi").withColumn("month", month_start(F.col("ts")))
+def samples_of_kind(pages: DataFrame, instances: DataFrame, datasource: str) -> DataFrame:
+    """Samples of instances of the named datasource (case ignored), with their month."""
+    wanted = instances_named(instances, datasource)
+    return series_samples(pages_of(pages, wanted)).withColumn("month", month_start(F.col("ts")))
 
 
 def device_month_grid(keys: DataFrame, months_from: DataFrame, month_col: str = "month") -> DataFrame:
@@ -250,10 +266,14 @@ def availability_aggs(down: Column, where: Column | None = None) -> list[Column]
     ]
 
 
-def availability(host_samples: DataFrame, devices: DataFrame) -> DataFrame:
-    """Monthly availability for every device and every month holding HostStatus samples."""
+def availability(host_samples: DataFrame, devices: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Monthly availability for every device and every month holding HostStatus samples.
+
+    ``months`` (a ``month`` column) lists those months; pass ``sample_months`` of the
+    HostStatus pages to avoid deriving them from the deduplicated samples again.
+    """
     stats = host_samples.groupBy("device_id", "month").agg(*availability_aggs(is_down(F.col("idle_interval"))))
-    grid = device_month_grid(devices.select("device_id"), host_samples)
+    grid = device_month_grid(devices.select("device_id"), stats if months is None else months)
     return (
         grid.join(stats, ["device_id", "month"], "left")
         .select("device_id", "month",
@@ -355,18 +375,16 @@ def port_counts(chosen: DataFrame) -> DataFrame:
     return chosen.groupBy("device_id").agg(F.count_distinct("instance_id").alias("ports"))
 
 
-def interface_bandwidth(samples: DataFrame, instances: DataFrame) -> DataFrame:
+def interface_bandwidth(pages: DataFrame, instances: DataFrame) -> DataFrame:
     """Monthly bandwidth per device over its chosen interfaces.
 
     Octets are summed as they are (no counter deltas) and shown in mebibytes;
     utilisation is pooled over every sample of every chosen port.
     """
     chosen = chosen_interfaces(instances)
-    on_ports = (samples.join(chosen.select("instance_id"), "instance_id", "left_semi")
-                .withColumn("month", month_start(F.col("ts"))))
+    on_ports = series_samples(pages_of(pages, chosen)).withColumn("month", month_start(F.col("ts")))
     stats = on_ports.groupBy("device_id", "month").agg(*bandwidth_aggs())
-    ports = port_counts(chosen)
-    grid = device_month_grid(ports, samples.select(month_start(F.col("ts")).alias("month")))
+    grid = device_month_grid(port_counts(chosen), sample_months(pages))
     return grid.join(stats, ["device_id", "month"], "left").select(
         "device_id", "month", "ports",
         F.coalesce("transmit_mb", F.lit(0.0)).alias("transmit_mb"),
@@ -398,7 +416,7 @@ def alert_counts_from_starts(starts: DataFrame, devices: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("max_severity") == 4).alias("critical_alerts"),
     )
-    grid = device_month_grid(devices.select("device_id"), starts)
+    grid = device_month_grid(devices.select("device_id"), counts)
     return grid.join(counts, ["device_id", "month"], "left").select(
         "device_id", "month",
         F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),

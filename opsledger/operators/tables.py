@@ -187,6 +187,9 @@ class KeyedTable:
     largest wins, ties keep the stored row); with ``order=None`` the incoming batch
     always wins (last writer wins). ``partition_by`` (one column) limits each upsert
     to rewriting the partitions its batch touches.
+
+    The manifest is read once per table object and kept up to date in memory as
+    this (single) writer commits.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
@@ -196,16 +199,19 @@ class KeyedTable:
         self.keys = list(keys)
         self.order = list(order) if order else None
         self.partition_by = partition_by
+        self._rows: list[tuple] | None = None
 
     # -- metadata
     def _manifest(self) -> list:
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return rows
+        if self._rows is None:
+            try:
+                found = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest").collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                found = []
+            self._rows = [tuple(r) for r in found]
+        return [T.Row(**dict(zip(MANIFEST_SCHEMA.names, r))) for r in self._rows]
 
     def _current(self) -> dict[str, tuple[int, str, str]]:
         latest: dict[str, tuple[int, str, str]] = {}
@@ -232,15 +238,14 @@ class KeyedTable:
         cur = self._current()
         if not cur:
             raise ValueError(f"table {self.path} does not exist")
-        return T.StructType.fromJson(json.loads(next(iter(cur.values()))[2]))
+        return T.StructType.fromJson(json.loads(max(cur.values())[2]))
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         cur = self._current()
         schema = self.schema()
-        empty = ALL in cur and cur[ALL][0] == 0 and len(cur) == 1
-        if ALL in cur and self.partition_by is None:
-            return self.spark.read.schema(schema).parquet(cur[ALL][1]) if not empty else \
-                self.spark.createDataFrame([], schema)
+        if self.partition_by is None:
+            version, path, _ = cur[ALL]
+            return self.spark.read.schema(schema).parquet(path)
         wanted = {p: v for p, v in cur.items() if p != ALL and (parts is None or p in parts)}
         by_path: dict[str, list[str]] = {}
         for part, (_, path, _) in wanted.items():
@@ -262,28 +267,35 @@ class KeyedTable:
         rows = [(version, p, target, schema_json, batch) for p in parts]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
             .json(f"{self.path}/_manifest")
+        self._manifest()
+        self._rows.extend(rows)
 
     def upsert(self, batch: DataFrame, batch_key: str | None = None,
-               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
+               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+               schema: T.StructType | None = None) -> bool:
         """Merge a batch by key (or with ``merge(current, batch)``) as a new version.
 
-        Returns False, changing nothing, when ``batch_key`` was already committed.
+        A table that does not exist yet is created by this first version, with
+        ``schema`` (field metadata included) or the batch's own. Returns False,
+        changing nothing, when ``batch_key`` was already committed.
         """
         if batch_key is not None and batch_key in self.batches():
             return False
         version = max(self.versions(), default=0) + 1
-        if not self.exists():
-            self.create(batch.schema)
-        schema = self.schema()
-        batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        target = self.schema() if self.exists() else (schema or batch.schema)
+        batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name, metadata=f.metadata)
+                               for f in target.fields])
         if self.partition_by:
             parts = sorted({str(r[0]) for r in
                             batch.select(F.col(self.partition_by).cast("string")).distinct().collect()})
-            current = self.read(parts)
         else:
             parts = [ALL]
-            current = self.read()
-        merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
+        if not self.exists():
+            merged = merge(self.spark.createDataFrame([], target), batch) if merge else \
+                merge_by_key(self.spark.createDataFrame([], target), batch, self.keys, self.order)
+        else:
+            current = self.read(parts if self.partition_by else None)
+            merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
         self._commit(merged, version, parts, batch_key)
         return True
 

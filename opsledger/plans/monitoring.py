@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.readings import is_down, metric_or_zero, month_literal, month_midnight, report_id
-from opsledger.functions.time import month_start
 from opsledger.operators import monitoring as mon
 
 REPORT_METRICS = [
@@ -25,9 +24,12 @@ REPORT_METRICS = [
 ]
 
 
-def monthly_metrics(samples: DataFrame, instances: DataFrame) -> DataFrame:
-    """Availability, ping and bandwidth per device and month from one pass over the samples."""
-    tagged = mon.tag_samples(samples, instances)
+def monthly_metrics(pages: DataFrame, instances: DataFrame, month: dt.date | None = None) -> DataFrame:
+    """Availability, ping and bandwidth per device and month from one pass over the samples
+    (optionally of one month only)."""
+    tagged = mon.tag_samples(pages, instances)
+    if month is not None:
+        tagged = mon.filter_month(tagged, "ts", month)
     kind = F.col("kind")
     return tagged.groupBy("device_id", "month").agg(
         *mon.availability_aggs(is_down(F.col("idle_interval")), where=kind == "host"),
@@ -61,12 +63,10 @@ def device_monthly_metrics(devices: DataFrame, instances: DataFrame, pages: Data
                            alerts: DataFrame) -> DataFrame:
     """The report's metrics for every device and every month holding any sample or
     alert start, without a customer filter."""
-    samples = mon.series_samples(pages)
-    metrics = monthly_metrics(samples, instances)
+    metrics = monthly_metrics(pages, instances)
     starts = mon.alert_starts(alerts)
     alert_counts = starts.groupBy("device_id", "month").agg(F.count(F.lit(1)).alias("alerts"))
-    months = (samples.select(month_start(F.col("ts")).alias("month"))
-              .unionByName(starts.select("month")))
+    months = mon.sample_months(pages).unionByName(alert_counts.select("month"))
     grid = mon.device_month_grid(devices.select("device_id", "name", "display_name"), months)
     return report_rows(grid, metrics, alert_counts)
 
@@ -82,8 +82,7 @@ def network_report(devices: DataFrame, instances: DataFrame, pages: DataFrame, a
     chosen = mon.filter_devices(devices, customer_code, groups).select("device_id", "name", "display_name")
     keys = chosen.select("device_id")
     own_pages = pages.join(keys, "device_id", "left_semi")
-    samples = mon.filter_month(mon.series_samples(own_pages), "ts", month)
-    metrics = monthly_metrics(samples, instances)
+    metrics = monthly_metrics(own_pages, instances, month)
     # An alert belongs to the device of its earliest sighting, so starts are found
     # over all sightings before narrowing to the customer's devices.
     starts = mon.filter_month(mon.alert_starts(alerts), "started_at", month).join(keys, "device_id", "left_semi")

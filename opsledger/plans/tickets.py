@@ -64,8 +64,7 @@ def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded
               batch_key: str | None = None) -> bool:
     """Create the table if absent and upsert a cleaned batch stamped with one load time."""
     stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz"))
-    table.create(table_layout(entity, batch.schema))
-    return table.upsert(stamped, batch_key)
+    return table.upsert(stamped, batch_key, schema=table_layout(entity, batch.schema))
 
 
 # --------------------------------------------------------------------------- insert/update loads

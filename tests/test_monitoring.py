@@ -43,7 +43,7 @@ def pages_for(spark, series, datapoints=("hostAlive", "idleInterval"), column=1,
 def host_samples(spark, series, **kw):
     pages = pages_for(spark, series, **kw)
     inst = spark.createDataFrame([(11, 1, 10, "HostStatus", "HostStatus")], INSTANCE_SCHEMA)
-    return mon.samples_of_kind(mon.series_samples(pages), inst, "HostStatus")
+    return mon.samples_of_kind(pages, inst, "HostStatus")
 
 
 def test_availability_and_outages_on_five_readings(spark):
@@ -125,14 +125,20 @@ def test_interface_choice_and_pooled_utilisation(spark):
         INSTANCE_SCHEMA)
     chosen = {r.device_id: r.ports for r in mon.port_counts(mon.chosen_interfaces(inst)).collect()}
     assert chosen == {1: 2, 2: 3}
-    ts = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
-    cols = "device_id long, instance_id long, ts timestamp, out_octets string, in_octets string, " \
-           "out_utilization_percent string, in_utilization_percent string"
-    samples = spark.createDataFrame([
-        (1, 101, ts, "1048576", "0", "10", None), (1, 101, ts, "No Data", "0", "20", None),
-        (1, 101, ts, "524288", "0", "Infinity", None), (1, 102, ts, None, "0", "60", None),
-    ], cols)
-    row = {r.device_id: r for r in mon.interface_bandwidth(samples, inst).collect()}
+    names = ["OutOctets", "InOctets", "OutUtilizationPercent", "InUtilizationPercent"]
+
+    def page(page_id, instance, device, readings):
+        times = [millis(m) for m, _ in readings]
+        values = [[r.get(n) for n in names] for _, r in readings]
+        return (page_id, page_id, device, 5, instance, 0, 0, 0, T0, (names, times, values), None)
+
+    pages = spark.createDataFrame([
+        page(1, 101, 1, [(0, {"OutOctets": "1048576", "OutUtilizationPercent": "10"}),
+                         (1, {"OutOctets": "No Data", "OutUtilizationPercent": "20"}),
+                         (2, {"OutOctets": "524288", "OutUtilizationPercent": "Infinity"})]),
+        page(2, 102, 1, [(0, {"OutUtilizationPercent": "60"})]),
+    ], PAGE_SCHEMA)
+    row = {r.device_id: r for r in mon.interface_bandwidth(pages, inst).collect()}
     assert row[1].transmit_mb == 1.5 and row[1].transmit_utilization == 30.0
     assert row[1].receive_utilization is None and row[2].transmit_mb == 0.0 and row[2].ports == 3
 
