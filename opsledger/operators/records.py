@@ -81,6 +81,34 @@ def normalize_entity(records: DataFrame, entity: Entity, rec: str = "rec") -> Da
     return records.select(*normalized_columns(entity, rec))
 
 
+def flatten_display_values(df: DataFrame, key: str = KEY, sep: str = ".") -> DataFrame:
+    """Each ``{value, display_value}`` struct column ``f`` as ``f.value`` and
+    ``f.display_value`` (names as given by ``sep``); the key becomes its raw value.
+    Generated from the schema as one projection; other columns are kept."""
+    cols = []
+    for f in df.schema.fields:
+        ref = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StructType) and {"value", "display_value"} <= set(f.dataType.names):
+            if f.name == key:
+                cols.append(ref["value"].alias(key))
+            else:
+                cols.append(ref["value"].alias(f"{f.name}{sep}value"))
+                cols.append(ref["display_value"].alias(f"{f.name}{sep}display_value"))
+        else:
+            cols.append(ref)
+    return df.select(*cols)
+
+
+def select_load_columns(df: DataFrame, key: str = KEY, sep: str = ".") -> DataFrame:
+    """The columns a load stores: display values, values and local times, without the
+    key's own value/display pair, and the key last."""
+    own = {f"{key}{sep}value", f"{key}{sep}display_value"}
+    keep = [c for c in df.columns
+            if c not in own and c != key
+            and (c.endswith("display_value") or c.endswith(f"{sep}value") or c.endswith("_AEST"))]
+    return df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{key}`"))
+
+
 def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
     """Flatten nested structs recursively into ``parent<sep>member`` columns; arrays and
     maps stay whole. Generated from the schema as one projection."""

@@ -186,14 +186,17 @@ class KeyedTable:
     ``order`` names the columns that rank versions of a key (``newer`` mode: the
     largest wins, ties keep the stored row); with ``order=None`` the incoming batch
     always wins (last writer wins). ``partition_by`` (one column) limits each upsert
-    to rewriting the partitions its batch touches.
+    to rewriting the partitions its batch touches. ``bloom_filter_columns`` get Parquet
+    bloom filters, the file-level stand-in for lookup indexes on those columns.
 
     The manifest is read once per table object and kept up to date in memory as
     this (single) writer commits.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 order: Sequence[str] | None = None, partition_by: str | None = None):
+                 order: Sequence[str] | None = None, partition_by: str | None = None,
+                 bloom_filter_columns: Sequence[str] = ()):
+        self.bloom_filter_columns = list(bloom_filter_columns)
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -260,6 +263,8 @@ class KeyedTable:
     def _commit(self, df: DataFrame, version: int, parts: Sequence[str], batch: str | None) -> None:
         target = f"{self.path}/v={version}"
         writer = df.write.mode("overwrite")
+        for col in self.bloom_filter_columns:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)

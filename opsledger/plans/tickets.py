@@ -14,6 +14,7 @@ from opsledger.functions.time import LOCAL_ZONE, utc_text_to_instant
 from opsledger.operators import records as rec_ops
 from opsledger.operators import tables
 from opsledger.sources.records import KEY, UPDATED, Entity, entity_records, value_of
+from opsledger.sources.staged import write_staged_batches
 
 # Warehouse snapshot settings.
 SNAPSHOT_SYSTEM = "servicedesk"
@@ -57,7 +58,7 @@ def table_layout(entity: Entity, cleaned_schema: T.StructType) -> T.StructType:
 
 def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
     """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on`` wins."""
-    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value"])
+    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value"], bloom_filter_columns=[KEY])
 
 
 def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
@@ -149,8 +150,7 @@ def snapshot_path(root: str, entity: Entity, run_at: dt.datetime, zone: str = LO
 def write_snapshot(rows: DataFrame, path: str, batch_rows: int = SNAPSHOT_BATCH_ROWS) -> None:
     """JSON Lines with keys in sorted order and NULL fields kept, at most ``batch_rows``
     rows per file; a rerun overwrites that day's snapshot."""
-    (rows.select(*sorted(rows.columns)).write.mode("overwrite")
-     .option("ignoreNullFields", "false").option("maxRecordsPerFile", batch_rows).json(path))
+    write_staged_batches(rows, path, batch_rows)
 
 
 def sla_records(pages: DataFrame, entity: Entity) -> DataFrame:
