@@ -24,11 +24,17 @@ def finite_reading(col: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def is_down(idle: Column, threshold: int = DOWN_THRESHOLD_S) -> Column:
+def is_down(idle: Column, threshold: int = DOWN_THRESHOLD_S, no_data: str = "down") -> Column:
     """Down when the idle reading is ``No Data`` or text, or a number at or above the
-    threshold; Up when it is a number below it or NULL. Never NULL."""
+    threshold; Up when it is a number below it or NULL. Never NULL.
+
+    With ``no_data="skip"`` a ``No Data`` reading counts as Up instead, as if the
+    sample carried no reading.
+    """
     x = idle.try_cast("double")
     up = idle.isNull() | (x.isNotNull() & ~F.isnan(x) & (x < threshold))
+    if no_data == "skip":
+        up = up | (idle == "No Data")
     return ~up
 
 

@@ -76,6 +76,17 @@ def create_table(spark: SparkSession, schema: T.StructType, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
+def create_keyed_table(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
+                       indexed: Sequence[str] = (), date_keys: Sequence[str] = (),
+                       load_column: str = LOAD_COLUMN) -> T.StructType:
+    """Create (if absent) an empty table laid out for ``df``: typed by role, with the
+    limits in field metadata and a load-time column; returns the layout. Rows are then
+    checked with ``reject_invalid_rows`` before each write."""
+    layout = with_load_column(role_schema(df.schema, keys, indexed, date_keys), load_column)
+    create_table(spark, layout, path)
+    return layout
+
+
 def reject_invalid_rows(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Split rows into ``(valid, rejected)`` by the limits stored in ``schema``: a value
     longer than its column's ``max_length`` or a NULL key is rejected with a reason."""

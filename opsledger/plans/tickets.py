@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,19 +53,36 @@ def table_layout(entity: Entity, cleaned_schema: T.StructType) -> T.StructType:
     """Keyed table layout: ``sys_id`` key; value and display columns of the local-time
     fields indexed; a load-time column appended."""
     indexed = [f"{f}_{part}" for f in entity.local_time_fields for part in ("value", "display_value")]
-    return tables.with_load_column(tables.role_schema(cleaned_schema, keys=[KEY], indexed=indexed))
+    data = T.StructType([f for f in cleaned_schema.fields if f.name != tables.LOAD_COLUMN])
+    return tables.with_load_column(tables.role_schema(data, keys=[KEY], indexed=indexed))
+
+
+CREATED_MONTH = "created_month"
+
+
+def created_month(created_value: Column) -> Column:
+    """``yyyy-MM`` of a record's UTC creation text, ``unknown`` when blank or malformed.
+
+    Ticket tables are partitioned by it: a record's creation time does not change, and
+    changes cluster on recent records, so a sync rewrites only a few partitions.
+    """
+    return F.coalesce(F.date_format(utc_text_to_instant(created_value), "yyyy-MM"), F.lit("unknown"))
 
 
 def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
-    """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on`` wins."""
-    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value"], bloom_filter_columns=[KEY])
+    """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on``
+    wins. Partitioned by creation month, with a bloom filter on the key."""
+    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value"], partition_by=CREATED_MONTH,
+                             bloom_filter_columns=[KEY])
 
 
 def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
               batch_key: str | None = None) -> bool:
     """Create the table if absent and upsert a cleaned batch stamped with one load time."""
-    stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz"))
-    return table.upsert(stamped, batch_key, schema=table_layout(entity, batch.schema))
+    stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz")) \
+        .withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value")))
+    return table.upsert(stamped, batch_key, schema=table_layout(entity, stamped.drop(CREATED_MONTH).schema)
+                        .add(CREATED_MONTH, T.StringType(), False, {tables.ROLE: "plain"}))
 
 
 # --------------------------------------------------------------------------- insert/update loads

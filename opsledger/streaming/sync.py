@@ -22,6 +22,7 @@ from opsledger.functions.time import month_start
 from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
 from opsledger.operators.tables import KeyedTable
+from opsledger.plans.tickets import CREATED_MONTH, created_month
 from opsledger.sources.records import ENTITIES, KEY, entity_records, ticket_records
 
 SERIES_ORDER = ["fetched_at", "page_id"]
@@ -45,6 +46,20 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
+def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Keep ``table`` current from a stream of change batches and return it.
+
+    Each micro-batch is reduced by ``prepare`` (for example to the latest version per
+    key within the batch) and upserted; the table's own ``order`` decides between a
+    stored and an incoming version, so overlapping or late batches are harmless.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(prepare(batch) if prepare else batch, batch_key(checkpoint, batch_id))
+    run_until_caught_up(stream, handle, checkpoint)
+    return table.read()
+
+
 # --------------------------------------------------------------------------- series
 
 
@@ -124,8 +139,14 @@ def alert_counting(spark: SparkSession, source: str, schema: T.StructType, devic
 
 
 def ticket_state_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Latest record per entity and key, partitioned by entity."""
-    return KeyedTable(spark, path, keys=["entity", KEY], order=TICKET_ORDER, partition_by="entity")
+    """Latest record per entity and key, partitioned by entity and creation month."""
+    return KeyedTable(spark, path, keys=["entity", KEY], order=TICKET_ORDER, partition_by="part")
+
+
+def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One entity's cleaned rows by ``sys_id``, partitioned by creation month."""
+    return KeyedTable(spark, path, keys=[KEY], order=TICKET_ORDER, partition_by=CREATED_MONTH,
+                      bloom_filter_columns=[KEY])
 
 
 def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable],
@@ -133,13 +154,14 @@ def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable],
     def handle(pages: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
         pages = pages.persist()
-        records = ticket_records(pages)
-        state.upsert(rec_ops.latest_version(records, keys=["entity", KEY], order=TICKET_ORDER), key)
+        latest = rec_ops.latest_version(ticket_records(pages), keys=["entity", KEY], order=TICKET_ORDER)
+        created = created_month(F.get_json_object("record", "$.sys_created_on.value"))
+        state.upsert(latest.withColumn("part", F.concat("entity", F.lit("/"), created)), key)
         for name, table in cleaned.items():
             entity = ENTITIES[name]
             latest = rec_ops.latest_version(entity_records(pages, entity), order=TICKET_ORDER)
             rows = latest.select(*TICKET_ORDER, *rec_ops.normalized_columns(entity))
-            table.upsert(rows, key)
+            table.upsert(rows.withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value"))), key)
         pages.unpersist()
     return handle
 
@@ -149,7 +171,7 @@ def ticket_sync(spark: SparkSession, source: str, schema: T.StructType, folder:
     """Keep the per-entity cleaned tables and the latest-record table current from
     arriving ticket pages; returns the latest record per entity and key."""
     state = ticket_state_table(spark, f"{folder}/records")
-    cleaned = {name: KeyedTable(spark, f"{folder}/{name}", keys=[KEY], order=TICKET_ORDER) for name in ENTITIES}
+    cleaned = {name: cleaned_table(spark, f"{folder}/{name}") for name in ENTITIES}
     checkpoint = f"{folder}/_checkpoint"
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
                         sync_tickets_batch(state, cleaned, checkpoint), checkpoint)

@@ -116,3 +116,8 @@ def test_report_id_and_metric_or_zero(spark):
     row = df.select(readings.report_id(F.col("m"), F.col("n")).alias("id"),
                     readings.metric_or_zero(F.col("v")).alias("z")).first()
     assert (row.id, row.z) == ("01_01_2024_router-1", 0.0)
+
+
+def test_no_data_can_be_skipped(spark):
+    assert one(spark, lambda c: readings.is_down(c, no_data="skip"), "No Data") is False
+    assert one(spark, readings.is_down, "No Data") is True

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
-from opsledger.operators.tables import KeyedTable
 from opsledger.plans import tickets as ticket_plans
 from opsledger.sources.records import TASK, ticket_records
 from opsledger.sources.tables import read_table
@@ -84,6 +83,6 @@ def test_ticket_stream_equals_batch(spark, tables_root, scratch):
     expected = rec_ops.latest_version(ticket_records(pages), keys=["entity", "sys_id"],
                                       order=sync.TICKET_ORDER).select(*got.columns)
     assert rows(got) == rows(expected)
-    cleaned = KeyedTable(spark, f"{scratch}/state/task", keys=["sys_id"]).read()
+    cleaned = sync.cleaned_table(spark, f"{scratch}/state/task").read()
     batch_table = ticket_plans.current_table(pages, TASK)
     assert rows(cleaned.select(*batch_table.columns)) == rows(batch_table)

@@ -85,3 +85,22 @@ def test_load_error_summary(spark):
                                       ("c", "accepted")], "sys_id string, outcome string")
     got = {r.reason: (r.rejected, r.first_key) for r in tables.load_error_summary(outcomes, "task", "sys_id").collect()}
     assert got == {"duplicate_key": (2, "a"), "null_key": (1, "")}
+
+
+def test_incremental_sync_of_overlapping_change_batches(spark, scratch):
+    from opsledger.streaming import sync
+    landing = f"{scratch}/changes"
+    batches = [[(1, "a", 1), (2, "b", 1)], [(1, "a2", 2), (2, "b", 1)], [(1, "late", 0), (3, "c", 5)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}")
+    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
+    stream = sync.file_stream(spark, f"{landing}/*", spark.createDataFrame([], SCHEMA).schema, 1)
+    got = sync.incremental_sync(stream, table, f"{scratch}/ck")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a2", 2), (2, "b", 1), (3, "c", 5)]
+
+
+def test_create_keyed_table_layout(spark, scratch):
+    df = spark.createDataFrame([("k", "2024-01-01")], "id string, day string")
+    layout = tables.create_keyed_table(spark, df, f"{scratch}/k", keys=["id"], date_keys=["day"])
+    assert [f.dataType.simpleString() for f in layout.fields] == ["string", "date", "timestamp_ntz"]
+    assert not layout["id"].nullable

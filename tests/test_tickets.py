@@ -124,3 +124,21 @@ def test_ordered_page_positions(spark):
                                      ["sys_id", "created"]).collect()
     everything = sorted(df.collect(), key=lambda r: (r.created is None, r.created or 0, r.sys_id))
     assert [(r.position, r.sys_id) for r in page_rows] == [(i + 11, r.sys_id) for i, r in enumerate(everything[10:20])]
+
+
+def test_sync_rerun_changes_nothing_and_newer_version_wins(spark, scratch):
+    first = spark.createDataFrame([page(1, "task", at(14, 23), [task("a", "2024-02-14 23:30:00"),
+                                                              task("b", "2024-02-14 23:10:00")])], PAGES)
+    table = plans.keyed_table(spark, TASK, f"{scratch}/task")
+    batch = plans.sync_batch(first, TASK, at(15))
+    plans.sync_into(table, batch, TASK, dt.datetime(2024, 2, 15, 0, 5))
+    stored = sorted(tuple(r) for r in table.read().collect())
+    plans.sync_into(table, batch, TASK, dt.datetime(2024, 2, 15, 1, 5))
+    assert sorted(tuple(r) for r in plans.keyed_table(spark, TASK, f"{scratch}/task").read().collect()) == stored
+    newer = spark.createDataFrame([page(2, "task", at(15, 1), [task("a", "2024-02-15 00:45:00",
+                                                                  short_description=field("changed"))])], PAGES)
+    plans.sync_into(table, plans.sync_batch(newer, TASK, at(15, 1)), TASK, dt.datetime(2024, 2, 15, 1, 5))
+    rows = {r.sys_id: r for r in table.read().collect()}
+    assert rows["a"].short_description_value == "changed" and rows["b"].sys_updated_on_value == "2024-02-14 23:10:00"
+    assert {r.created_month for r in rows.values()} == {"2024-04"}
+    assert dict(table.schema()["sys_id"].metadata)["max_length"] == 190
