@@ -27,6 +27,8 @@ REPORT_GROUPS = ["Customers/KTX/Network/WAN", "Customers/KTX/Network/Stores"]
 REPORT_MONTH = dt.date(2024, 1, 1)
 REPORT_CUSTOMER_NAME = "Kestrel Trading"
 REPORT_LOADED_AT = dt.datetime(2024, 2, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
+# Cut-off of the open-alert list.
+ALERTS_AS_OF = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Datasource resolved by the instance lookup job.
 LOOKUP_DATASOURCE = "ping"
 
@@ -109,6 +111,12 @@ def alert_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return mon.alert_latest_state(alerts)
 
 
+def active_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts still open at the cut-off, per device, with start, highest severity and age."""
+    (alerts,) = _tables(spark, root, "device_alerts")
+    return mon.active_alerts(alerts, ALERTS_AS_OF)
+
+
 def customer_devices(spark: SparkSession, root: str) -> DataFrame:
     (devices,) = _tables(spark, root, "devices")
     return mon.filter_devices(devices, REPORT_CUSTOMER_CODE, REPORT_GROUPS).select(

@@ -309,7 +309,25 @@ SELECT report_id, name AS report_name,
 FROM report
 """
 
+ACTIVE_ALERTS_SQL = """
+WITH seen AS (
+    SELECT * FROM device_alerts WHERE fetched_at <= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+),
+ranked AS (
+    SELECT *, min(started_at) OVER (PARTITION BY alert_id) AS first_start,
+           max(severity) OVER (PARTITION BY alert_id) AS top_severity,
+           row_number() OVER (PARTITION BY alert_id ORDER BY fetched_at DESC, cleared_at IS NOT NULL DESC,
+                              cleared_at DESC, device_id DESC, datasource_name DESC, severity DESC) AS rn
+    FROM seen
+)
+SELECT device_id, alert_id, datasource_name, severity, top_severity AS max_severity,
+       timezone('UTC', first_start) AS started_at, timezone('UTC', fetched_at) AS last_seen_at,
+       (epoch_us(TIMESTAMPTZ '2024-03-01 00:00:00+00') - epoch_us(first_start)) / 3.6e9 AS open_hours
+FROM ranked WHERE rn = 1 AND cleared_at IS NULL
+"""
+
 REFERENCE_SQL = {
+    "active_alerts": ACTIVE_ALERTS_SQL,
     "series_samples": SERIES_SAMPLES_SQL,
     "series_stream_landing": SERIES_SAMPLES_SQL,
     "series_page_audit": SERIES_PAGE_AUDIT_SQL,

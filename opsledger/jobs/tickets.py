@@ -103,6 +103,11 @@ def sync_users(spark: SparkSession, root: str) -> DataFrame:
     return _sync(spark, root, USER)
 
 
+def sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Breach rate of current SLAs per start month and SLA definition."""
+    return plans.sla_breach_rates(_pages(spark, root), SLA)
+
+
 def task_creation_page(spark: SparkSession, root: str) -> DataFrame:
     """One page of current tasks in creation order (NULL times last, then ``sys_id``)."""
     latest = plans.current_records(_pages(spark, root), TASK)

@@ -211,7 +211,25 @@ FROM ticket_pages
 GROUP BY instance, entity
 """
 
+SLA_BREACH_RATES_SQL = "WITH " + RECORDS_CTE + f""",
+latest AS (
+    SELECT * FROM occurrences WHERE entity = 'task_sla'
+    QUALIFY row_number() OVER (PARTITION BY sys_id ORDER BY {LATEST_ORDER}) = 1
+),
+rows AS (
+    SELECT CAST(date_trunc('month', CASE WHEN regexp_full_match(record->>'$.start_time.value', '{UTC_TEXT}')
+                THEN try_strptime(record->>'$.start_time.value', '%Y-%m-%d %H:%M:%S') END) AS DATE) AS month,
+           record->>'$.sla.display_value' AS sla,
+           coalesce(record->>'$.has_breached.value' = 'true', false) AS breached
+    FROM latest
+)
+SELECT month, sla, count(*) AS slas, count(*) FILTER (WHERE breached) AS breached,
+       100 * count(*) FILTER (WHERE breached) / count(*) AS breach_rate
+FROM rows GROUP BY month, sla
+"""
+
 REFERENCE_SQL = {
+    "sla_breach_rates": SLA_BREACH_RATES_SQL,
     "ticket_records": TICKET_RECORDS_SQL,
     "ticket_stream_sync": TICKET_STREAM_SYNC_SQL,
     "task_current": TASK_CURRENT_SQL,

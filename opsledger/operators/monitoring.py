@@ -440,3 +440,19 @@ def alert_latest_state(alerts: DataFrame) -> DataFrame:
         *[F.col(f"_l.{c}").alias(c) if c != "alert_id" else F.col(c) for c in ALERT_COLUMNS],
         "sightings", F.col("_l.cleared_at").isNull().alias("active"),
     )
+
+
+def active_alerts(alerts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Alerts still open at ``as_of``: the latest sighting fetched by then has no
+    clearance. With the alert's start (earliest sighting), highest severity and age."""
+    seen = alerts.filter(F.col("fetched_at") <= F.lit(as_of))
+    latest = F.max(F.struct("fetched_at", F.col("cleared_at").isNotNull().alias("_cleared"), "cleared_at",
+                            "device_id", "datasource_name", "severity")).alias("_l")
+    per_alert = seen.groupBy("alert_id").agg(latest, F.min("started_at").alias("started_at"),
+                                             F.max("severity").alias("max_severity"))
+    open_hours = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("started_at")) / 3.6e9
+    return per_alert.filter(F.col("_l.cleared_at").isNull()).select(
+        F.col("_l.device_id").alias("device_id"), "alert_id", F.col("_l.datasource_name").alias("datasource_name"),
+        F.col("_l.severity").alias("severity"), "max_severity", "started_at",
+        F.col("_l.fetched_at").alias("last_seen_at"), open_hours.alias("open_hours"),
+    )

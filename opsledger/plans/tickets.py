@@ -179,3 +179,16 @@ def sla_records(pages: DataFrame, entity: Entity) -> DataFrame:
         utc_text_to_instant(value_of("end_time")).alias("end_time"),
         value_of("stage").alias("status"),
     )
+
+
+def sla_breach_rates(pages: DataFrame, entity: Entity) -> DataFrame:
+    """Per UTC month of SLA start and SLA definition: current SLAs, breached ones and
+    the breach rate in percent."""
+    latest = current_records(pages, entity)
+    started = utc_text_to_instant(value_of("start_time"))
+    rows = latest.select(F.trunc(F.to_date(started), "month").alias("month"),
+                         F.col("rec")["sla"]["display_value"].alias("sla"),
+                         (value_of("has_breached") == "true").alias("breached"))
+    return rows.groupBy("month", "sla").agg(
+        F.count(F.lit(1)).alias("slas"), F.count_if("breached").alias("breached"),
+    ).withColumn("breach_rate", 100 * F.col("breached") / F.col("slas"))
