@@ -13,13 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.functions.readings import (
-    MEBIBYTE,
-    datapoint,
-    finite_reading,
-    host_status,
-    is_down,
-)
+from opsledger.functions.readings import MEBIBYTE, finite_reading, host_status, is_down
 from opsledger.functions.time import format_duration, from_epoch_millis, month_start, whole_seconds_between
 
 # Output column and the datapoint name it is read from, in output order.
@@ -435,7 +429,12 @@ def alert_latest_state(alerts: DataFrame) -> DataFrame:
     latest = F.max(F.struct(
         "fetched_at", F.col("cleared_at").isNotNull().alias("_cleared"), "cleared_at", *rest,
     )).alias("_l")
-    grouped = alerts.groupBy("alert_id").agg(latest, F.count_distinct("fetched_at").alias("sightings"))
+    # Distinct sightings are counted in two hash aggregations: pairs first, spread by
+    # (alert, fetch time), then per alert. A single count-distinct would send every
+    # sighting of a much-repeated alert to one task.
+    sightings = alerts.select("alert_id", "fetched_at").distinct().groupBy("alert_id").agg(
+        F.count(F.lit(1)).alias("sightings"))
+    grouped = alerts.groupBy("alert_id").agg(latest).join(sightings, "alert_id")
     return grouped.select(
         *[F.col(f"_l.{c}").alias(c) if c != "alert_id" else F.col(c) for c in ALERT_COLUMNS],
         "sightings", F.col("_l.cleared_at").isNull().alias("active"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsledger.functions.text import INDEXED_LENGTH, LONG_TEXT_LENGTH, clean_text
-from opsledger.functions.time import utc_to_local
+from opsledger.functions.time import parse_display_date, utc_to_local
 from opsledger.sources.records import KEY, Entity
 
 VERSION_ORDER = ("updated_at", "fetched_at", "page_id", "position")
@@ -63,8 +63,8 @@ def normalized_columns(entity: Entity, rec: str = "rec") -> list[Column]:
 
     Every field ``f`` but the key gives ``f_value`` and ``f_display_value``, cut to 190
     characters (3000 for long-text fields) and then stripped to printable ASCII;
-    local-time fields give ``f_AEST``, the UTC value as a Sydney wall clock; the key
-    comes last, raw and uncut.
+    local-time fields give ``f_AEST``, the UTC value as a Sydney wall clock; date fields
+    give ``f_date``, the date of the local display value; the key comes last, raw and uncut.
     """
     cols = []
     for f in entity.fields:
@@ -73,6 +73,8 @@ def normalized_columns(entity: Entity, rec: str = "rec") -> list[Column]:
         cols.append(clean_text(F.col(rec)[f]["display_value"], limit).alias(f"{f}_display_value"))
     for f in entity.local_time_fields:
         cols.append(utc_to_local(F.col(rec)[f]["value"]).alias(f"{f}_AEST"))
+    for f in entity.date_fields:
+        cols.append(parse_display_date(F.col(rec)[f]["display_value"]).alias(f"{f}_date"))
     cols.append(F.col(rec)[KEY]["value"].alias(KEY))
     return cols
 

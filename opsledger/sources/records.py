@@ -8,7 +8,7 @@ a page's shape never changes the table's), then exploded with their positions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ class Entity:
     local_time_fields: tuple[str, ...]
     long_text_fields: tuple[str, ...] = ()
     reference_fields: tuple[str, ...] = ()
+    date_fields: tuple[str, ...] = ()
     lookback_hours: int = 2
     open_stage: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def record_schema(self) -> T.StructType:
         """``sys_id`` and every field as ``struct<display_value, value[, link]>``."""
@@ -79,7 +79,6 @@ USER = Entity(
 
 ENTITIES = {e.name: e for e in (TASK, SLA, USER)}
 
-RAW_PAGE_SCHEMA = T.StructType([T.StructField("result", T.ArrayType(T.StringType()))])
 HEADER_SCHEMA = T.StructType([
     T.StructField(KEY, T.StructType([T.StructField("value", T.StringType())])),
     T.StructField(UPDATED, T.StructType([T.StructField("value", T.StringType())])),

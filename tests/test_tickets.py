@@ -142,3 +142,13 @@ def test_sync_rerun_changes_nothing_and_newer_version_wins(spark, scratch):
     assert rows["a"].short_description_value == "changed" and rows["b"].sys_updated_on_value == "2024-02-14 23:10:00"
     assert {r.created_month for r in rows.values()} == {"2024-04"}
     assert dict(table.schema()["sys_id"].metadata)["max_length"] == 190
+
+
+def test_requested_date_fields_come_from_the_display_value(spark):
+    from dataclasses import replace
+    pages = spark.createDataFrame([page(1, "task", at(1), [task("a", "2024-02-01 00:00:00",
+                                                                due_date=field("2024-02-03 13:00:00",
+                                                                               "04-02-2024 00:00:00"))])], PAGES)
+    with_dates = replace(TASK, date_fields=("due_date",))
+    row = plans.current_table(pages, with_dates).first()
+    assert row.due_date_date == dt.date(2024, 2, 4) and plans.current_table(pages, TASK).columns[-1] == "sys_id"
