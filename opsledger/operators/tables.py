@@ -17,6 +17,7 @@ import datetime as dt
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,6 +303,8 @@ class KeyedTable:
         batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name, metadata=f.metadata)
                                for f in target.fields])
         if self.partition_by:
+            # The partition list and the write both need the batch: compute it once.
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             parts = sorted({str(r[0]) for r in
                             batch.select(F.col(self.partition_by).cast("string")).distinct().collect()})
         else:
@@ -313,6 +316,8 @@ class KeyedTable:
             current = self.read(parts if self.partition_by else None)
             merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
         self._commit(merged, version, parts, batch_key)
+        if self.partition_by:
+            batch.unpersist()
         return True
 
 
