@@ -19,7 +19,7 @@ from opsledger.operators import monitoring as mon
 from opsledger.operators.tables import KeyedTable, fixed_time
 from opsledger.plans import monitoring as plans
 from opsledger.session import run_dir, use_utc
-from opsledger.sources.tables import read_table
+from opsledger.sources.tables import SERIES_PAGES_SCHEMA, read_table
 
 # Settings of the scheduled monthly report for the network customer.
 REPORT_CUSTOMER_CODE = "KTX"
@@ -44,7 +44,8 @@ def series_samples(spark: SparkSession, root: str) -> DataFrame:
     Fails when a request's page chain has a gap. The table is written to a new
     folder; writing the same input again gives the same rows.
     """
-    (pages,) = _tables(spark, root, "series_pages")
+    use_utc(spark)
+    pages = read_table(spark, root, "series_pages", SERIES_PAGES_SCHEMA)
     mon.assert_no_gaps(pages)
     path = run_dir(spark, "series_samples")
     write_samples(mon.series_samples(pages), path)

@@ -78,11 +78,19 @@ def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
 
 def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
               batch_key: str | None = None) -> bool:
-    """Create the table if absent and upsert a cleaned batch stamped with one load time."""
+    """Create the table if absent and upsert a cleaned batch stamped with one load time.
+
+    Rows that break the table's stored limits (an over-long key or indexed value, a
+    NULL or empty key) are not loaded; they are appended, with their reason, to the
+    table's reject folder ``<table>_rejects``.
+    """
     stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz")) \
         .withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value")))
-    return table.upsert(stamped, batch_key, schema=table_layout(entity, stamped.drop(CREATED_MONTH).schema)
-                        .add(CREATED_MONTH, T.StringType(), False, {tables.ROLE: "plain"}))
+    layout = table_layout(entity, stamped.drop(CREATED_MONTH).schema) \
+        .add(CREATED_MONTH, T.StringType(), False, {tables.ROLE: "plain"})
+    valid, rejected = tables.reject_invalid_rows(stamped, table.schema() if table.exists() else layout)
+    rejected.write.mode("append").parquet(f"{table.path}_rejects")
+    return table.upsert(valid, batch_key, schema=layout)
 
 
 # --------------------------------------------------------------------------- insert/update loads

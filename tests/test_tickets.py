@@ -152,3 +152,14 @@ def test_requested_date_fields_come_from_the_display_value(spark):
     with_dates = replace(TASK, date_fields=("due_date",))
     row = plans.current_table(pages, with_dates).first()
     assert row.due_date_date == dt.date(2024, 2, 4) and plans.current_table(pages, TASK).columns[-1] == "sys_id"
+
+
+def test_sync_rejects_rows_that_break_the_stored_limits(spark, scratch):
+    pages = spark.createDataFrame([page(1, "task", at(14, 23), [task("a" * 191, "2024-02-14 23:30:00"),
+                                                              task("", "2024-02-14 23:20:00"),
+                                                              task("ok", "2024-02-14 23:10:00")])], PAGES)
+    table = plans.keyed_table(spark, TASK, f"{scratch}/task")
+    plans.sync_into(table, plans.sync_batch(pages, TASK, at(15)), TASK, dt.datetime(2024, 2, 15))
+    assert [r.sys_id for r in table.read().collect()] == ["ok"]
+    rejects = {r.reason for r in spark.read.parquet(f"{scratch}/task_rejects").collect()}
+    assert rejects == {"too_long", "null_key"}
