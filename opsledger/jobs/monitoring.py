@@ -64,16 +64,22 @@ def write_samples(samples: DataFrame, path: str) -> None:
 
 
 def series_page_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per series request: its pages, samples and fetch times, and whether its page
+    chain is complete (pages 0..n-1 once each, only the last without a next-page pointer)."""
     (pages,) = _tables(spark, root, "series_pages")
     return mon.page_chain_audit(pages)
 
 
 def host_samples(spark: SparkSession, root: str) -> DataFrame:
+    """HostStatus samples with their UTC month."""
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
     return mon.samples_of_kind(pages, instances, mon.HOST_STATUS)
 
 
 def device_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly availability per device: 100 minus the share of HostStatus samples that are Down
+    (idle 360 s or more, or No Data), for every device and every month holding HostStatus
+    samples."""
     pages, instances, devices = _tables(spark, root, "series_pages", "device_instances", "devices")
     hs = mon.samples_of_kind(pages, instances, mon.HOST_STATUS)
     host_pages = mon.pages_of(pages, mon.instances_named(instances, mon.HOST_STATUS))
@@ -81,33 +87,45 @@ def device_availability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outage intervals per device and month, from the first Down sample of a run to the next Up
+    sample, or to the month's last sample when still open."""
     return mon.outage_intervals(host_samples(spark, root))
 
 
 def outage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and month, the outages as the report prints them (time-ordered text), with
+    counts and total downtime."""
     return mon.outage_summary(device_outages(spark, root))
 
 
 def status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every HostStatus sample with its Up/Down status and position within its device and month."""
     return mon.status_timeline(host_samples(spark, root))
 
 
 def ping_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean latency and packet loss per device, missing readings skipped value by value."""
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
     return mon.ping_quality(mon.samples_of_kind(pages, instances, mon.PING))
 
 
 def interface_bandwidth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transmitted and received mebibytes and mean utilisation per device over its
+    chosen interfaces, with the port count."""
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
     return mon.interface_bandwidth(pages, instances)
 
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts starting in each month per device, each alert counted once, for every device and
+    every month holding an alert start."""
     alerts, devices = _tables(spark, root, "device_alerts", "devices")
     return mon.alert_counts(alerts, devices)
 
 
 def alert_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each alert's latest sighting, with its number of distinct sightings and whether it is
+    still active."""
     (alerts,) = _tables(spark, root, "device_alerts")
     return mon.alert_latest_state(alerts)
 
@@ -119,28 +137,35 @@ def active_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_devices(spark: SparkSession, root: str) -> DataFrame:
+    """The report customer's devices: inherited customer code and static group membership."""
     (devices,) = _tables(spark, root, "devices")
     return mon.filter_devices(devices, REPORT_CUSTOMER_CODE, REPORT_GROUPS).select(
         "device_id", "name", "display_name")
 
 
 def chosen_interfaces(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, the interface instances the bandwidth figures use (64-bit ones, else 32-bit
+    ones)."""
     (instances,) = _tables(spark, root, "device_instances")
     return mon.chosen_interfaces(instances)
 
 
 def datasource_instances(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's instances of the looked-up datasource, name compared ignoring case."""
     (instances,) = _tables(spark, root, "device_instances")
     return mon.instances_named(instances, LOOKUP_DATASOURCE)
 
 
 def device_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The report's metrics for every device and every month with data, without a customer
+    filter."""
     devices, instances, pages, alerts = _tables(
         spark, root, "devices", "device_instances", "series_pages", "device_alerts")
     return plans.device_monthly_metrics(devices, instances, pages, alerts)
 
 
 def network_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report rows for the configured customer and month."""
     devices, instances, pages, alerts = _tables(
         spark, root, "devices", "device_instances", "series_pages", "device_alerts")
     return plans.network_report(

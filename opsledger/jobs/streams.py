@@ -20,17 +20,23 @@ def _source(spark: SparkSession, root: str, name: str):
 
 
 def series_stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the sample table (partitioned by month) current from arriving series pages;
+    returns the table once the stream has caught up."""
     source, schema = _source(spark, root, "series_pages")
     folder = run_dir(spark, "series_stream")
     return sync.series_landing(spark, source, schema, f"{folder}/samples", f"{folder}/_checkpoint")
 
 
 def alert_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep per-alert starts and monthly alert counts current from arriving sightings;
+    returns the counts for every device and month holding an alert start."""
     source, schema = _source(spark, root, "device_alerts")
     devices = read_table(spark, root, "devices")
     return sync.alert_counting(spark, source, schema, devices, run_dir(spark, "alert_stream"))
 
 
 def ticket_stream_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the cleaned task, SLA and user tables and the latest-record table current
+    from arriving poll pages; returns the latest record per entity and key."""
     source, schema = _source(spark, root, "ticket_pages")
     return sync.ticket_sync(spark, source, schema, run_dir(spark, "ticket_stream"))

@@ -60,10 +60,14 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record occurrence on every landed page, repeats kept, with its key, update time and
+    JSON text."""
     return unwrap_ticket_pages(_pages(spark, root))
 
 
 def task_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every task as the warehouse stores it (value and display columns, local
+    times, cut and ASCII-only text)."""
     return plans.current_table(_pages(spark, root), TASK)
 
 
@@ -76,10 +80,14 @@ def _initial_load(spark: SparkSession, root: str, entity: Entity, name: str) ->
 
 
 def sla_current(spark: SparkSession, root: str) -> DataFrame:
+    """Initial full load of the SLA table: every SLA's current version, cleaned, loaded into a
+    new keyed table."""
     return _initial_load(spark, root, SLA, "task_sla")
 
 
 def user_current(spark: SparkSession, root: str) -> DataFrame:
+    """Initial full load of the user table: every user's current version, cleaned, loaded into a
+    new keyed table."""
     return _initial_load(spark, root, USER, "sys_user")
 
 
@@ -92,14 +100,18 @@ def _sync(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
 
 
 def sync_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly task sync: tasks changed in the hour before the run, upserted into the task table."""
     return _sync(spark, root, TASK)
 
 
 def sync_slas(spark: SparkSession, root: str) -> DataFrame:
+    """SLA sync: SLAs in progress or changed in the two hours before the run, upserted into the
+    SLA table."""
     return _sync(spark, root, SLA)
 
 
 def sync_users(spark: SparkSession, root: str) -> DataFrame:
+    """User sync: users changed in the two hours before the run, upserted into the user table."""
     return _sync(spark, root, USER)
 
 
@@ -126,6 +138,8 @@ def _split_at_cut(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 
 def task_insert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome (accepted, duplicate_key, null_key) of every later task version loaded insert-
+    only into the earlier task table."""
     before, after = _split_at_cut(spark, root)
     target = plans.current_table(before, TASK)
     return plans.insert_outcomes(target, plans.batch_versions(after, TASK))
@@ -157,6 +171,7 @@ def task_update_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows of the insert-only task load by reason, with counts and the smallest key."""
     return tables.load_error_summary(task_insert_outcomes(spark, root), TASK.name, KEY)
 
 
