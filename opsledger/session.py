@@ -26,7 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
     context). Only a local-mode session without one gets a fresh temporary folder,
     as in tests; a cluster session without one is an error, since a machine-local
-    folder would not survive the loss of an executor.
+    folder would not survive the loss of an executor. A session without a context
+    object (Spark Connect) must name the folder in its configuration.
     """
     try:
         sc = spark.sparkContext
