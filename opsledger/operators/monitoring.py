@@ -228,6 +228,14 @@ def tag_samples(pages: DataFrame, instances: DataFrame) -> DataFrame:
     return samples.join(kinds, "instance_id").withColumn("month", month_start(F.col("ts")))
 
 
+def tag_landed_samples(samples: DataFrame, instances: DataFrame) -> DataFrame:
+    """Like ``tag_samples`` for an already landed sample table (with its ``month``
+    partition column, so month filters prune whole partitions)."""
+    kinds = instance_kinds(instances)
+    with_month = samples if "month" in samples.columns else samples.withColumn("month", month_start(F.col("ts")))
+    return with_month.join(kinds, "instance_id")
+
+
 def samples_of_kind(pages: DataFrame, instances: DataFrame, datasource: str) -> DataFrame:
     """Samples of instances of the named datasource (case ignored), with their month."""
     wanted = instances_named(instances, datasource)

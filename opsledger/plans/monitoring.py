@@ -30,6 +30,18 @@ def monthly_metrics(pages: DataFrame, instances: DataFrame, month: dt.date | Non
     tagged = mon.tag_samples(pages, instances)
     if month is not None:
         tagged = mon.filter_month(tagged, "ts", month)
+    return metrics_of_tagged(tagged)
+
+
+def metrics_from_landed(samples: DataFrame, instances: DataFrame, month: dt.date | None = None) -> DataFrame:
+    """``monthly_metrics`` over the landed sample table; a month reads only its partition."""
+    tagged = mon.tag_landed_samples(samples, instances)
+    if month is not None:
+        tagged = tagged.filter(F.col("month") == month_literal(month))
+    return metrics_of_tagged(tagged)
+
+
+def metrics_of_tagged(tagged: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return tagged.groupBy("device_id", "month").agg(
         *mon.availability_aggs(is_down(F.col("idle_interval")), where=kind == "host"),
@@ -71,6 +83,17 @@ def device_monthly_metrics(devices: DataFrame, instances: DataFrame, pages: Data
     return report_rows(grid, metrics, alert_counts)
 
 
+def network_report_from_landed(devices: DataFrame, instances: DataFrame, samples: DataFrame,
+                               alerts: DataFrame, *, customer_code: str, groups: list[str], month: dt.date,
+                               customer_name: str, loaded_at: dt.datetime) -> DataFrame:
+    """``network_report`` over the landed, month-partitioned sample table: the report
+    month is one partition, read without exploding or deduplicating pages again."""
+    chosen = mon.filter_devices(devices, customer_code, groups).select("device_id", "name", "display_name")
+    keys = chosen.select("device_id")
+    metrics = metrics_from_landed(samples.join(keys, "device_id", "left_semi"), instances, month)
+    return _report(chosen, keys, metrics, alerts, month, customer_name, loaded_at)
+
+
 def network_report(devices: DataFrame, instances: DataFrame, pages: DataFrame, alerts: DataFrame,
                    *, customer_code: str, groups: list[str], month: dt.date, customer_name: str,
                    loaded_at: dt.datetime) -> DataFrame:
@@ -83,6 +106,11 @@ def network_report(devices: DataFrame, instances: DataFrame, pages: DataFrame, a
     keys = chosen.select("device_id")
     own_pages = pages.join(keys, "device_id", "left_semi")
     metrics = monthly_metrics(own_pages, instances, month)
+    return _report(chosen, keys, metrics, alerts, month, customer_name, loaded_at)
+
+
+def _report(chosen: DataFrame, keys: DataFrame, metrics: DataFrame, alerts: DataFrame, month: dt.date,
+            customer_name: str, loaded_at: dt.datetime) -> DataFrame:
     # An alert belongs to the device of its earliest sighting, so starts are found
     # over all sightings before narrowing to the customer's devices.
     starts = mon.filter_month(mon.alert_starts(alerts), "started_at", month).join(keys, "device_id", "left_semi")

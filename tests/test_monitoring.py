@@ -197,3 +197,31 @@ def test_page_audit_and_gaps(spark):
     audit = {r.request_id: r.complete for r in mon.page_chain_audit(pages).collect()}
     assert audit == {1: True, 2: False, 3: False, 4: False}
     assert {r.request_id for r in mon.chain_gaps(pages).collect()} == {2}
+
+
+def test_report_from_landed_samples_equals_report_from_pages(spark, tables_root, scratch):
+    import os
+
+    from opsledger.jobs import monitoring as jobs
+    from opsledger.sources.tables import read_table
+    root = os.path.join(tables_root, "sf0.01")
+    devices, instances, pages, alerts = (read_table(spark, root, n) for n in
+                                         ("devices", "device_instances", "series_pages", "device_alerts"))
+    jobs.write_samples(mon.series_samples(pages), f"{scratch}/samples")
+    landed = spark.read.parquet(f"{scratch}/samples")
+    settings = dict(customer_code="KTX", groups=jobs.REPORT_GROUPS, month=dt.date(2024, 1, 1),
+                    customer_name="N", loaded_at=dt.datetime(2024, 2, 1))
+    from_landed = plans.network_report_from_landed(devices, instances, landed, alerts, **settings)
+    from_pages = plans.network_report(devices, instances, pages, alerts, **settings)
+    rounded = [c for c, t in from_pages.dtypes if t == "double"]
+
+    def rows(df):
+        return sorted(tuple(round(v, 6) if k in rounded and v is not None else v
+                            for k, v in r.asDict().items()) for r in df.collect())
+    assert rows(from_landed) == rows(from_pages)
+    import contextlib
+    import io
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        from_landed.explain()
+    assert "PartitionFilters: [isnotnull(month" in printed.getvalue()
