@@ -219,9 +219,9 @@ ALERT_LATEST_STATE_SQL = """
 SELECT alert_id, device_id, instance_id, datasource_name, severity,
        timezone('UTC', started_at) AS started_at, timezone('UTC', cleared_at) AS cleared_at, message,
        timezone('UTC', fetched_at) AS fetched_at,
-       count(DISTINCT fetched_at) OVER (PARTITION BY alert_id) AS sightings,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM device_alerts d WHERE d.alert_id = a.alert_id)) AS sightings,
        cleared_at IS NULL AS active
-FROM device_alerts
+FROM device_alerts a
 QUALIFY row_number() OVER (PARTITION BY alert_id
                            ORDER BY fetched_at DESC, cleared_at IS NOT NULL DESC, cleared_at DESC) = 1
 """

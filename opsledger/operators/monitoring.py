@@ -437,10 +437,10 @@ def alert_latest_state(alerts: DataFrame) -> DataFrame:
     latest = F.max(F.struct(
         "fetched_at", F.col("cleared_at").isNotNull().alias("_cleared"), "cleared_at", *rest,
     )).alias("_l")
-    # Distinct sightings are counted in two hash aggregations: pairs first, spread by
-    # (alert, fetch time), then per alert. A single count-distinct would send every
+    # Distinct sightings are counted in two hash aggregations: whole rows first, spread
+    # over all their columns, then per alert. A single count-distinct would send every
     # sighting of a much-repeated alert to one task.
-    sightings = alerts.select("alert_id", "fetched_at").distinct().groupBy("alert_id").agg(
+    sightings = alerts.select(*ALERT_COLUMNS).distinct().groupBy("alert_id").agg(
         F.count(F.lit(1)).alias("sightings"))
     grouped = alerts.groupBy("alert_id").agg(latest).join(sightings, "alert_id")
     return grouped.select(
