@@ -176,7 +176,12 @@ def chosen_interfaces(instances: DataFrame) -> DataFrame:
     Written as a union with an anti join on device rather than a window, so a device
     with very many interfaces does not land in one sorted partition.
     """
-    ifs = distinct_instances(instances).filter(F.lower("datasource_name").isin(IF64, IF32))
+    return choose_interfaces(distinct_instances(instances))
+
+
+def choose_interfaces(listed: DataFrame) -> DataFrame:
+    """``chosen_interfaces`` over an already deduplicated instance listing."""
+    ifs = listed.filter(F.lower("datasource_name").isin(IF64, IF32))
     wide = ifs.filter(F.lower("datasource_name") == IF64)
     narrow = ifs.filter(F.lower("datasource_name") == IF32)
     narrow_only = narrow.join(wide.select("device_id").distinct(), "device_id", "left_anti")
@@ -216,7 +221,7 @@ def instance_kinds(instances: DataFrame) -> DataFrame:
     lower = F.lower("datasource_name")
     named = listed.filter(lower.isin(HOST_STATUS, PING)).select(
         "instance_id", F.when(lower == HOST_STATUS, "host").otherwise("ping").alias("kind"))
-    ifs = chosen_interfaces(instances).select("instance_id", F.lit("interface").alias("kind"))
+    ifs = choose_interfaces(listed).select("instance_id", F.lit("interface").alias("kind"))
     return named.unionByName(ifs)
 
 
@@ -225,6 +230,8 @@ def tag_samples(pages: DataFrame, instances: DataFrame) -> DataFrame:
     instances are dropped before the explode."""
     kinds = instance_kinds(instances)
     samples = series_samples(pages_of(pages, kinds))
+    # Each kept sample's instance is in ``kinds`` (the pages were narrowed to them), so
+    # the tag is a plain lookup; both uses of ``kinds`` come from the same small plan.
     return samples.join(kinds, "instance_id").withColumn("month", month_start(F.col("ts")))
 
 
