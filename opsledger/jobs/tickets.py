@@ -120,6 +120,11 @@ def sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
     return plans.sla_breach_rates(_pages(spark, root), SLA)
 
 
+def sla_breaches_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Breach rate of current SLAs per start month and assignment group of their task."""
+    return plans.sla_breaches_by_group(_pages(spark, root), SLA, TASK)
+
+
 def task_creation_page(spark: SparkSession, root: str) -> DataFrame:
     """One page of current tasks in creation order (NULL times last, then ``sys_id``)."""
     latest = plans.current_records(_pages(spark, root), TASK)

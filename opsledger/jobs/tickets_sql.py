@@ -228,7 +228,29 @@ SELECT month, sla, count(*) AS slas, count(*) FILTER (WHERE breached) AS breache
 FROM rows GROUP BY month, sla
 """
 
+SLA_BREACHES_BY_GROUP_SQL = "WITH " + RECORDS_CTE + f""",
+latest_slas AS (
+    SELECT * FROM occurrences WHERE entity = 'task_sla'
+    QUALIFY row_number() OVER (PARTITION BY sys_id ORDER BY {LATEST_ORDER}) = 1
+),
+latest_tasks AS (
+    SELECT * FROM occurrences WHERE entity = 'task' AND sys_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sys_id ORDER BY {LATEST_ORDER}) = 1
+),
+rows AS (
+    SELECT CAST(date_trunc('month', CASE WHEN regexp_full_match(s.record->>'$.start_time.value', '{UTC_TEXT}')
+                THEN try_strptime(s.record->>'$.start_time.value', '%Y-%m-%d %H:%M:%S') END) AS DATE) AS month,
+           t.record->>'$.assignment_group.display_value' AS assignment_group,
+           coalesce(s.record->>'$.has_breached.value' = 'true', false) AS breached
+    FROM latest_slas s LEFT JOIN latest_tasks t ON t.sys_id = s.record->>'$.task.value'
+)
+SELECT month, assignment_group, count(*) AS slas, count(*) FILTER (WHERE breached) AS breached,
+       100 * count(*) FILTER (WHERE breached) / count(*) AS breach_rate
+FROM rows GROUP BY month, assignment_group
+"""
+
 REFERENCE_SQL = {
+    "sla_breaches_by_group": SLA_BREACHES_BY_GROUP_SQL,
     "sla_breach_rates": SLA_BREACH_RATES_SQL,
     "ticket_records": TICKET_RECORDS_SQL,
     "ticket_stream_sync": TICKET_STREAM_SYNC_SQL,

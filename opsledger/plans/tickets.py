@@ -200,3 +200,19 @@ def sla_breach_rates(pages: DataFrame, entity: Entity) -> DataFrame:
     return rows.groupBy("month", "sla").agg(
         F.count(F.lit(1)).alias("slas"), F.count_if("breached").alias("breached"),
     ).withColumn("breach_rate", 100 * F.col("breached") / F.col("slas"))
+
+
+def sla_breaches_by_group(pages: DataFrame, sla: Entity, task: Entity) -> DataFrame:
+    """Per UTC month of SLA start and assignment group of the SLA's task: current SLAs,
+    breached ones and the breach rate in percent. SLAs whose task is unknown fall in a
+    NULL group. One shuffle join of the two current tables on the task key."""
+    slas = current_records(pages, sla).select(
+        value_of("task").alias("task_id"),
+        F.trunc(F.to_date(utc_text_to_instant(value_of("start_time"))), "month").alias("month"),
+        (value_of("has_breached") == "true").alias("breached"))
+    tasks = current_records(pages, task).select(
+        F.col(KEY).alias("task_id"), F.col("rec")["assignment_group"]["display_value"].alias("assignment_group"))
+    joined = slas.join(tasks.filter(F.col("task_id").isNotNull()), "task_id", "left")
+    return joined.groupBy("month", "assignment_group").agg(
+        F.count(F.lit(1)).alias("slas"), F.count_if("breached").alias("breached"),
+    ).withColumn("breach_rate", 100 * F.col("breached") / F.col("slas"))
