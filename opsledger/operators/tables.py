@@ -2,13 +2,16 @@
 
 Parquet has no ``MERGE``, ``UPDATE`` or primary key, and a path cannot be overwritten
 while it is being read. A keyed table is therefore a folder of immutable versions
-plus a manifest (``_manifest``, JSON rows appended per commit). Each upsert writes
-the merged rows of the partitions it touches to a new version folder and then
-appends manifest rows pointing at it; readers take, per partition, the newest
-manifest row. A failed upsert leaves an unreferenced folder and the table as it was;
-one writer per table is assumed. An upsert may carry a batch key (a stream's
-checkpoint and micro-batch id); a key already in the manifest is skipped, which
-makes replayed micro-batches harmless.
+plus a manifest: JSON rows appended per commit under ``_manifest/version=<n>``. Each
+upsert writes the merged rows of the partitions it touches to a new version folder
+and then appends manifest rows pointing at it; readers take, per partition, the
+newest manifest row. A failed upsert leaves an unreferenced folder and the table as
+it was; one writer per table is assumed. Every ``compact_every`` commits the current
+state is written as a checkpoint under ``_checkpoint/upto=<n>``; readers pick the
+newest checkpoint and the manifest commits after it by their paths alone, so the
+manifest read stays small however many commits a stream makes. An upsert may carry
+a batch key (a stream's checkpoint and micro-batch id); a key already committed is
+skipped, which makes replayed micro-batches harmless.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("schema", T.StringType()),
     T.StructField("batch", T.StringType()),
 ])
+COMPACT_EVERY = 50
 
 
 # --------------------------------------------------------------------------- schema
@@ -207,30 +211,52 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  order: Sequence[str] | None = None, partition_by: str | None = None,
-                 bloom_filter_columns: Sequence[str] = ()):
+                 bloom_filter_columns: Sequence[str] = (), compact_every: int = COMPACT_EVERY):
         self.bloom_filter_columns = list(bloom_filter_columns)
+        self.compact_every = compact_every
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order) if order else None
         self.partition_by = partition_by
         self._rows: list[tuple] | None = None
+        self._since_checkpoint = 0
 
     # -- metadata
+    def _files(self, folder: str) -> list[str]:
+        """Files under ``folder`` (listed, not read); none when it does not exist."""
+        try:
+            return self.spark.read.format("text").load(folder).inputFiles()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return []
+
+    @staticmethod
+    def _number(path: str, name: str) -> int:
+        return int(path.split(f"/{name}=")[1].split("/")[0])
+
     def _manifest(self) -> list:
         if self._rows is None:
-            try:
-                found = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest").collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                found = []
-            self._rows = [tuple(r) for r in found]
+            checkpoints = self._files(f"{self.path}/_checkpoint")
+            upto = max((self._number(f, "upto") for f in checkpoints), default=-1)
+            rows: list[tuple] = []
+            if upto >= 0:
+                done = [f for f in checkpoints if self._number(f, "upto") == upto]
+                rows += [tuple(r) for r in self.spark.read.schema(MANIFEST_SCHEMA).json(done).collect()]
+            newer = [f for f in self._files(f"{self.path}/_manifest") if self._number(f, "version") > upto]
+            if newer:
+                found = self.spark.read.schema(MANIFEST_SCHEMA).json(newer).collect()
+                rows += [tuple(r) for r in found]
+            self._rows = rows
+            self._since_checkpoint = len({r[0] for r in rows if r[0] > upto})
         return [T.Row(**dict(zip(MANIFEST_SCHEMA.names, r))) for r in self._rows]
 
     def _current(self) -> dict[str, tuple[int, str, str]]:
         latest: dict[str, tuple[int, str, str]] = {}
         for r in self._manifest():
+            if r.part == "_batch":
+                continue
             if r.part not in latest or r.version > latest[r.part][0]:
                 latest[r.part] = (r.version, r.path, r.schema)
         return latest
@@ -241,6 +267,16 @@ class KeyedTable:
     def batches(self) -> set[str]:
         return {r.batch for r in self._manifest() if r.batch is not None}
 
+    def committed(self, batch_key: str) -> bool:
+        """Whether a batch key was already applied. Keys ``<stream>#<id>`` count as
+        applied up to the highest id committed for that stream, since a stream only
+        ever replays its latest micro-batches."""
+        if "#" not in batch_key:
+            return batch_key in self.batches()
+        stream, _, bid = batch_key.rpartition("#")
+        ids = [int(b.rpartition("#")[2]) for b in self.batches() if b.rpartition("#")[0] == stream]
+        return bool(ids) and int(bid) <= max(ids)
+
     def exists(self) -> bool:
         return bool(self._current())
 
@@ -282,10 +318,36 @@ class KeyedTable:
         writer.parquet(target)
         schema_json = df.schema.json()
         rows = [(version, p, target, schema_json, batch) for p in parts]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
-            .json(f"{self.path}/_manifest")
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .json(f"{self.path}/_manifest/version={version}")
         self._manifest()
         self._rows.extend(rows)
+        self._since_checkpoint += 1
+        if self._since_checkpoint >= self.compact_every:
+            self.checkpoint_manifest()
+
+    def checkpoint_manifest(self) -> None:
+        """Write the current state (newest row per partition, plus the newest batch key
+        of each stream) as one checkpoint, so later readers skip older manifest files."""
+        rows = self._manifest()
+        upto = max(self.versions(), default=0)
+        current = {(p, v[0]) for p, v in self._current().items()}
+        keep = [r for r in rows if (r.part, r.version) in current]
+        newest: dict[str, tuple] = {}
+        for r in rows:
+            if r.batch is None:
+                continue
+            stream, _, bid = r.batch.rpartition("#")
+            name = stream if "#" in r.batch else r.batch
+            rank = int(bid) if "#" in r.batch else r.version
+            if name not in newest or rank > newest[name][0]:
+                newest[name] = (rank, r)
+        marks = [(r.version, "_batch", r.path, r.schema, r.batch) for _, r in newest.values()]
+        body = [tuple(r) for r in keep] + marks
+        self.spark.createDataFrame(body, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .json(f"{self.path}/_checkpoint/upto={upto}")
+        self._rows = body
+        self._since_checkpoint = 0
 
     def upsert(self, batch: DataFrame, batch_key: str | None = None,
                merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
@@ -296,7 +358,7 @@ class KeyedTable:
         ``schema`` (field metadata included) or the batch's own. Returns False,
         changing nothing, when ``batch_key`` was already committed.
         """
-        if batch_key is not None and batch_key in self.batches():
+        if batch_key is not None and self.committed(batch_key):
             return False
         version = max(self.versions(), default=0) + 1
         target = self.schema() if self.exists() else (schema or batch.schema)

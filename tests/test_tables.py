@@ -104,3 +104,20 @@ def test_create_keyed_table_layout(spark, scratch):
     layout = tables.create_keyed_table(spark, df, f"{scratch}/k", keys=["id"], date_keys=["day"])
     assert [f.dataType.simpleString() for f in layout.fields] == ["string", "date", "timestamp_ntz"]
     assert not layout["id"].nullable
+
+
+def test_manifest_checkpoints_keep_state_and_replay_detection(spark, scratch):
+    path = f"{scratch}/c"
+    table = tables.KeyedTable(spark, path, keys=["k"], order=["seq"], partition_by="part", compact_every=3)
+    schema = "k long, v string, seq int, part string"
+    for i in range(7):
+        table.upsert(spark.createDataFrame([(i % 3, f"v{i}", i, f"p{i % 2}")], schema), f"stream#{i}")
+    expected = sorted(tuple(r) for r in table.read().collect())
+    reopened = tables.KeyedTable(spark, path, keys=["k"], order=["seq"], partition_by="part", compact_every=3)
+    assert sorted(tuple(r) for r in reopened.read().collect()) == expected
+    assert len(reopened._manifest()) <= 4
+    assert reopened.committed("stream#5") and not reopened.committed("stream#7")
+    assert not reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#6")
+    assert sorted(tuple(r) for r in reopened.read().collect()) == expected
+    assert reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#7")
+    assert (9, "x", 99, "p0") in [tuple(r) for r in reopened.read().collect()]
