@@ -80,3 +80,11 @@ def test_display_value_flattening_and_load_columns(spark):
     flat = rec_ops.flatten_display_values(df)
     assert flat.columns == ["sys_id", "state.value", "state.display_value", "other"]
     assert rec_ops.select_load_columns(flat).columns == ["state.value", "state.display_value", "sys_id"]
+
+
+def test_warehouse_query_raises_instead_of_returning_nothing(spark):
+    from opsledger.sources.warehouse import read_query
+    views = {"pages": spark.createDataFrame([(1, "task")], "page_id long, entity string")}
+    assert read_query(spark, "SELECT entity, count(*) AS n FROM pages GROUP BY entity", views).collect()[0].n == 1
+    with pytest.raises(Exception):
+        read_query(spark, "SELECT missing_column FROM pages", views).collect()
