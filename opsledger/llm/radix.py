@@ -48,7 +48,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         ended = ended.union(more)
     several = ended.where("size > 1")
     order = F.struct(-F.col("length"), F.col("key").isNull(), F.col("key"), F.col("row"))
-    best = several.groupBy("pass", "group").agg(F.min(order).alias("best"))
+    best = stored(several.groupBy("pass", "group").agg(F.min(order).alias("best")), "best")
     chosen = several.join(best, ["pass", "group"]).select(
         "key", F.col("best.key").alias("keep_id"), "size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
     alone = ended.where("size = 1").select("key", F.col("key").alias("keep_id"), "size", F.lit(True).alias("kept"), "text_sha256")
@@ -59,8 +59,11 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     """Split each group by the next ``width`` bytes of ``rest``; ``size`` counts the new group."""
     rows = rows.withColumn("piece", F.substring("rest", 1, width))
     groups = rows.groupBy("group", "piece").agg(F.count("*").alias("size"), F.min("row").alias("next"))
+    # Spark splits a hot key only between two shuffles, and the counts are dealt by their
+    # own columns already; a key written anew makes it shuffle them for the join as well.
+    groups = groups.select((-F.col("group")).alias("of"), F.col("piece").alias("bytes"), "size", "next")
     ended = (F.col("size") == 1) | (F.length("piece") < width)
-    return rows.join(groups, ["group", "piece"]).select(
+    return rows.join(groups, (-F.col("group") == F.col("of")) & (F.col("piece") == F.col("bytes"))).select(
         "key", "length", "row", "text_sha256", F.col("next").alias("group"),
         F.when(~ended, F.expr(f"substring(rest, {width + 1})")).alias("rest"), "size", ended.alias("ended"))
 

@@ -106,6 +106,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     named = grouped.join(least, "component").select("fingerprint", "least_of_group")
     named = nodes.join(named, "fingerprint", "left").select(
         F.col("fingerprint").alias("node"), F.coalesce("least_of_group", "least").alias("component_id"))
+    named = stored(named, "fingerprint_groups")  # read anew, so that Spark can split a fingerprint with many rows
     return prints.join(named, prints.fingerprint == named.node).select(
         F.col("key").alias(key), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
