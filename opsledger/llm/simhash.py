@@ -96,7 +96,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     ``shingle`` words are hashed whole. Rows with a NULL key keep their place in a group
     but never name it. More ``segments`` mean fewer lookups into larger table buckets.
 
-    Equal fingerprints are one node of the graph, so copies cost no links.
+    Equal fingerprints are one node of the graph, so copies cost no links. Two segments at least.
     """
     prints = stored(fingerprints(docs, key, text, shingle), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("least")), "fingerprint_nodes")
