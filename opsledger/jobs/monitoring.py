@@ -18,7 +18,7 @@ from opsledger.functions.time import month_start
 from opsledger.operators import monitoring as mon
 from opsledger.operators.tables import KeyedTable, fixed_time
 from opsledger.plans import monitoring as plans
-from opsledger.session import run_dir, use_utc
+from opsledger.session import checkpointed, run_dir, use_utc
 from opsledger.sources.tables import SERIES_PAGES_SCHEMA, read_table
 
 # Settings of the scheduled monthly report for the network customer.
@@ -174,20 +174,21 @@ def network_report_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_network_report(rows: DataFrame, table_path: str) -> KeyedTable:
-    """Create the report table if absent and upsert the rows by ``report_id``.
+    """Create the report table if absent and upsert the rows by ``report_id`` and device.
 
-    The incoming row replaces a stored one with the same ``report_id``; a rerun with
+    Devices that share a name share a ``report_id``; each keeps its row. The incoming row
+    replaces a stored one with the same key; a rerun with
     the same inputs rewrites identical rows, so the table does not change.
     """
-    table = KeyedTable(rows.sparkSession, table_path, keys=["report_id"])
+    table = KeyedTable(rows.sparkSession, table_path, keys=["report_id", "device_id"])
     table.upsert(rows)
     return table
 
 
-def network_report(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly customer report, upserted into a report table; returns the report rows."""
-    rows = network_report_rows(spark, root).checkpoint()
-    upsert_network_report(rows, run_dir(spark, "network_report"))
+def network_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The monthly customer report, upserted into the table at ``target`` (a new one by default); returns the report rows."""
+    rows = checkpointed(network_report_rows(spark, root))
+    upsert_network_report(rows, target or run_dir(spark, "network_report"))
     return rows
 
 

@@ -16,7 +16,7 @@ from opsledger.functions.time import utc_text_to_instant
 from opsledger.operators import records as rec_ops
 from opsledger.operators import tables
 from opsledger.plans import tickets as plans
-from opsledger.session import run_dir, use_utc
+from opsledger.session import checkpointed, run_dir, use_utc
 from opsledger.sources.records import KEY, SLA, TASK, USER, Entity, value_of
 from opsledger.sources.records import ticket_records as unwrap_ticket_pages
 from opsledger.sources.tables import read_table
@@ -71,48 +71,51 @@ def task_current(spark: SparkSession, root: str) -> DataFrame:
     return plans.current_table(_pages(spark, root), TASK)
 
 
-def _initial_load(spark: SparkSession, root: str, entity: Entity, name: str) -> DataFrame:
+def _initial_load(spark: SparkSession, root: str, entity: Entity, target: str | None) -> DataFrame:
     """Full load: create the keyed table and overwrite it with every current record."""
-    rows = plans.current_table(_pages(spark, root), entity).checkpoint()
-    table = plans.keyed_table(spark, entity, run_dir(spark, name))
-    plans.sync_into(table, rows, entity, dt.datetime.now(UTC))
-    return rows
+    rows = checkpointed(plans.stored_rows(plans.current_records(_pages(spark, root), entity), entity))
+    table = plans.keyed_table(spark, entity, target or run_dir(spark, entity.name))
+    plans.sync_into(table, rows, entity, dt.datetime.now(UTC), replace=True)
+    return rows.drop(*plans.FETCHED)
 
 
-def sla_current(spark: SparkSession, root: str) -> DataFrame:
-    """Initial full load of the SLA table: every SLA's current version, cleaned, loaded into a
-    new keyed table."""
-    return _initial_load(spark, root, SLA, "task_sla")
+def sla_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Initial full load of the SLA table: every SLA's current version, cleaned, replaces the
+    keyed table at ``target`` (a new one by default)."""
+    return _initial_load(spark, root, SLA, target)
 
 
-def user_current(spark: SparkSession, root: str) -> DataFrame:
-    """Initial full load of the user table: every user's current version, cleaned, loaded into a
-    new keyed table."""
-    return _initial_load(spark, root, USER, "sys_user")
+def user_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Initial full load of the user table: every user's current version, cleaned, replaces the
+    keyed table at ``target`` (a new one by default)."""
+    return _initial_load(spark, root, USER, target)
 
 
-def _sync(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+def _sync(spark: SparkSession, root: str, entity: Entity, target: str | None, as_of: dt.datetime) -> DataFrame:
     """One scheduled sync run: the batch, upserted into the entity's keyed table."""
-    batch = plans.sync_batch(_pages(spark, root), entity, SYNC_AS_OF).checkpoint()
-    table = plans.keyed_table(spark, entity, run_dir(spark, entity.name))
+    batch = checkpointed(plans.stored_rows(plans.sync_records(_pages(spark, root), entity, as_of), entity))
+    table = plans.keyed_table(spark, entity, target or run_dir(spark, entity.name))
     plans.sync_into(table, batch, entity, dt.datetime.now(UTC))
-    return batch
+    return batch.drop(*plans.FETCHED)
 
 
-def sync_tasks(spark: SparkSession, root: str) -> DataFrame:
+def sync_tasks(spark: SparkSession, root: str, target: str | None = None,
+               as_of: dt.datetime = SYNC_AS_OF) -> DataFrame:
     """Hourly task sync: tasks changed in the hour before the run, upserted into the task table."""
-    return _sync(spark, root, TASK)
+    return _sync(spark, root, TASK, target, as_of)
 
 
-def sync_slas(spark: SparkSession, root: str) -> DataFrame:
+def sync_slas(spark: SparkSession, root: str, target: str | None = None,
+              as_of: dt.datetime = SYNC_AS_OF) -> DataFrame:
     """SLA sync: SLAs in progress or changed in the two hours before the run, upserted into the
     SLA table."""
-    return _sync(spark, root, SLA)
+    return _sync(spark, root, SLA, target, as_of)
 
 
-def sync_users(spark: SparkSession, root: str) -> DataFrame:
+def sync_users(spark: SparkSession, root: str, target: str | None = None,
+               as_of: dt.datetime = SYNC_AS_OF) -> DataFrame:
     """User sync: users changed in the two hours before the run, upserted into the user table."""
-    return _sync(spark, root, USER)
+    return _sync(spark, root, USER, target, as_of)
 
 
 def sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +159,7 @@ def task_insert_load(spark: SparkSession, root: str) -> DataFrame:
     before, after = _split_at_cut(spark, root)
     target = plans.current_table(before, TASK)
     versions = plans.batch_versions(after, TASK)
-    outcomes = plans.insert_outcomes(target, versions).checkpoint()
+    outcomes = checkpointed(plans.insert_outcomes(target, versions))
     folder = run_dir(spark, "task_insert")
     table_path, reject_path = f"{folder}/task", f"{folder}/task_rejects"
     tables.append_rows(target, table_path, tables.fixed_time(TARGET_LOADED_AT))

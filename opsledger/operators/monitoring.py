@@ -214,6 +214,17 @@ def filter_month(df: DataFrame, ts: str, month: dt.date) -> DataFrame:
     return df.filter((F.col(ts) >= start) & (F.col(ts) < end))
 
 
+def pages_in_month(pages: DataFrame, month: dt.date) -> DataFrame:
+    """Pages whose requested range meets the UTC month; its end is inclusive.
+
+    Samples lie within their page's range, so pages of other months needn't be exploded;
+    the range columns let the scan skip them.
+    """
+    first = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    following = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return pages.filter((F.col("range_end") >= int(first.timestamp())) & (F.col("range_start") < int(following.timestamp())))
+
+
 def instance_kinds(instances: DataFrame) -> DataFrame:
     """``instance_id -> kind`` for the instances the report reads: ``host``, ``ping`` or
     ``interface`` (chosen interfaces only)."""

@@ -204,6 +204,9 @@ class KeyedTable:
     always wins (last writer wins). ``partition_by`` (one column) limits each upsert
     to rewriting the partitions its batch touches. ``bloom_filter_columns`` get Parquet
     bloom filters, the file-level stand-in for lookup indexes on those columns.
+    A record may move to another partition: an upsert also rewrites the partitions that
+    hold its keys now, which takes a look at the table's key columns. ``key_sets_partition``
+    saves that look where the partition follows from the key.
 
     The manifest is read once per table object and kept up to date in memory as
     this (single) writer commits.
@@ -211,7 +214,9 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  order: Sequence[str] | None = None, partition_by: str | None = None,
-                 bloom_filter_columns: Sequence[str] = (), compact_every: int = COMPACT_EVERY):
+                 bloom_filter_columns: Sequence[str] = (), compact_every: int = COMPACT_EVERY,
+                 key_sets_partition: bool = False):
+        self.key_sets_partition = key_sets_partition
         self.bloom_filter_columns = list(bloom_filter_columns)
         self.compact_every = compact_every
         self.spark = spark
@@ -355,33 +360,64 @@ class KeyedTable:
         """Merge a batch by key (or with ``merge(current, batch)``) as a new version.
 
         A table that does not exist yet is created by this first version, with
-        ``schema`` (field metadata included) or the batch's own. Returns False,
-        changing nothing, when ``batch_key`` was already committed.
+        ``schema`` (field metadata included) or the batch's own, even if the batch is
+        empty. Columns that the batch adds are NULL in stored rows, columns that it lacks
+        are NULL in its own. Returns False, changing nothing, when ``batch_key`` was
+        already committed.
         """
         if batch_key is not None and self.committed(batch_key):
             return False
         version = max(self.versions(), default=0) + 1
-        target = self.schema() if self.exists() else (schema or batch.schema)
-        batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name, metadata=f.metadata)
-                               for f in target.fields])
+        exists = self.exists()
+        target = self._with_new_columns(schema or batch.schema)
+        batch = _fitted(batch, target)
         if self.partition_by:
             # The partition list and the write both need the batch: compute it once.
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             parts = sorted({str(r[0]) for r in
                             batch.select(F.col(self.partition_by).cast("string")).distinct().collect()})
+            if exists and not self.key_sets_partition:
+                parts = sorted({*parts, *self._parts_holding(batch)})
         else:
             parts = [ALL]
-        if not self.exists():
+        if not exists:
+            parts = sorted({ALL, *parts})
             merged = merge(self.spark.createDataFrame([], target), batch) if merge else \
                 merge_by_key(self.spark.createDataFrame([], target), batch, self.keys, self.order)
         else:
-            current = self.read(parts if self.partition_by else None)
+            current = _fitted(self.read(parts if self.partition_by else None), target)
             merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
-        self._commit(merged, version, parts, batch_key)
+        if parts:
+            self._commit(merged, version, parts, batch_key)
         if self.partition_by:
             batch.unpersist()
         return True
 
+    def overwrite(self, rows: DataFrame, schema: T.StructType | None = None) -> None:
+        """Replace the whole table by ``rows`` (one per key) in one commit."""
+        target = self._with_new_columns(schema or rows.schema)
+        parts = {ALL, *self._current()}
+        if self.partition_by:
+            parts |= {str(r[0]) for r in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+        self._commit(_fitted(rows, target), max(self.versions(), default=0) + 1, sorted(parts), None)
+
+    def _with_new_columns(self, incoming: T.StructType) -> T.StructType:
+        if not self.exists():
+            return incoming
+        stored = self.schema()
+        return T.StructType([*stored.fields, *(f for f in incoming.fields if f.name not in stored.names)])
+
+    def _parts_holding(self, batch: DataFrame) -> set[str]:
+        """Partitions that hold a key of ``batch`` now."""
+        held = self.read().select(*self.keys, F.col(self.partition_by).cast("string").alias("_part"))
+        return {r[0] for r in held.join(batch.select(*self.keys), self.keys, "left_semi").select("_part").distinct().collect()}
+
+
+def _fitted(rows: DataFrame, target: T.StructType) -> DataFrame:
+    """``rows`` with the columns of ``target``, NULL where they have none."""
+    return rows.select(*[(F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType)
+                         .alias(f.name, metadata=f.metadata) for f in target.fields])
+
 
 def merge_by_key(current: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[str] | None) -> DataFrame:

@@ -100,8 +100,10 @@ def network_report(devices: DataFrame, instances: DataFrame, pages: DataFrame, a
     """Monthly report for one customer: one row per selected device, with or without data.
 
     Pages and alerts are narrowed to the selected devices (a semi join with the
-    customer's device list) and samples to the month before anything shuffles.
+    customer's device list), pages by their requested range and samples by their own time
+    to the month before anything shuffles.
     """
+    pages = mon.pages_in_month(pages, month)
     chosen = mon.filter_devices(devices, customer_code, groups).select("device_id", "name", "display_name")
     keys = chosen.select("device_id")
     own_pages = pages.join(keys, "device_id", "left_semi")

@@ -37,16 +37,23 @@ def current_table(pages: DataFrame, entity: Entity) -> DataFrame:
     return rec_ops.normalize_entity(current_records(pages, entity), entity)
 
 
-def sync_batch(pages: DataFrame, entity: Entity, as_of: dt.datetime) -> DataFrame:
-    """The rows one scheduled sync loads: latest versions up to ``as_of`` that changed in
-    the entity's look-back window (or, for SLAs, are still in progress), cleaned."""
-    latest = current_records(pages, entity, as_of)
+def sync_records(pages: DataFrame, entity: Entity, as_of: dt.datetime) -> DataFrame:
+    """What one scheduled sync loads: latest versions up to ``as_of`` that changed in the
+    entity's look-back window or, for SLAs, are still in progress.
+
+    A record whose latest version lies in the look-back window has it there, so versions
+    are filtered before the latest is chosen, unless older open records count as well.
+    """
     if entity.open_stage is not None:
-        chosen = rec_ops.open_or_updated_since(latest, "updated_at", value_of("stage"), entity.open_stage,
-                                               as_of, entity.lookback_hours)
-    else:
-        chosen = rec_ops.updated_since(latest, "updated_at", as_of, entity.lookback_hours)
-    return rec_ops.normalize_entity(chosen, entity)
+        return rec_ops.open_or_updated_since(current_records(pages, entity, as_of), "updated_at", value_of("stage"),
+                                             entity.open_stage, as_of, entity.lookback_hours)
+    seen = entity_records(pages, entity).filter(F.col("updated_at") <= F.lit(as_of))
+    return rec_ops.latest_version(rec_ops.updated_since(seen, "updated_at", as_of, entity.lookback_hours))
+
+
+def stored_rows(latest: DataFrame, entity: Entity) -> DataFrame:
+    """Cleaned rows with where and when they were fetched, which ranks versions of equal update time."""
+    return latest.select(*rec_ops.normalized_columns(entity), *FETCHED)
 
 
 def table_layout(entity: Entity, cleaned_schema: T.StructType) -> T.StructType:
@@ -58,6 +65,7 @@ def table_layout(entity: Entity, cleaned_schema: T.StructType) -> T.StructType:
 
 
 CREATED_MONTH = "created_month"
+FETCHED = ["fetched_at", "page_id", "position"]
 
 
 def created_month(created_value: Column) -> Column:
@@ -71,25 +79,30 @@ def created_month(created_value: Column) -> Column:
 
 def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
     """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on``
-    wins. Partitioned by creation month, with a bloom filter on the key."""
-    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value"], partition_by=CREATED_MONTH,
+    wins, then the later fetch. Partitioned by creation month, with a bloom filter on the key."""
+    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value", *FETCHED], partition_by=CREATED_MONTH,
                              bloom_filter_columns=[KEY])
 
 
 def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
-              batch_key: str | None = None) -> bool:
-    """Create the table if absent and upsert a cleaned batch stamped with one load time.
+              batch_key: str | None = None, replace: bool = False) -> bool:
+    """Create the table if absent and upsert ``stored_rows`` stamped with one load time.
 
     Rows that break the table's stored limits (an over-long key or indexed value, a
-    NULL or empty key) are not loaded; they are appended, with their reason, to the
-    table's reject folder ``<table>_rejects``.
+    NULL or empty key) are not loaded; they are kept, with their reason, in the table
+    ``<table>_rejects``, where a rerun finds them again. ``replace`` makes the batch the
+    whole table in one commit.
     """
     stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz")) \
         .withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value")))
     layout = table_layout(entity, stamped.drop(CREATED_MONTH).schema) \
         .add(CREATED_MONTH, T.StringType(), False, {tables.ROLE: "plain"})
     valid, rejected = tables.reject_invalid_rows(stamped, table.schema() if table.exists() else layout)
-    rejected.write.mode("append").parquet(f"{table.path}_rejects")
+    rejects = tables.KeyedTable(table.spark, f"{table.path}_rejects", keys=[KEY, f"{UPDATED}_value", "reason"], order=[tables.LOAD_COLUMN])
+    rejects.upsert(rejected)
+    if replace:
+        table.overwrite(valid, layout)
+        return True
     return table.upsert(valid, batch_key, schema=layout)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -48,29 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed now and kept in the shared folder, free of the plan that made it."""
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/opsledger/{name}/{uuid.uuid4().hex}"
-
-
-def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20,
-                   min_partitions: int = 200) -> int:
-    """Size shuffles and file splits for a job reading about ``input_bytes``.
-
-    Sets adaptive execution with partition coalescing and skew-join splitting, reads
-    files in splits of ``target_partition_bytes``, and starts shuffles with one
-    partition per split (at least ``min_partitions``); adaptive execution then merges
-    small partitions and splits skewed ones at run time. Returns the partition count.
-    These are runtime SQL settings; nothing else in the session changes.
-    """
-    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
-    for key, value in {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-    }.items():
-        spark.conf.set(key, value)
-    return partitions

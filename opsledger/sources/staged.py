@@ -30,7 +30,7 @@ def read_staged_batches(spark: SparkSession, path: str, schema: T.StructType,
 
     With ``numbered``, files are expected as ``<name>_<n>.json`` for ``n = 0, 1, ...``
     and a missing number raises instead of returning a shorter table. Each file is
-    read whole and parsed in the task that reads it.
+    read whole and parsed in the task that reads it; text that isn't valid JSON raises.
     """
     files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
     if numbered:
@@ -39,8 +39,8 @@ def read_staged_batches(spark: SparkSession, path: str, schema: T.StructType,
             missing = sorted(set(range(max(numbers, default=-1) + 1)) - set(numbers))
             raise ValueError(f"staged batches missing: {missing[:10]}")
     text = F.trim(F.col("value"))
-    as_array = F.from_json(text, T.ArrayType(schema))
+    as_array = F.from_json(text, T.ArrayType(schema), {"mode": "FAILFAST"})
     as_lines = F.transform(F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != ""),
-                           lambda line: F.from_json(line, schema))
+                           lambda line: F.from_json(line, schema, {"mode": "FAILFAST"}))
     records = F.when(text.startswith("["), as_array).otherwise(as_lines)
     return files.select(F.explode(records).alias("r")).select("r.*")

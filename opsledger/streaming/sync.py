@@ -55,7 +55,7 @@ def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
     stored and an incoming version, so overlapping or late batches are harmless.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(prepare(batch) if prepare else batch, batch_key(checkpoint, batch_id))
+        table.upsert(prepare(batch) if prepare else batch, batch_key(batch, checkpoint, batch_id))
     run_until_caught_up(stream, handle, checkpoint)
     return table.read()
 
@@ -66,12 +66,18 @@ def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
 def sample_table(spark: SparkSession, path: str) -> KeyedTable:
     """Samples keyed by instance and time, partitioned by month; the latest fetch, then the
     largest page, wins."""
-    return KeyedTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month")
+    return KeyedTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month",
+                      key_sets_partition=True)
 
 
-def batch_key(checkpoint: str, batch_id: int) -> str:
-    """Identifies one micro-batch of one stream, for replay detection."""
-    return f"{checkpoint}#{batch_id}"
+def batch_key(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
+    """Identifies one micro-batch of one stream, for replay detection.
+
+    A stream's own id lasts as long as its checkpoint. Without the old checkpoint, batches
+    count from 0 again under a new id, so none is taken for one already loaded.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{checkpoint}@{stream}#{batch_id}"
 
 
 def land_series_batch(table: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
@@ -81,7 +87,7 @@ def land_series_batch(table: KeyedTable, checkpoint: str) -> Callable[[DataFrame
         latest = exploded.groupBy("instance_id", "ts").agg(best).select(
             "instance_id", "ts", *[F.col(f"_b.{c}").alias(c) for c in
                                    [*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS]])
-        table.upsert(latest.withColumn("month", month_start(F.col("ts"))), batch_key(checkpoint, batch_id))
+        table.upsert(latest.withColumn("month", month_start(F.col("ts"))), batch_key(pages, checkpoint, batch_id))
     return handle
 
 
@@ -112,7 +118,7 @@ def merge_alert_starts(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def count_alerts_batch(starts: KeyedTable, counts: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
     def handle(sightings: DataFrame, batch_id: int) -> None:
-        key = batch_key(checkpoint, batch_id)
+        key = batch_key(sightings, checkpoint, batch_id)
         starts.upsert(mon.alert_starts(sightings), key, merge=merge_alert_starts)
         if key in counts.batches():
             return
@@ -152,7 +158,7 @@ def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
 def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable],
                        checkpoint: str) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
-        key = batch_key(checkpoint, batch_id)
+        key = batch_key(pages, checkpoint, batch_id)
         pages = pages.persist()
         latest = rec_ops.latest_version(ticket_records(pages), keys=["entity", KEY], order=TICKET_ORDER)
         created = created_month(F.get_json_object("record", "$.sys_created_on.value"))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
 from opsledger.sources.paged import read_paged, read_series_pages
+from opsledger.sources.records import unwrap_records
 from opsledger.sources.staged import read_staged_batches, write_staged_batches
 
 RECORDS = [(i, f"name-{i}") for i in range(47)]
@@ -88,3 +89,15 @@ def test_warehouse_query_raises_instead_of_returning_nothing(spark):
     assert read_query(spark, "SELECT entity, count(*) AS n FROM pages GROUP BY entity", views).collect()[0].n == 1
     with pytest.raises(Exception):
         read_query(spark, "SELECT missing_column FROM pages", views).collect()
+
+
+def test_unreadable_pages_and_files_raise(spark, tmp_path):
+    # Deliberately cut off, as a broken transfer would leave them.
+    pages = spark.createDataFrame([(1, '{"result": [{"sys_id": {"value": "a"}}]}'), (2, '{"result": [{"sys_id": {"val')], "page_id int, body string")
+    with pytest.raises(Exception, match="page without a readable result"):
+        unwrap_records(pages, keep=("page_id",)).collect()
+    for name, text in (("array", '[{"a": 1}, {"a":'), ("lines", '{"a": 1}\n{"a":')):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "b_0.json").write_text(text)
+        with pytest.raises(Exception, match="FAILFAST|MALFORMED"):
+            read_staged_batches(spark, str(tmp_path / name), T.StructType([T.StructField("a", T.IntegerType())])).collect()

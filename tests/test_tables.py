@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,9 +116,45 @@ def test_manifest_checkpoints_keep_state_and_replay_detection(spark, scratch):
     expected = sorted(tuple(r) for r in table.read().collect())
     reopened = tables.KeyedTable(spark, path, keys=["k"], order=["seq"], partition_by="part", compact_every=3)
     assert sorted(tuple(r) for r in reopened.read().collect()) == expected
-    assert len(reopened._manifest()) <= 4
+    assert len(reopened._manifest()) <= 6
     assert reopened.committed("stream#5") and not reopened.committed("stream#7")
     assert not reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#6")
     assert sorted(tuple(r) for r in reopened.read().collect()) == expected
     assert reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#7")
     assert (9, "x", 99, "p0") in [tuple(r) for r in reopened.read().collect()]
+
+
+PARTED = "k int, v string, seq int, part string"
+
+
+def test_a_key_that_moves_between_partitions_stays_one_row(spark, scratch):
+    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+    table.upsert(spark.createDataFrame([(1, "a", 1, "unknown"), (2, "b", 1, "x")], PARTED))
+    table.upsert(spark.createDataFrame([(1, "a2", 2, "y")], PARTED))
+    table.upsert(spark.createDataFrame([(2, "late", 0, "y")], PARTED))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a2", 2, "y"), (2, "b", 1, "x")]
+
+
+@pytest.mark.parametrize("part", [None, "part"])
+def test_an_empty_first_batch_creates_the_table(spark, scratch, part):
+    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by=part)
+    table.upsert(spark.createDataFrame([], PARTED))
+    assert tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], partition_by=part).read().columns == ["k", "v", "seq", "part"]
+    table.upsert(spark.createDataFrame([(1, "a", 1, "x")], PARTED))
+    assert table.read().count() == 1
+
+
+def test_new_columns_are_kept_and_missing_ones_are_null(spark, scratch):
+    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+    table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], PARTED))
+    table.upsert(spark.createDataFrame([(3, 1, "x", "new")], "k int, seq int, part string, more string"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a", 1, "x", None), (2, "b", 1, "y", None), (3, None, 1, "x", "new")]
+
+
+def test_overwrite_leaves_nothing_of_the_old_rows(spark, scratch):
+    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+    table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], PARTED))
+    before = table.versions()
+    table.overwrite(spark.createDataFrame([(3, "c", 1, "z")], PARTED))
+    assert len(table.versions() - before) == 1
+    assert [tuple(r) for r in table.read().collect()] == [(3, "c", 1, "z")]

@@ -67,7 +67,7 @@ def test_sla_sync_keeps_open_and_recent(spark):
         sla("cut", "completed", "2024-02-14 22:00:00"), sla("open", "in_progress", "2024-01-01 00:00:00"),
         sla("old", "completed", "2024-02-14 21:59:59"), sla("future", "completed", "2024-02-15 00:00:01"),
     ])], PAGES)
-    got = {r.sys_id for r in plans.sync_batch(pages, SLA, at(15)).collect()}
+    got = {r.sys_id for r in plans.sync_records(pages, SLA, at(15)).collect()}
     assert got == {"cut", "open"}
 
 
@@ -130,14 +130,14 @@ def test_sync_rerun_changes_nothing_and_newer_version_wins(spark, scratch):
     first = spark.createDataFrame([page(1, "task", at(14, 23), [task("a", "2024-02-14 23:30:00"),
                                                               task("b", "2024-02-14 23:10:00")])], PAGES)
     table = plans.keyed_table(spark, TASK, f"{scratch}/task")
-    batch = plans.sync_batch(first, TASK, at(15))
+    batch = plans.stored_rows(plans.sync_records(first, TASK, at(15)), TASK)
     plans.sync_into(table, batch, TASK, dt.datetime(2024, 2, 15, 0, 5))
     stored = sorted(tuple(r) for r in table.read().collect())
     plans.sync_into(table, batch, TASK, dt.datetime(2024, 2, 15, 1, 5))
     assert sorted(tuple(r) for r in plans.keyed_table(spark, TASK, f"{scratch}/task").read().collect()) == stored
     newer = spark.createDataFrame([page(2, "task", at(15, 1), [task("a", "2024-02-15 00:45:00",
                                                                   short_description=field("changed"))])], PAGES)
-    plans.sync_into(table, plans.sync_batch(newer, TASK, at(15, 1)), TASK, dt.datetime(2024, 2, 15, 1, 5))
+    plans.sync_into(table, plans.stored_rows(plans.sync_records(newer, TASK, at(15, 1)), TASK), TASK, dt.datetime(2024, 2, 15, 1, 5))
     rows = {r.sys_id: r for r in table.read().collect()}
     assert rows["a"].short_description_value == "changed" and rows["b"].sys_updated_on_value == "2024-02-14 23:10:00"
     assert {r.created_month for r in rows.values()} == {"2024-04"}
@@ -159,7 +159,30 @@ def test_sync_rejects_rows_that_break_the_stored_limits(spark, scratch):
                                                               task("", "2024-02-14 23:20:00"),
                                                               task("ok", "2024-02-14 23:10:00")])], PAGES)
     table = plans.keyed_table(spark, TASK, f"{scratch}/task")
-    plans.sync_into(table, plans.sync_batch(pages, TASK, at(15)), TASK, dt.datetime(2024, 2, 15))
+    plans.sync_into(table, plans.stored_rows(plans.sync_records(pages, TASK, at(15)), TASK), TASK, dt.datetime(2024, 2, 15))
     assert [r.sys_id for r in table.read().collect()] == ["ok"]
     rejects = {r.reason for r in spark.read.parquet(f"{scratch}/task_rejects").collect()}
     assert rejects == {"too_long", "null_key"}
+
+
+def test_syncs_and_full_loads_can_be_repeated_on_one_table(spark, tables_root, scratch):
+    """A sync over a time with changes: reruns change neither rows nor rejects; a full load replaces the table."""
+    import datetime as dt
+
+    from opsledger.jobs import tickets as jobs
+    from opsledger.plans import tickets as plans
+    from opsledger.sources.records import USER
+    root, path = f"{tables_root}/sf0.01", f"{scratch}/users"
+    newest = jobs.user_current(spark, root).agg({"sys_updated_on_value": "max"}).first()[0]
+    at = dt.datetime.strptime(newest, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    loaded = jobs.sync_users(spark, root, path, at).count()
+    assert loaded > 0
+    read = lambda: plans.keyed_table(spark, USER, path).read()
+    rows = read().count()
+    assert 0 < rows <= loaded
+    jobs.sync_users(spark, root, path, at)
+    assert read().count() == rows
+    everything = jobs.user_current(spark, root, path).count()
+    jobs.user_current(spark, root, path)
+    assert rows <= read().count() <= everything
+    assert read().select("sys_id").distinct().count() == read().count()
