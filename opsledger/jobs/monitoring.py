@@ -55,10 +55,10 @@ def series_samples(spark: SparkSession, root: str) -> DataFrame:
 def write_samples(samples: DataFrame, path: str) -> None:
     """Write samples partitioned by UTC month, clustered by instance within each file.
 
-    No extra shuffle: each task writes its share of every month it holds, sorted so
-    it has one file open at a time (a shuffle on month would put a month in one task).
+    Rebalanced by month, so that the number of files follows the size of the data:
+    adaptive execution splits a large month over many tasks and joins small ones.
     """
-    (samples.withColumn("month", month_start(F.col("ts")))
+    (samples.withColumn("month", month_start(F.col("ts"))).hint("rebalance", "month")
      .sortWithinPartitions("month", "instance_id", "ts")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 

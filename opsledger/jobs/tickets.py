@@ -71,24 +71,24 @@ def task_current(spark: SparkSession, root: str) -> DataFrame:
     return plans.current_table(_pages(spark, root), TASK)
 
 
-def _initial_load(spark: SparkSession, root: str, entity: Entity, target: str | None) -> DataFrame:
-    """Full load: create the keyed table and overwrite it with every current record."""
+def _full_load(spark: SparkSession, root: str, entity: Entity, target: str | None) -> tuple[tables.KeyedTable, DataFrame]:
+    """Create the keyed table and overwrite it with every current record; the table and the records."""
     rows = checkpointed(plans.stored_rows(plans.current_records(_pages(spark, root), entity), entity))
     table = plans.keyed_table(spark, entity, target or run_dir(spark, entity.name))
     plans.sync_into(table, rows, entity, dt.datetime.now(UTC), replace=True)
-    return rows.drop(*plans.FETCHED)
+    return table, rows.drop(*plans.FETCHED)
 
 
 def sla_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Initial full load of the SLA table: every SLA's current version, cleaned, replaces the
     keyed table at ``target`` (a new one by default)."""
-    return _initial_load(spark, root, SLA, target)
+    return _full_load(spark, root, SLA, target)[1]
 
 
 def user_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Initial full load of the user table: every user's current version, cleaned, replaces the
     keyed table at ``target`` (a new one by default)."""
-    return _initial_load(spark, root, USER, target)
+    return _full_load(spark, root, USER, target)[1]
 
 
 def _sync(spark: SparkSession, root: str, entity: Entity, target: str | None, as_of: dt.datetime) -> DataFrame:
@@ -130,7 +130,7 @@ def sla_breaches_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def task_creation_page(spark: SparkSession, root: str) -> DataFrame:
     """One page of current tasks in creation order (NULL times last, then ``sys_id``)."""
-    latest = plans.current_records(_pages(spark, root), TASK)
+    latest = plans.current_records(_pages(spark, root), TASK.only("sys_created_on", "number"))
     created = utc_text_to_instant(value_of("sys_created_on"))
     rows = latest.select(created.isNull().alias("_no_time"), created.alias("created_at"), KEY,
                          value_of("number").alias("number"))
@@ -183,12 +183,11 @@ def load_error_summary(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_error_summary(task_insert_outcomes(spark, root), TASK.name, KEY)
 
 
-def task_table_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed task table's column layout, read back from the created table."""
-    cleaned = plans.current_table(_pages(spark, root), TASK)
-    path = run_dir(spark, "task_table")
-    tables.create_table(spark, plans.table_layout(TASK, cleaned.schema), path)
-    stored = spark.read.parquet(path).schema
+def task_table_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the keyed task table, leaving out rows that break its limits, and return the column
+    layout stored with it (without the columns that only serve to rank and place versions)."""
+    table, _ = _full_load(spark, root, TASK, target)
+    stored = T.StructType([f for f in table.schema().fields if f.name not in (*plans.FETCHED, plans.CREATED_MONTH)])
     layout = T.StructType([
         T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType()),
         T.StructField("max_length", T.IntegerType()), T.StructField("role", T.StringType()),
@@ -223,7 +222,8 @@ def load_sla_records(spark: SparkSession, root: str) -> DataFrame:
 
 def load_task_records(spark: SparkSession, root: str) -> DataFrame:
     """Load current task records through the configured field-to-column mapping."""
-    latest = plans.current_records(_pages(spark, root), TASK)
+    fields = [source.split(".")[1] for source in TASK_RECORD_MAPPING.values()]
+    latest = plans.current_records(_pages(spark, root), TASK.only(*fields))
     path = run_dir(spark, "task_records")
     tables.load_records(latest, path, TASK_RECORD_MAPPING)
     return spark.read.parquet(path)

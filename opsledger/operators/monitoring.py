@@ -428,14 +428,19 @@ def alert_starts(alerts: DataFrame) -> DataFrame:
 
 def alert_counts(alerts: DataFrame, devices: DataFrame) -> DataFrame:
     """Alerts starting per device and month, each alert counted once however often seen."""
-    return alert_counts_from_starts(alert_starts(alerts), devices)
+    return counts_of_all_devices(counts_of_starts(alert_starts(alerts)), devices)
 
 
-def alert_counts_from_starts(starts: DataFrame, devices: DataFrame) -> DataFrame:
-    counts = starts.groupBy("device_id", "month").agg(
+def counts_of_starts(starts: DataFrame) -> DataFrame:
+    """Alerts and critical alerts per device and month of their start."""
+    return starts.groupBy("device_id", "month").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("max_severity") == 4).alias("critical_alerts"),
     )
+
+
+def counts_of_all_devices(counts: DataFrame, devices: DataFrame) -> DataFrame:
+    """``counts`` with a row for every device and every month that has one, 0 where none started."""
     grid = device_month_grid(devices.select("device_id"), counts)
     return grid.join(counts, ["device_id", "month"], "left").select(
         "device_id", "month",

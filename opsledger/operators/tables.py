@@ -401,6 +401,18 @@ class KeyedTable:
             parts |= {str(r[0]) for r in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
         self._commit(_fitted(rows, target), max(self.versions(), default=0) + 1, sorted(parts), None)
 
+    def changed_by(self, batch_key: str) -> list[str]:
+        """Partitions that the newest commit of ``batch_key`` wrote."""
+        return sorted({r.part for r in self._manifest() if r.batch == batch_key and r.part not in (ALL, "_batch")})
+
+    def replace_parts(self, rows: DataFrame, parts: Sequence[str], batch_key: str) -> bool:
+        """Make ``rows`` all that the partitions ``parts`` hold; False if ``batch_key`` was committed before."""
+        if self.committed(batch_key):
+            return False
+        target = self._with_new_columns(rows.schema)
+        self._commit(_fitted(rows, target), max(self.versions(), default=0) + 1, sorted({*parts, *([] if self.exists() else [ALL])}), batch_key)
+        return True
+
     def _with_new_columns(self, incoming: T.StructType) -> T.StructType:
         if not self.exists():
             return incoming

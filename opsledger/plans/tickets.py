@@ -193,7 +193,7 @@ def write_snapshot(rows: DataFrame, path: str, batch_rows: int = SNAPSHOT_BATCH_
 
 def sla_records(pages: DataFrame, entity: Entity) -> DataFrame:
     """SLA rows for the record-load endpoint: task id, start, end and status."""
-    latest = current_records(pages, entity)
+    latest = current_records(pages, entity.only("task", "start_time", "end_time", "stage"))
     return latest.select(
         value_of("task").alias("task_id"),
         utc_text_to_instant(value_of("start_time")).alias("start_time"),
@@ -205,7 +205,7 @@ def sla_records(pages: DataFrame, entity: Entity) -> DataFrame:
 def sla_breach_rates(pages: DataFrame, entity: Entity) -> DataFrame:
     """Per UTC month of SLA start and SLA definition: current SLAs, breached ones and
     the breach rate in percent."""
-    latest = current_records(pages, entity)
+    latest = current_records(pages, entity.only("start_time", "sla", "has_breached"))
     started = utc_text_to_instant(value_of("start_time"))
     rows = latest.select(F.trunc(F.to_date(started), "month").alias("month"),
                          F.col("rec")["sla"]["display_value"].alias("sla"),
@@ -219,11 +219,11 @@ def sla_breaches_by_group(pages: DataFrame, sla: Entity, task: Entity) -> DataFr
     """Per UTC month of SLA start and assignment group of the SLA's task: current SLAs,
     breached ones and the breach rate in percent. SLAs whose task is unknown fall in a
     NULL group. One shuffle join of the two current tables on the task key."""
-    slas = current_records(pages, sla).select(
+    slas = current_records(pages, sla.only("task", "start_time", "has_breached")).select(
         value_of("task").alias("task_id"),
         F.trunc(F.to_date(utc_text_to_instant(value_of("start_time"))), "month").alias("month"),
         (value_of("has_breached") == "true").alias("breached"))
-    tasks = current_records(pages, task).select(
+    tasks = current_records(pages, task.only("assignment_group")).select(
         F.col(KEY).alias("task_id"), F.col("rec")["assignment_group"]["display_value"].alias("assignment_group"))
     joined = slas.join(tasks.filter(F.col("task_id").isNotNull()), "task_id", "left")
     return joined.groupBy("month", "assignment_group").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-# fetch(offset, limit) -> list of records (tuples or dicts in schema order); an empty
+# fetch(offset, limit) -> list of records (tuples in schema order, or dicts by name); an empty
 # list or None ends the table (the API's "not found" for offsets past the end).
 PageFetch = Callable[[int, int], list | None]
 # fetch(instance_id, start, end, params) -> {"data": {...}, "nextPageParams": str | None}
@@ -33,6 +33,8 @@ def read_paged(spark: SparkSession, fetch: PageFetch, schema: T.StructType | str
     requests. Rows are not reordered; ordering, when the API's is unreliable, is the
     caller's explicit ``orderBy``.
     """
+    names = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).names
+
     class PagedReader(DataSourceReader):
         def partitions(self) -> list[InputPartition]:
             return [InputPartition(i) for i in range(partitions)]
@@ -44,7 +46,7 @@ def read_paged(spark: SparkSession, fetch: PageFetch, schema: T.StructType | str
                 if not records:
                     return
                 for record in records:
-                    yield tuple(record.values()) if isinstance(record, dict) else tuple(record)
+                    yield tuple(map(record.get, names)) if isinstance(record, dict) else tuple(record)
                 page += partitions
 
     class PagedSource(DataSource):

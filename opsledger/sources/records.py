@@ -8,7 +8,7 @@ a page's shape never changes the table's), then exploded with their positions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,10 @@ class Entity:
             return T.StructType(parts)
         return T.StructType([T.StructField(f, part(f)) for f in (KEY, *self.fields)])
 
+    def only(self, *fields: str) -> Entity:
+        """This entity with no other fields than these and the update time, so that the rest isn't parsed or shuffled."""
+        return replace(self, fields=tuple(f for f in self.fields if f in (*fields, UPDATED)))
+
     def page_schema(self) -> T.StructType:
         return T.StructType([T.StructField("result", T.ArrayType(self.record_schema()))])
 

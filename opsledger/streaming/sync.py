@@ -104,28 +104,42 @@ def series_landing(spark: SparkSession, source: str, schema: T.StructType, table
 
 
 def alert_start_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, keys=["alert_id"])
+    """Start, device and highest severity per alert, partitioned by the month of the start."""
+    return KeyedTable(spark, path, keys=["alert_id"], partition_by="part")
+
+
+def alert_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Alerts per device and month, partitioned by month."""
+    return KeyedTable(spark, path, keys=["device_id", "month"], partition_by="part")
+
+
+def _in_month_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.coalesce(F.col("month").cast("string"), F.lit("unknown")))
 
 
 def merge_alert_starts(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Earliest start (with its device) and highest severity per alert, over both inputs."""
     both = current.unionByName(batch)
-    return both.groupBy("alert_id").agg(
+    merged = both.groupBy("alert_id").agg(
         F.min(F.struct("started_at", "device_id")).alias("_f"), F.max("max_severity").alias("max_severity"),
     ).select("alert_id", F.col("_f.started_at").alias("started_at"), F.col("_f.device_id").alias("device_id"),
              month_start(F.col("_f.started_at")).alias("month"), "max_severity")
+    return _in_month_parts(merged)
 
 
 def count_alerts_batch(starts: KeyedTable, counts: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """Merge a batch into the starts, then count anew the months that this changed.
+
+    Those months are read from the commit of the starts, so a batch that failed between
+    the two commits finds them again. An alert whose start moves to an earlier month
+    changes both months.
+    """
     def handle(sightings: DataFrame, batch_id: int) -> None:
         key = batch_key(sightings, checkpoint, batch_id)
-        starts.upsert(mon.alert_starts(sightings), key, merge=merge_alert_starts)
-        if key in counts.batches():
-            return
-        current = starts.read()
-        per_month = current.groupBy("device_id", "month").agg(
-            F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("max_severity") == 4).alias("critical_alerts"))
-        counts.upsert(per_month, key, merge=lambda _old, new: new)
+        starts.upsert(_in_month_parts(mon.alert_starts(sightings)), key, merge=merge_alert_starts)
+        months = starts.changed_by(key)
+        if months:
+            counts.replace_parts(_in_month_parts(mon.counts_of_starts(starts.read(months))), months, key)
     return handle
 
 
@@ -134,11 +148,11 @@ def alert_counting(spark: SparkSession, source: str, schema: T.StructType, devic
     """Keep per-alert starts and the device/month count table current from alert
     sightings; returns the counts for every device and month holding an alert start."""
     starts = alert_start_table(spark, f"{folder}/alert_starts")
-    counts = KeyedTable(spark, f"{folder}/alert_counts", keys=["device_id", "month"])
+    counts = alert_count_table(spark, f"{folder}/alert_counts")
     checkpoint = f"{folder}/_checkpoint"
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
                         count_alerts_batch(starts, counts, checkpoint), checkpoint)
-    return mon.alert_counts_from_starts(starts.read(), devices)
+    return mon.counts_of_all_devices(counts.read().drop("part"), devices)
 
 
 # --------------------------------------------------------------------------- tickets

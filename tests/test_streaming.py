@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,31 @@ def test_alert_stream_equals_batch_and_resumes(spark, tables_root, scratch):
     assert rows(got) == rows(mon.alert_counts(alerts, devices))
 
 
+def test_an_alert_that_moves_to_an_earlier_month_is_recounted_after_a_crash(spark, scratch, monkeypatch):
+    devices = spark.createDataFrame([(1,), (2,)], "device_id long")
+
+    def sight(name, *sightings):
+        rows = spark.createDataFrame(sightings, "alert_id string, device_id long, severity int, start string")
+        rows = rows.selectExpr("alert_id", "device_id", "severity", "timestamp(start) started_at", "timestamp(start) fetched_at")
+        rows.coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        return rows.schema
+
+    def count():
+        got = sync.alert_counting(spark, f"{scratch}/landing/*", schema, devices, f"{scratch}/state")
+        return {(r.device_id, str(r.month)): (r.alerts, r.critical_alerts) for r in got.collect()}
+
+    schema = sight("a", ("x", 1, 2, "2024-02-03"), ("y", 1, 4, "2024-03-01"))
+    assert count() == {(1, "2024-02-01"): (1, 0), (1, "2024-03-01"): (1, 1), (2, "2024-02-01"): (0, 0), (2, "2024-03-01"): (0, 0)}
+    untouched = sync.alert_count_table(spark, f"{scratch}/state/alert_counts")._current()["2024-03-01"]
+    sight("b", ("x", 1, 4, "2024-01-31"))
+    with monkeypatch.context() as broken:  # stops between the two commits, as a lost driver would
+        broken.setattr(sync.KeyedTable, "replace_parts", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            count()
+    assert count() == {(1, "2024-01-01"): (1, 1), (1, "2024-03-01"): (1, 1), (2, "2024-01-01"): (0, 0), (2, "2024-03-01"): (0, 0)}
+    assert sync.alert_count_table(spark, f"{scratch}/state/alert_counts")._current()["2024-03-01"] == untouched
+
+
 def test_ticket_stream_equals_batch(spark, tables_root, scratch):
     pages = read_table(spark, os.path.join(tables_root, "sf0.001"), "ticket_pages")
     staged = land_in_parts(pages, f"{scratch}/staged", "page_id", parts=2)

@@ -186,3 +186,12 @@ def test_syncs_and_full_loads_can_be_repeated_on_one_table(spark, tables_root, s
     jobs.user_current(spark, root, path)
     assert rows <= read().count() <= everything
     assert read().select("sys_id").distinct().count() == read().count()
+
+
+def test_task_table_is_loaded_and_its_layout_read_back(spark, tables_root, scratch):
+    from opsledger.jobs import tickets as jobs
+    layout = {r.column_name: r for r in jobs.task_table_schema(spark, f"{tables_root}/sf0.001", f"{scratch}/task").collect()}
+    assert plans.keyed_table(spark, TASK, f"{scratch}/task").read().count() > 0
+    assert (layout["sys_id"].role, layout["sys_id"].max_length, layout["sys_id"].nullable) == ("key", 190, False)
+    assert layout["DataTimeStamp"].data_type == "TIMESTAMP_NTZ" and layout["number_value"].max_length is None
+    assert not {"fetched_at", "created_month"} & set(layout)
