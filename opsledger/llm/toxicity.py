@@ -31,7 +31,6 @@ from opsledger.sources.tables import read_table
 
 # Characters that pass for Latin letters, and the letters they pass for; l and 1 count as i.
 LOOKALIKES = "аеорсухіјѕԁɡһκορντιαε" "0134578@l|", "aeopcyxijsdghkopvtiae" "oieastbaii"
-FOLD = str.maketrans(*LOOKALIKES)
 OTHER = re.compile(r"[\W_]+")
 # Ordinary phrases around words that insult people elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pond scum", "soap scum", "sore loser rule")
@@ -42,7 +41,10 @@ LEAST_ODDS = 20.0
 
 def fold(text: str | None) -> str:
     """Folded words with one blank before, between and after them."""
-    return f" {OTHER.sub(' ', (text or '').lower().translate(FOLD)).strip()} "
+    text = (text or "").lower()
+    for seen, letter in zip(*LOOKALIKES):  # far faster than str.translate on texts that aren't ASCII
+        text = text.replace(seen, letter)
+    return f" {OTHER.sub(' ', text).strip()} "
 
 
 def _terms(word: str) -> list[str]:
