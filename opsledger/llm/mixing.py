@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: rows left out or repeated by their number of copies."""
     rows = numbered(docs)
-    copies = mix_sources(rows, ROW, **settings).where("copies > 0").select(ROW, "copies")
+    # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
+    copies = stored(mix_sources(rows, ROW, **settings).where("copies > 0").select(ROW, "copies"), "mix")
     taken = rows.join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(*(F.col(f"`{c}`") for c in docs.columns))
 

@@ -71,7 +71,8 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
 def one_of_each_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without exact duplicates."""
     rows = numbered(docs)
-    extra = exact_duplicates(rows, ROW, text).where("not kept").select(ROW)
+    # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
+    extra = stored(exact_duplicates(rows, ROW, text).where("not kept").select(ROW), "copies")
     return rows.join(extra, ROW, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -114,8 +114,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def one_of_each_group(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
     """``docs`` without near-duplicates: the first row of each group stays."""
     rows = numbered(docs)
-    extra = near_duplicates(rows, ROW, text, **settings).where(f"{ROW} <> component_id")
-    return rows.join(extra.select(ROW), ROW, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
+    extra = near_duplicates(rows, ROW, text, **settings).where(f"{ROW} <> component_id").select(ROW)
+    return rows.join(stored(extra, "near_copies"), ROW, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
