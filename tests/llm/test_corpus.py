@@ -177,6 +177,17 @@ def test_perplexity_parts_trusted_text_from_noise(spark):
     assert {r.doc_id for r in got if r.kept} == {*range(9), 11}
 
 
+def test_short_trusted_text_does_not_excuse_long_bad_ones(spark):
+    model = perplexity.train_model(spark.createDataFrame([(prose(i, 300),) for i in range(20)], "text string"))
+    # Made-up texts: ordinary prose, an odd trusted text of three characters, and long ones with a wrong letter here and there.
+    rows = [(i, "en", prose(50 + i, 300), 1) for i in range(40)] + [(40, "en", "Zq!", 1)]
+    rows += [(i, "en", prose(50 + i, 300).replace("a", "k"), 0) for i in range(41, 45)]
+    rated = perplexity.perplexities(spark.createDataFrame(rows, "doc_id int, lang string, text string, quality int"), model).cache()
+    for known in ({}, {"rejected": F.col("quality") == 0}):
+        kept = {r.doc_id for r in perplexity.classify(rated, F.col("quality") == 1, **known).collect() if r.kept}
+        assert kept - {40} == {*range(40)}
+
+
 def test_toxicity_learns_folds_and_excepts(spark):
     # Made-up insult "grobnik" in otherwise harmless made-up prose.
     rows = [(prose(i, 40) + (" grobnik " if i % 4 == 0 else " ") + prose(1000 + i, 40), int(i % 4 == 0)) for i in range(160)]
