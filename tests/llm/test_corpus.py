@@ -159,6 +159,13 @@ def test_language_model_is_a_distribution_and_learns_contexts(spark):
     assert sum(ends.values()) <= 1
 
 
+def test_language_model_tells_contexts_with_equal_endings_apart(spark):
+    texts = [(i, "kaba x " * 30 if i % 2 else "zuba y " * 30) for i in range(40)]
+    docs = spark.createDataFrame([*texts, (100, "kaba x"), (101, "kaba y"), (102, "zuba y"), (103, "zuba x")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 1 and got[102] > got[103] + 1
+
+
 def test_kneser_ney_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([(prose(i, 50),) for i in range(5)] + [(None,), ("",)], "text string")
     model = perplexity.train_model(texts, order=3)
