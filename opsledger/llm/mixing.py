@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsledger.llm.storage import ROW, numbered, stored
+from opsledger.llm.storage import numbered, stored, unused_name
 from opsledger.llm.text import WORD
 from opsledger.sources.tables import read_table
 
@@ -76,10 +76,11 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: rows left out or repeated by their number of copies."""
-    rows = numbered(docs)
+    rows, row = numbered(docs)
+    times = unused_name(rows, "copies")
     # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
-    copies = stored(mix_sources(rows, ROW, **settings).where("copies > 0").select(ROW, "copies"), "mix")
-    taken = rows.join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    copies = stored(mix_sources(rows, row, **settings).where("copies > 0").select(row, F.col("copies").alias(times)), "mix")
+    taken = rows.join(copies, row).withColumn(row, F.explode(F.sequence(F.lit(1), F.col(times))))
     return taken.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

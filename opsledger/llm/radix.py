@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.storage import ROW, numbered, stored
+from opsledger.llm.storage import numbered, stored
 from opsledger.llm.text import SPACE
 from opsledger.sources.tables import read_table
 
@@ -70,10 +70,10 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
 
 def one_of_each_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without exact duplicates."""
-    rows = numbered(docs)
+    rows, row = numbered(docs)
     # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
-    extra = stored(exact_duplicates(rows, ROW, text).where("not kept").select(ROW), "copies")
-    return rows.join(extra, ROW, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    extra = stored(exact_duplicates(rows, row, text).where("not kept").select(row), "copies")
+    return rows.join(extra, row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

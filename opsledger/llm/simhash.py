@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.llm.components import connected_components
-from opsledger.llm.storage import ROW, numbered, stored
+from opsledger.llm.storage import numbered, stored
 from opsledger.llm.text import small_batches
 from opsledger.sources.tables import read_table
 
@@ -113,10 +113,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def one_of_each_group(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
     """``docs`` without near-duplicates: the first row of each group stays."""
-    rows = numbered(docs)
+    rows, row = numbered(docs)
     # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
-    extra = near_duplicates(rows, ROW, text, **settings).where(f"{ROW} <> component_id").select(ROW)
-    return rows.join(stored(extra, "near_copies"), ROW, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    extra = near_duplicates(rows, row, text, **settings).where(f"{row} <> component_id").select(row)
+    return rows.join(stored(extra, "near_copies"), row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

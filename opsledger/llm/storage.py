@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from opsledger.session import run_dir
 
-ROW = "_row_number"
-
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder below the shared one and read it back.
@@ -22,6 +20,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a different number for every row in column ``ROW``."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` is called so in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a different number for every row, and the name of the column of numbers."""
+    row = unused_name(docs, "_row_number")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row

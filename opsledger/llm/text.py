@@ -43,3 +43,15 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     filled = pc.not_equal(words, pa.scalar("", words.type))
     before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
     return before[offsets - offsets[0]], words.filter(filled)
+
+
+def translated(texts: pa.Array, table: bytes) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts, one after another, put through ``table``, and where each text begins.
+
+    The second array has one more entry than there are texts; a NULL text has no bytes.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    if offsets[0] == offsets[-1]:
+        return b"", offsets - offsets[0]
+    return texts.buffers()[2].slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes().translate(table), offsets - offsets[0]
