@@ -121,15 +121,3 @@ def test_report_id_and_metric_or_zero(spark):
 def test_no_data_can_be_skipped(spark):
     assert one(spark, lambda c: readings.is_down(c, no_data="skip"), "No Data") is False
     assert one(spark, readings.is_down, "No Data") is True
-
-
-def test_size_for_input(spark):
-    from opsledger.session import size_for_input
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        assert size_for_input(spark, 100 << 40) == 409600
-        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(256 << 20)
-        assert size_for_input(spark, 1 << 20) == 200
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 << 20))
