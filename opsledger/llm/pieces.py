@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in pieces
 # Letters and digits, or signs, after their blanks. Vocabularies join a raised two to a full stop, so it is a sign.
 UNITS = re.compile(rf"{BLANK}*[^\W_²]+|{BLANK}*(?:[^\w{BLANK}\n]|[_²])+|{BLANK}+|\n")
-REMEMBERED = 300_000
+REMEMBERED = 150_000  # units, each twice at most; about 200 bytes each
+BATCH_BYTES = 1 << 20
 
 
 class PieceVocabulary:
@@ -40,40 +43,45 @@ class PieceVocabulary:
         pieces = [self.library.id_to_piece(i) for i in range(size)]
         own = [i for i in range(size) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
         self.ids = {pieces[i]: i for i in own}
-        self.scores = {pieces[i]: -self.library.get_score(i) for i in own}
+        scores = {pieces[i]: -self.library.get_score(i) for i in own if len(pieces[i]) > 1}
+        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
+        self.ranks = {piece: rank_of[score] for piece, score in scores.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = self.library.eos_id()
         if any(len(UNITS.findall(p)) > 1 for p in self.ids) or not all(map(self.library.is_byte, self.bytes)):
             raise ValueError("this vocabulary has pieces across words or lines, or no byte pieces")
-        self.seen: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, unit: str) -> tuple[int, ...]:
-        """Ids of a unit by the agenda of adjacent pairs; spaces are ``BLANK`` already."""
-        symbols = list(unit)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        scores = self.scores
-        agenda = [(scores[p], i, i + 1, p) for i, p in enumerate(map("".join, zip(symbols, symbols[1:]))) if p in scores]
+        self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def merge(self, unit: str) -> bytes:
+        """Ids of a unit by the agenda of adjacent pairs, as packed 4-byte numbers; spaces are ``BLANK`` already."""
+        n, base, rank_of = len(unit), len(unit) + 1, self.ranks.get
+        size = [1] * n  # of the symbol that starts at each place, 0 within a symbol
+        before = list(range(-1, n - 1))
+        # A pair is its rank, place and length in one number, so the smallest is the next to merge.
+        agenda = [(rank * base + i) * base + 2 for i in range(n - 1) if (rank := rank_of(unit[i:i + 2])) is not None]
         heapify(agenda)
         while agenda:
-            _, left, right, piece = heappop(agenda)
-            # A symbol that was merged since is empty or longer, so its pair is out of date.
-            if after[left] != right or not symbols[left] or symbols[left] + symbols[right] != piece:
+            pair, length = divmod(heappop(agenda), base)
+            left = pair % base
+            right = left + size[left]
+            # If a symbol of the pair was merged since, the two there now have another length.
+            if right == left or right == n or right + size[right] != left + length:
                 continue
-            symbols[left], symbols[right] = piece, ""
-            after[left] = behind = after[right]
-            if behind < len(symbols):
+            size[left], size[right] = length, 0
+            behind, ahead = left + length, before[left]
+            if behind < n:
                 before[behind] = left
-                if (new := piece + symbols[behind]) in scores:
-                    heappush(agenda, (scores[new], left, behind, new))
-            if (ahead := before[left]) >= 0 and (new := symbols[ahead] + piece) in scores:
-                heappush(agenda, (scores[new], ahead, left, new))
+                if (rank := rank_of(unit[left:behind + size[behind]])) is not None:
+                    heappush(agenda, (rank * base + left) * base + behind + size[behind] - left)
+            if ahead >= 0 and (rank := rank_of(unit[ahead:behind])) is not None:
+                heappush(agenda, (rank * base + ahead) * base + behind - ahead)
         ids: list[int] = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in symbol.encode()])
-        return tuple(ids)
+        for start, length in enumerate(size):
+            if length:
+                known = self.ids.get(unit[start:start + length])
+                ids.extend([known] if known is not None else [self.bytes[b] for b in unit[start].encode()])
+        return array("i", ids).tobytes()
 
     def _learn(self, units: set[str]) -> None:
         """Have the ids of all ``units`` in ``seen``; those not met lately may be forgotten."""
@@ -87,37 +95,43 @@ class PieceVocabulary:
         # The library puts a blank before each text; a line end keeps it apart from the unit.
         lead = len(self.library.encode("\n"))
         for unit, ids in zip(new, self.library.encode(["\n" + unit for unit in new], num_threads=1)):
-            if tuple(ids[lead:]) != self.seen[unit]:
-                raise ValueError(f"the library encodes {unit!r} as {ids[lead:]}, not {self.seen[unit]}")
+            if array("i", ids[lead:]).tobytes() != self.seen[unit]:
+                raise ValueError(f"the library encodes {unit!r} as {ids[lead:]}, not {list(array('i', self.seen[unit]))}")
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of each text and the end id. A text that isn't empty begins with a blank."""
         cut = [UNITS.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
         self._learn(set(chain.from_iterable(cut)))
-        return [[*chain.from_iterable(map(self.seen.__getitem__, units)), self.end] for units in cut]
+        end = array("i", [self.end]).tobytes()
+        ids = [b"".join([*map(self.seen.__getitem__, units), end]) for units in cut]
+        starts = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
+    def decode(self, ids: pa.ListArray) -> list[str]:
         """The texts that the library makes of ids."""
-        return [self.library.decode(x) for x in ids]
+        starts, values = ids.offsets.to_pylist(), ids.values.to_numpy()
+        return [self.library.decode(values[a:b].tolist()) for a, b in zip(starts, starts[1:])]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decoded: bool = True) -> DataFrame:
     """``docs`` with ``ids`` (an end id last) and ``decoded``, the text that the ids stand for.
 
     NULL and empty texts have the end id alone and decode to an empty text. Columns of
-    ``docs`` with these two names are replaced.
+    ``docs`` with these two names are replaced. Repeated rows are encoded one by one, and
+    a table without rows gives none. Without ``decoded`` that column is left out.
     """
     with open(model_path, "rb") as file:
         model = file.read()
     carried = [c for c in docs.columns if c not in ("ids", "decoded") or c == text]
-    added = [c for c in ("ids", "decoded") if c != text]
+    added = [c for c in (("ids", "decoded") if decoded else ("ids",)) if c != text]
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried), *(f"{c} {'array<int>' if c == 'ids' else 'string'}" for c in added)])
 
     def of_batches(batches):
         vocabulary = PieceVocabulary(model)
-        for batch in small_batches(batches, text):
-            ids = vocabulary.encode(batch.column(text).to_pylist())
-            made = {"ids": pa.array(ids, pa.list_(pa.int32())), "decoded": pa.array(vocabulary.decode(ids), pa.string())}
+        for batch in small_batches(batches, text, BATCH_BYTES):
+            made = {"ids": vocabulary.encode(batch.column(text).to_pylist())}
+            if "decoded" in added:
+                made["decoded"] = pa.array(vocabulary.decode(made["ids"]), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, *(made[c] for c in added)], [*carried, *added])
 
     return docs.select(*(F.col(f"`{c}`") for c in carried)).mapInArrow(of_batches, schema)

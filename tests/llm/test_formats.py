@@ -46,4 +46,4 @@ def test_ids_equal_the_library(spark, odd_docs, no_docs):
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.sampled_from("abeinrst ²._-1,\n\t▁é中#\x00'") | st.characters(exclude_categories=["Cs"]), max_size=40))
 def test_any_text_is_encoded_as_the_library_does(vocabulary, text):
-    assert vocabulary.encode([text]) == [vocabulary.library.encode(text, add_eos=True)]
+    assert vocabulary.encode([text]).to_pylist() == [vocabulary.library.encode(text, add_eos=True)]
