@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document of the mix."""
-    encoded = encode_pieces(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    encoded = encode_pieces(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL), decoded=False)
     return encoded.select("doc_id", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
 
