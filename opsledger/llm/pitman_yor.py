@@ -4,8 +4,8 @@ A word is drawn in the restaurant of its context, the word before it. Restaurant
 contexts end in the same two bytes share a parent, those whose contexts end in the same byte
 a grandparent, and these share the root, over a uniform base of all known words and one
 unknown. Customers open tables as in a Chinese restaurant, and each table is a customer of the
-parent. Gibbs sweeps seat every word's customers anew given all others; a word's probability
-is the average over sweeps.
+parent. Gibbs sweeps draw every word's tables anew given its customers and all other tables, those
+of other words as the sweep before left them; a word's probability is the average over sweeps.
 
 How the work is spread: texts are cut into blocks, which list their different (word,
 context) pairs with counts. Pairs are dealt to shards by the word's hash, so a shard has all
@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.storage import stored
+from opsledger.llm.seating import draw_tables
+from opsledger.llm.storage import remove_stored, stored
 from opsledger.llm.text import small_batches, split_words
 from opsledger.sources.tables import read_table
 
@@ -254,28 +255,6 @@ class Totals:
         return Totals([*self.customers, customers], [*self.tables, tables], self.words)
 
 
-def _seat(customers: np.ndarray, tables: np.ndarray, chance: np.ndarray, discount: float, dice: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take if all are seated anew.
-
-    ``tables`` counts the restaurant's tables of other dishes, ``chance`` is the dish's
-    probability in the parent. Up to 64 customers come one by one; later ones come in
-    groups of a sixteenth of those seated, in which the odds hardly change.
-    """
-    order = np.argsort(-customers)
-    left, others, chance = customers[order], tables[order], chance[order]
-    taken = (left > 0).astype(np.int64)
-    seated = 1
-    while (active := np.searchsorted(-left, -seated)):  # dishes with more customers than are seated
-        group = np.minimum(max(1, seated // 16 if seated >= 64 else 1), left[:active] - seated)
-        fresh = (STRENGTH + discount * (others[:active] + taken[:active])) * chance[:active]
-        odds = fresh / (fresh + seated - discount * taken[:active])
-        taken[:active] += dice.binomial(group, odds)
-        seated += max(1, seated // 16 if seated >= 64 else 1)
-    result = np.empty_like(taken)
-    result[order] = taken
-    return result
-
-
 class Shard:
     """The customers of one shard's words at every level, and their tables."""
 
@@ -321,8 +300,7 @@ class Shard:
                 self._pass_up(level)
             above = chances[level - 1][self.parents[level]] if level else np.full(len(self.contexts[0]), 1 / (totals.words + 1))
             others = np.maximum(totals.tables[level][self.contexts[level]] - self.tables[level], 0)
-            self.tables[level] = _seat(self.customers[level], others, above, DISCOUNTS[level], dice)
-
+            self.tables[level] = draw_tables(self.customers[level], others, above, DISCOUNTS[level], STRENGTH, dice)
 
     def by_context(self, level: int, numbers: np.ndarray, restaurants: int) -> np.ndarray:
         return np.bincount(self.contexts[level], weights=numbers, minlength=restaurants).astype(np.int64)
@@ -408,12 +386,16 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     ``n_tokens``, ``n_known`` (tokens that occur in the model's texts), ``train_tokens``,
     ``base_score`` (each token by its count plus one) and ``score``. Perplexity is
     ``pow(10, -score / n_tokens)``. NULL and empty texts are an end alone. If all texts
-    are held out, every token has the probability of an unknown word.
+    are held out, every token has the probability of an unknown word. Rows are scored one by
+    one, repeated ones and those with a NULL key too; a table without rows gives none. Other
+    columns are ignored, whatever their names.
     """
     blocks = _stored(text_blocks(docs, key, text, held_out), "text_blocks")
     pairs = blocks.agg(F.sum("pairs")).first()[0] or 0
     number = 1 + pairs // SHARD_PAIRS
     shards = _stored(word_shards(blocks, number), "word_shards")
+    texts = _stored(blocks.select("block", "doc_ids", "held_out", "lengths", "codes"), "text_codes")
+    remove_stored(blocks)
     parts = _stored(context_parts(shards, number), "context_parts")
     seated = _stored(_seated(shards, number, 0), "seated")
     customers = _stored(summed_by_context(seated, "customers", parts), "context_customers")
@@ -427,8 +409,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     tokens, words = seated.agg(F.sum("tokens")).first()[0] or 0, history[0].words
     used = [x.select("shard", F.struct(F.lit(i).alias("sweep"), "seating", "tables").alias("x")) for i, x in enumerate(seatings) if i > burn_in]
     used = reduce(DataFrame.union, used).groupBy("shard").agg(F.sort_array(F.collect_list("x")).alias("seatings")).join(customers, "shard")
-    answers = _answers(shards, used, history).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "pairs", "logs", "counts"))).alias("answers"))
-    joined = blocks.select("block", "doc_ids", "held_out", "lengths", "codes").join(answers, "block")
+    answers = _stored(_answers(shards, used, history), "answers")
+    remove_stored(shards)
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "pairs", "logs", "counts"))).alias("answers"))
+    joined = texts.join(answers, "block")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.session import run_dir
 
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder below the shared one and read it back.
@@ -17,7 +21,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def remove_stored(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned in this run, once nothing needs them any more."""
+    path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
+    path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
