@@ -159,7 +159,8 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", documents: int = DOCU
     rows, row = numbered(docs.drop("n_lines", "n_dropped"))
     keep = unused_name(rows, "_keep")
     bitmaps = stored(keep_bitmaps(rows, row, text, documents, length), "keep_bitmaps")
-    joined = rows.join(bitmaps.select(F.col("row").alias(row), F.col("keep").alias(keep)), row, "left")
+    # Always a merge join, so that the plan and its shuffle are the same at every size.
+    joined = rows.join(bitmaps.hint("merge").select(F.col("row").alias(row), F.col("keep").alias(keep)), row, "left")
     carried = [c for c in rows.columns if c != row]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

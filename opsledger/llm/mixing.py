@@ -78,9 +78,9 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: rows left out or repeated by their number of copies."""
     rows, row = numbered(docs)
     times = unused_name(rows, "copies")
-    # Stored, so that Spark knows its size and shuffles the texts only if it can't be broadcast.
     copies = stored(mix_sources(rows, row, **settings).where("copies > 0").select(row, F.col("copies").alias(times)), "mix")
-    taken = rows.join(copies, row).withColumn(row, F.explode(F.sequence(F.lit(1), F.col(times))))
+    # About as many rows as documents, so always a merge join: the same plan at every size.
+    taken = rows.join(copies.hint("merge"), row).withColumn(row, F.explode(F.sequence(F.lit(1), F.col(times))))
     return taken.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

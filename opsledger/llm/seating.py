@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 TABULATED = 1024
-_AT_ONCE = 2_000_000
+_AT_ONCE = 250_000
 _UNLIKELY = 40.0  # draws less likely than the best by this in natural logarithms are left out
 
 
