@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from opsledger.functions.readings import payload_to_json
 from opsledger.functions.time import month_start
 from opsledger.operators import monitoring as mon
-from opsledger.operators.tables import KeyedTable, fixed_time
+from opsledger.operators.tables import UpsertTable, fixed_time
 from opsledger.plans import monitoring as plans
 from opsledger.session import checkpointed, run_dir, use_utc
 from opsledger.sources.tables import SERIES_PAGES_SCHEMA, read_table
@@ -173,14 +173,14 @@ def network_report_rows(spark: SparkSession, root: str) -> DataFrame:
         month=REPORT_MONTH, customer_name=REPORT_CUSTOMER_NAME, loaded_at=REPORT_LOADED_AT)
 
 
-def upsert_network_report(rows: DataFrame, table_path: str) -> KeyedTable:
+def upsert_network_report(rows: DataFrame, table_path: str) -> UpsertTable:
     """Create the report table if absent and upsert the rows by ``report_id`` and device.
 
     Devices that share a name share a ``report_id``; each keeps its row. The incoming row
     replaces a stored one with the same key; a rerun with
     the same inputs rewrites identical rows, so the table does not change.
     """
-    table = KeyedTable(rows.sparkSession, table_path, keys=["report_id", "device_id"])
+    table = UpsertTable(rows.sparkSession, table_path, keys=["report_id", "device_id"])
     table.upsert(rows)
     return table
 

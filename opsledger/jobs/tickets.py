@@ -71,7 +71,7 @@ def task_current(spark: SparkSession, root: str) -> DataFrame:
     return plans.current_table(_pages(spark, root), TASK)
 
 
-def _full_load(spark: SparkSession, root: str, entity: Entity, target: str | None) -> tuple[tables.KeyedTable, DataFrame]:
+def _full_load(spark: SparkSession, root: str, entity: Entity, target: str | None) -> tuple[tables.UpsertTable, DataFrame]:
     """Create the keyed table and overwrite it with every current record; the table and the records."""
     rows = checkpointed(plans.stored_rows(plans.current_records(_pages(spark, root), entity), entity))
     table = plans.keyed_table(spark, entity, target or run_dir(spark, entity.name))
@@ -185,9 +185,9 @@ def load_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def task_table_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the keyed task table, leaving out rows that break its limits, and return the column
-    layout stored with it (without the columns that only serve to rank and place versions)."""
+    layout stored with it (without the columns that only serve to rank versions)."""
     table, _ = _full_load(spark, root, TASK, target)
-    stored = T.StructType([f for f in table.schema().fields if f.name not in (*plans.FETCHED, plans.CREATED_MONTH)])
+    stored = T.StructType([f for f in table.schema().fields if f.name not in plans.FETCHED])
     layout = T.StructType([
         T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType()),
         T.StructField("max_length", T.IntegerType()), T.StructField("role", T.StringType()),

@@ -1,23 +1,8 @@
-"""Warehouse table operators on Parquet: typed table creation, validated loads and keyed upserts.
-
-Parquet has no ``MERGE``, ``UPDATE`` or primary key, and a path cannot be overwritten
-while it is being read. A keyed table is therefore a folder of immutable versions
-plus a manifest: JSON rows appended per commit under ``_manifest/version=<n>``. Each
-upsert writes the merged rows of the partitions it touches to a new version folder
-and then appends manifest rows pointing at it; readers take, per partition, the
-newest manifest row. A failed upsert leaves an unreferenced folder and the table as
-it was; one writer per table is assumed. Every ``compact_every`` commits the current
-state is written as a checkpoint under ``_checkpoint/upto=<n>``; readers pick the
-newest checkpoint and the manifest commits after it by their paths alone, so the
-manifest read stays small however many commits a stream makes. An upsert may carry
-a batch key (a stream's checkpoint and micro-batch id); a key already committed is
-skipped, which makes replayed micro-batches harmless.
-"""
+"""Warehouse table operators on Parquet: typed table creation, validated loads and keyed upserts."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -30,16 +15,6 @@ from opsledger.functions.text import INDEXED_LENGTH, null_if_empty
 LOAD_COLUMN = "DataTimeStamp"
 MAX_LENGTH = "max_length"
 ROLE = "role"
-ALL = "*"
-
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("part", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("batch", T.StringType()),
-])
-COMPACT_EVERY = 50
 
 
 # --------------------------------------------------------------------------- schema
@@ -196,233 +171,96 @@ def load_error_summary(outcomes: DataFrame, table_name: str, key: str) -> DataFr
 # --------------------------------------------------------------------------- keyed table
 
 
-class KeyedTable:
-    """A Parquet table kept current by key with copy-on-write versions.
+class UpsertTable:
+    """Rows by key in plain Parquet, kept current by rewriting only the partitions a batch touches.
 
-    ``order`` names the columns that rank versions of a key (``newer`` mode: the
-    largest wins, ties keep the stored row); with ``order=None`` the incoming batch
-    always wins (last writer wins). ``partition_by`` (one column) limits each upsert
-    to rewriting the partitions its batch touches. ``bloom_filter_columns`` get Parquet
-    bloom filters, the file-level stand-in for lookup indexes on those columns.
-    A record may move to another partition: an upsert also rewrites the partitions that
-    hold its keys now, which takes a look at the table's key columns. ``key_sets_partition``
-    saves that look where the partition follows from the key.
+    Rows lie in partitions by a hash of their key, so a key never moves; ``partition_by`` names
+    a column to use instead, which must follow from the key. An upsert reads the partitions of
+    its batch, takes one row per key and writes them back by dynamic partition overwrite.
+    ``order`` names the columns that rank versions of a key: the largest wins, ties keep the
+    stored row, so replayed and late batches change nothing. Without it the incoming row wins.
+    Any reader of Parquet can use the folder. One writer at a time is assumed.
 
-    The manifest is read once per table object and kept up to date in memory as
-    this (single) writer commits.
+    Files are sorted by key, and key and indexed columns get Parquet bloom filters, so lookups
+    by them skip most files. ``_layout``, which readers of the folder pass over, holds no rows,
+    only the current columns with their limits and roles; an empty table has that alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 order: Sequence[str] | None = None, partition_by: str | None = None,
-                 bloom_filter_columns: Sequence[str] = (), compact_every: int = COMPACT_EVERY,
-                 key_sets_partition: bool = False):
-        self.key_sets_partition = key_sets_partition
-        self.bloom_filter_columns = list(bloom_filter_columns)
-        self.compact_every = compact_every
+    BUCKET = "bucket"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] | None = None,
+                 partition_by: str | None = None, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order) if order else None
         self.partition_by = partition_by
-        self._rows: list[tuple] | None = None
-        self._since_checkpoint = 0
-
-    # -- metadata
-    def _files(self, folder: str) -> list[str]:
-        """Files under ``folder`` (listed, not read); none when it does not exist."""
-        try:
-            return self.spark.read.format("text").load(folder).inputFiles()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return []
-
-    @staticmethod
-    def _number(path: str, name: str) -> int:
-        return int(path.split(f"/{name}=")[1].split("/")[0])
-
-    def _manifest(self) -> list:
-        if self._rows is None:
-            checkpoints = self._files(f"{self.path}/_checkpoint")
-            upto = max((self._number(f, "upto") for f in checkpoints), default=-1)
-            rows: list[tuple] = []
-            if upto >= 0:
-                done = [f for f in checkpoints if self._number(f, "upto") == upto]
-                rows += [tuple(r) for r in self.spark.read.schema(MANIFEST_SCHEMA).json(done).collect()]
-            newer = [f for f in self._files(f"{self.path}/_manifest") if self._number(f, "version") > upto]
-            if newer:
-                found = self.spark.read.schema(MANIFEST_SCHEMA).json(newer).collect()
-                rows += [tuple(r) for r in found]
-            self._rows = rows
-            self._since_checkpoint = len({r[0] for r in rows if r[0] > upto})
-        return [T.Row(**dict(zip(MANIFEST_SCHEMA.names, r))) for r in self._rows]
-
-    def _current(self) -> dict[str, tuple[int, str, str]]:
-        latest: dict[str, tuple[int, str, str]] = {}
-        for r in self._manifest():
-            if r.part == "_batch":
-                continue
-            if r.part not in latest or r.version > latest[r.part][0]:
-                latest[r.part] = (r.version, r.path, r.schema)
-        return latest
-
-    def versions(self) -> set[int]:
-        return {r.version for r in self._manifest()}
-
-    def batches(self) -> set[str]:
-        return {r.batch for r in self._manifest() if r.batch is not None}
-
-    def committed(self, batch_key: str) -> bool:
-        """Whether a batch key was already applied. Keys ``<stream>#<id>`` count as
-        applied up to the highest id committed for that stream, since a stream only
-        ever replays its latest micro-batches."""
-        if "#" not in batch_key:
-            return batch_key in self.batches()
-        stream, _, bid = batch_key.rpartition("#")
-        ids = [int(b.rpartition("#")[2]) for b in self.batches() if b.rpartition("#")[0] == stream]
-        return bool(ids) and int(bid) <= max(ids)
+        self.buckets = buckets
+        self._layout = f"{self.path}/_layout"
 
     def exists(self) -> bool:
-        return bool(self._current())
-
-    def create(self, schema: T.StructType) -> None:
-        """Register an empty first version with ``schema`` if the table does not exist."""
-        if not self.exists():
-            self._commit(self.spark.createDataFrame([], schema), version=0, parts=[ALL], batch=None)
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._layout)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
     def schema(self) -> T.StructType:
-        cur = self._current()
-        if not cur:
-            raise ValueError(f"table {self.path} does not exist")
-        return T.StructType.fromJson(json.loads(max(cur.values())[2]))
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        cur = self._current()
-        schema = self.schema()
-        if self.partition_by is None:
-            version, path, _ = cur[ALL]
-            return self.spark.read.schema(schema).parquet(path)
-        wanted = {p: v for p, v in cur.items() if p != ALL and (parts is None or p in parts)}
-        by_path: dict[str, list[str]] = {}
-        for part, (_, path, _) in wanted.items():
-            by_path.setdefault(path, []).append(part)
-        out = self.spark.createDataFrame([], schema)
-        for path, ps in sorted(by_path.items()):
-            df = self.spark.read.schema(schema).parquet(path)
-            out = out.unionByName(df.filter(F.col(self.partition_by).cast("string").isin(ps)))
-        return out
-
-    # -- writes
-    def _commit(self, df: DataFrame, version: int, parts: Sequence[str], batch: str | None) -> None:
-        target = f"{self.path}/v={version}"
-        writer = df.write.mode("overwrite")
-        for col in self.bloom_filter_columns:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(target)
-        schema_json = df.schema.json()
-        rows = [(version, p, target, schema_json, batch) for p in parts]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .json(f"{self.path}/_manifest/version={version}")
-        self._manifest()
-        self._rows.extend(rows)
-        self._since_checkpoint += 1
-        if self._since_checkpoint >= self.compact_every:
-            self.checkpoint_manifest()
-
-    def checkpoint_manifest(self) -> None:
-        """Write the current state (newest row per partition, plus the newest batch key
-        of each stream) as one checkpoint, so later readers skip older manifest files."""
-        rows = self._manifest()
-        upto = max(self.versions(), default=0)
-        current = {(p, v[0]) for p, v in self._current().items()}
-        keep = [r for r in rows if (r.part, r.version) in current]
-        newest: dict[str, tuple] = {}
-        for r in rows:
-            if r.batch is None:
-                continue
-            stream, _, bid = r.batch.rpartition("#")
-            name = stream if "#" in r.batch else r.batch
-            rank = int(bid) if "#" in r.batch else r.version
-            if name not in newest or rank > newest[name][0]:
-                newest[name] = (rank, r)
-        marks = [(r.version, "_batch", r.path, r.schema, r.batch) for _, r in newest.values()]
-        body = [tuple(r) for r in keep] + marks
-        self.spark.createDataFrame(body, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .json(f"{self.path}/_checkpoint/upto={upto}")
-        self._rows = body
-        self._since_checkpoint = 0
-
-    def upsert(self, batch: DataFrame, batch_key: str | None = None,
-               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-               schema: T.StructType | None = None) -> bool:
-        """Merge a batch by key (or with ``merge(current, batch)``) as a new version.
-
-        A table that does not exist yet is created by this first version, with
-        ``schema`` (field metadata included) or the batch's own, even if the batch is
-        empty. Columns that the batch adds are NULL in stored rows, columns that it lacks
-        are NULL in its own. Returns False, changing nothing, when ``batch_key`` was
-        already committed.
+        """The table's columns with their metadata."""
+        return self.spark.read.parquet(self._layout).schema
+
+    def read(self) -> DataFrame:
+        """All rows, in the columns' stored order."""
+        return self._partitioned().select(*(F.col(f"`{f.name}`") for f in self.schema()))
+
+    def _partitioned(self) -> DataFrame:
+        stored = self.schema()
+        return self.spark.read.schema(stored if self.partition_by else stored.add(self.BUCKET, T.IntegerType())).parquet(self.path)
+
+    def upsert(self, batch: DataFrame, schema: T.StructType | None = None,
+               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+        """Merge a batch by key, or by ``merge(current, batch)``, and create the table if absent.
+
+        ``schema`` gives the columns' metadata. Columns that the batch adds are NULL in stored
+        rows, columns that it lacks are NULL in its own.
         """
-        if batch_key is not None and self.committed(batch_key):
-            return False
-        version = max(self.versions(), default=0) + 1
-        exists = self.exists()
-        target = self._with_new_columns(schema or batch.schema)
-        batch = _fitted(batch, target)
-        if self.partition_by:
-            # The partition list and the write both need the batch: compute it once.
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            parts = sorted({str(r[0]) for r in
-                            batch.select(F.col(self.partition_by).cast("string")).distinct().collect()})
-            if exists and not self.key_sets_partition:
-                parts = sorted({*parts, *self._parts_holding(batch)})
-        else:
-            parts = [ALL]
-        if not exists:
-            parts = sorted({ALL, *parts})
-            merged = merge(self.spark.createDataFrame([], target), batch) if merge else \
-                merge_by_key(self.spark.createDataFrame([], target), batch, self.keys, self.order)
-        else:
-            current = _fitted(self.read(parts if self.partition_by else None), target)
-            merged = merge(current, batch) if merge else merge_by_key(current, batch, self.keys, self.order)
-        if parts:
-            self._commit(merged, version, parts, batch_key)
-        if self.partition_by:
-            batch.unpersist()
-        return True
+        target = self._remember_layout(schema or batch.schema)
+        part = self.partition_by or self.BUCKET
+        # The list of partitions and the merge both need the batch: compute it once.
+        rows = self._placed(_fitted(batch, target)).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in rows.select(part).distinct().collect()]
+        if touched:
+            current = self._partitioned().where(F.col(part).isin(touched)).select(*rows.columns)
+            merged = merge(current, rows) if merge else merge_by_key(current, rows, list(dict.fromkeys([part, *self.keys])), self.order)
+            self._write(self._placed(_fitted(merged, target)), target, "dynamic")
+        rows.unpersist()
 
     def overwrite(self, rows: DataFrame, schema: T.StructType | None = None) -> None:
-        """Replace the whole table by ``rows`` (one per key) in one commit."""
-        target = self._with_new_columns(schema or rows.schema)
-        parts = {ALL, *self._current()}
-        if self.partition_by:
-            parts |= {str(r[0]) for r in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
-        self._commit(_fitted(rows, target), max(self.versions(), default=0) + 1, sorted(parts), None)
-
-    def changed_by(self, batch_key: str) -> list[str]:
-        """Partitions that the newest commit of ``batch_key`` wrote."""
-        return sorted({r.part for r in self._manifest() if r.batch == batch_key and r.part not in (ALL, "_batch")})
-
-    def replace_parts(self, rows: DataFrame, parts: Sequence[str], batch_key: str) -> bool:
-        """Make ``rows`` all that the partitions ``parts`` hold; False if ``batch_key`` was committed before."""
-        if self.committed(batch_key):
-            return False
-        target = self._with_new_columns(rows.schema)
-        self._commit(_fitted(rows, target), max(self.versions(), default=0) + 1, sorted({*parts, *([] if self.exists() else [ALL])}), batch_key)
-        return True
-
-    def _with_new_columns(self, incoming: T.StructType) -> T.StructType:
-        if not self.exists():
-            return incoming
-        stored = self.schema()
-        return T.StructType([*stored.fields, *(f for f in incoming.fields if f.name not in stored.names)])
+        """Replace the whole table by ``rows``, one per key."""
+        target = schema or rows.schema
+        self._write(self._placed(_fitted(rows, target)), target, "static")
+        self.spark.createDataFrame([], target).write.mode("overwrite").parquet(self._layout)
 
-    def _parts_holding(self, batch: DataFrame) -> set[str]:
-        """Partitions that hold a key of ``batch`` now."""
-        held = self.read().select(*self.keys, F.col(self.partition_by).cast("string").alias("_part"))
-        return {r[0] for r in held.join(batch.select(*self.keys), self.keys, "left_semi").select("_part").distinct().collect()}
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by:
+            return rows
+        return rows.withColumn(self.BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def _write(self, rows: DataFrame, target: T.StructType, mode: str) -> None:
+        part = self.partition_by or self.BUCKET
+        # Rebalanced, so that a large partition gets several files and a small one a single file.
+        writer = (rows.hint("rebalance", part).sortWithinPartitions(part, *self.keys).write.mode("overwrite")
+                  .option("partitionOverwriteMode", mode).partitionBy(part))
+        for f in target.fields:
+            if (f.metadata or {}).get(ROLE) in ("key", "indexed"):
+                writer = writer.option(f"parquet.bloom.filter.enabled#{f.name}", "true")
+        writer.parquet(self.path)
+
+    def _remember_layout(self, incoming: T.StructType) -> T.StructType:
+        """Stored columns and new ones of ``incoming``, written down if that changes them."""
+        stored = self.schema().fields if self.exists() else []
+        names = {f.name for f in stored}
+        target = T.StructType([*stored, *(f for f in incoming.fields if f.name not in names)])
+        if len(target) > len(stored):
+            self.spark.createDataFrame([], target).write.mode("overwrite").parquet(self._layout)
+        return target
 
 
 def _fitted(rows: DataFrame, target: T.StructType) -> DataFrame:

@@ -56,54 +56,40 @@ def stored_rows(latest: DataFrame, entity: Entity) -> DataFrame:
     return latest.select(*rec_ops.normalized_columns(entity), *FETCHED)
 
 
+def keyed_layout(entity: Entity, schema: T.StructType) -> T.StructType:
+    """``schema`` with ``sys_id`` as key and the local-time fields' value and display columns indexed."""
+    return tables.role_schema(schema, [KEY], [f"{f}_{part}" for f in entity.local_time_fields for part in ("value", "display_value")])
+
+
 def table_layout(entity: Entity, cleaned_schema: T.StructType) -> T.StructType:
-    """Keyed table layout: ``sys_id`` key; value and display columns of the local-time
-    fields indexed; a load-time column appended."""
-    indexed = [f"{f}_{part}" for f in entity.local_time_fields for part in ("value", "display_value")]
+    """The layout of the entity's warehouse table, with a load-time column at the end."""
     data = T.StructType([f for f in cleaned_schema.fields if f.name != tables.LOAD_COLUMN])
-    return tables.with_load_column(tables.role_schema(data, keys=[KEY], indexed=indexed))
+    return tables.with_load_column(keyed_layout(entity, data))
 
 
-CREATED_MONTH = "created_month"
 FETCHED = ["fetched_at", "page_id", "position"]
 
 
-def created_month(created_value: Column) -> Column:
-    """``yyyy-MM`` of a record's UTC creation text, ``unknown`` when blank or malformed.
-
-    Ticket tables are partitioned by it: a record's creation time does not change, and
-    changes cluster on recent records, so a sync rewrites only a few partitions.
-    """
-    return F.coalesce(F.date_format(utc_text_to_instant(created_value), "yyyy-MM"), F.lit("unknown"))
-
-
-def keyed_table(spark, entity: Entity, path: str) -> tables.KeyedTable:
-    """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on``
-    wins, then the later fetch. Partitioned by creation month, with a bloom filter on the key."""
-    return tables.KeyedTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value", *FETCHED], partition_by=CREATED_MONTH,
-                             bloom_filter_columns=[KEY])
+def keyed_table(spark, entity: Entity, path: str) -> tables.UpsertTable:
+    """The entity's warehouse table, upserted by ``sys_id``; the newer ``sys_updated_on`` wins, then the later fetch."""
+    return tables.UpsertTable(spark, path, keys=[KEY], order=[f"{UPDATED}_value", *FETCHED])
 
 
-def sync_into(table: tables.KeyedTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
-              batch_key: str | None = None, replace: bool = False) -> bool:
+def sync_into(table: tables.UpsertTable, batch: DataFrame, entity: Entity, loaded_at: dt.datetime,
+              replace: bool = False) -> None:
     """Create the table if absent and upsert ``stored_rows`` stamped with one load time.
 
     Rows that break the table's stored limits (an over-long key or indexed value, a
     NULL or empty key) are not loaded; they are kept, with their reason, in the table
     ``<table>_rejects``, where a rerun finds them again. ``replace`` makes the batch the
-    whole table in one commit.
+    whole table.
     """
-    stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz")) \
-        .withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value")))
-    layout = table_layout(entity, stamped.drop(CREATED_MONTH).schema) \
-        .add(CREATED_MONTH, T.StringType(), False, {tables.ROLE: "plain"})
+    stamped = batch.withColumn(tables.LOAD_COLUMN, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz"))
+    layout = table_layout(entity, stamped.schema)
     valid, rejected = tables.reject_invalid_rows(stamped, table.schema() if table.exists() else layout)
-    rejects = tables.KeyedTable(table.spark, f"{table.path}_rejects", keys=[KEY, f"{UPDATED}_value", "reason"], order=[tables.LOAD_COLUMN])
+    rejects = tables.UpsertTable(table.spark, f"{table.path}_rejects", keys=[KEY, f"{UPDATED}_value", "reason"], order=[tables.LOAD_COLUMN])
     rejects.upsert(rejected)
-    if replace:
-        table.overwrite(valid, layout)
-        return True
-    return table.upsert(valid, batch_key, schema=layout)
+    (table.overwrite if replace else table.upsert)(valid, layout)
 
 
 # --------------------------------------------------------------------------- insert/update loads

@@ -1,13 +1,11 @@
 """Structured Streaming jobs that keep keyed tables current from arriving pages.
 
 Each job reads a file stream of landed rows, and ``foreachBatch`` merges every
-micro-batch into versioned keyed tables (``operators.tables.KeyedTable``). Each
-commit records its checkpoint and micro-batch id, so a batch replayed after a
-failure is skipped, and the checkpoint lets a stopped stream resume where it
-left off. The
-merge rules are order-independent (the newest version by its own timestamps
-wins; alert starts are minima), so late or re-delivered rows never undo a newer
-state, and the final tables equal the batch jobs over the same input.
+micro-batch into tables by key (``operators.tables.UpsertTable``). The checkpoint lets a
+stopped stream resume where it left off. The merge rules don't depend on the order of
+batches (the newest version by its own timestamps wins; alert starts are minima), so
+replayed, late or re-delivered rows never undo a newer state, and the final tables equal
+the batch jobs over the same input.
 """
 
 from __future__ import annotations
@@ -21,8 +19,8 @@ from pyspark.sql import types as T
 from opsledger.functions.time import month_start
 from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
-from opsledger.operators.tables import KeyedTable
-from opsledger.plans.tickets import CREATED_MONTH, created_month
+from opsledger.operators.tables import UpsertTable
+from opsledger.plans.tickets import keyed_layout
 from opsledger.sources.records import ENTITIES, KEY, entity_records, ticket_records
 
 SERIES_ORDER = ["fetched_at", "page_id"]
@@ -46,7 +44,7 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
-def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
+def incremental_sync(stream: DataFrame, table: UpsertTable, checkpoint: str,
                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep ``table`` current from a stream of change batches and return it.
 
@@ -55,7 +53,7 @@ def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
     stored and an incoming version, so overlapping or late batches are harmless.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(prepare(batch) if prepare else batch, batch_key(batch, checkpoint, batch_id))
+        table.upsert(prepare(batch) if prepare else batch)
     run_until_caught_up(stream, handle, checkpoint)
     return table.read()
 
@@ -63,31 +61,20 @@ def incremental_sync(stream: DataFrame, table: KeyedTable, checkpoint: str,
 # --------------------------------------------------------------------------- series
 
 
-def sample_table(spark: SparkSession, path: str) -> KeyedTable:
+def sample_table(spark: SparkSession, path: str) -> UpsertTable:
     """Samples keyed by instance and time, partitioned by month; the latest fetch, then the
     largest page, wins."""
-    return KeyedTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month",
-                      key_sets_partition=True)
+    return UpsertTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month")
 
 
-def batch_key(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
-    """Identifies one micro-batch of one stream, for replay detection.
-
-    A stream's own id lasts as long as its checkpoint. Without the old checkpoint, batches
-    count from 0 again under a new id, so none is taken for one already loaded.
-    """
-    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{checkpoint}@{stream}#{batch_id}"
-
-
-def land_series_batch(table: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
+def land_series_batch(table: UpsertTable) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
         exploded = mon.explode_series(pages)
         best = F.max(F.struct(*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS)).alias("_b")
         latest = exploded.groupBy("instance_id", "ts").agg(best).select(
             "instance_id", "ts", *[F.col(f"_b.{c}").alias(c) for c in
                                    [*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS]])
-        table.upsert(latest.withColumn("month", month_start(F.col("ts"))), batch_key(pages, checkpoint, batch_id))
+        table.upsert(latest.withColumn("month", month_start(F.col("ts"))))
     return handle
 
 
@@ -96,92 +83,68 @@ def series_landing(spark: SparkSession, source: str, schema: T.StructType, table
     """Bring the sample table up to date with the series pages under ``source``; returns it."""
     table = sample_table(spark, table_path)
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        land_series_batch(table, checkpoint), checkpoint)
+                        land_series_batch(table), checkpoint)
     return table.read().select(*mon.SAMPLE_COLUMNS)
 
 
 # --------------------------------------------------------------------------- alerts
 
 
-def alert_start_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Start, device and highest severity per alert, partitioned by the month of the start."""
-    return KeyedTable(spark, path, keys=["alert_id"], partition_by="part")
-
-
-def alert_count_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Alerts per device and month, partitioned by month."""
-    return KeyedTable(spark, path, keys=["device_id", "month"], partition_by="part")
-
-
-def _in_month_parts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("part", F.coalesce(F.col("month").cast("string"), F.lit("unknown")))
+def alert_start_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Earliest start, with its device and month, and highest severity per alert."""
+    return UpsertTable(spark, path, keys=["alert_id"])
 
 
 def merge_alert_starts(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Earliest start (with its device) and highest severity per alert, over both inputs."""
-    both = current.unionByName(batch)
-    merged = both.groupBy("alert_id").agg(
+    return current.unionByName(batch).groupBy("alert_id").agg(
         F.min(F.struct("started_at", "device_id")).alias("_f"), F.max("max_severity").alias("max_severity"),
     ).select("alert_id", F.col("_f.started_at").alias("started_at"), F.col("_f.device_id").alias("device_id"),
              month_start(F.col("_f.started_at")).alias("month"), "max_severity")
-    return _in_month_parts(merged)
 
 
-def count_alerts_batch(starts: KeyedTable, counts: KeyedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
-    """Merge a batch into the starts, then count anew the months that this changed.
+def alert_counting(spark: SparkSession, source: str, schema: T.StructType, devices: DataFrame,
+                   folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-alert starts current from alert sightings, and count them anew once caught up.
 
-    Those months are read from the commit of the starts, so a batch that failed between
-    the two commits finds them again. An alert whose start moves to an earlier month
-    changes both months.
+    The starts are one short row per alert, however often it was seen, and hold all that the
+    counts need. So the count table is always written from them: an alert that moves to an
+    earlier month or a run that stops halfway leaves no count behind. Returns the counts for
+    every device and month holding an alert start.
     """
-    def handle(sightings: DataFrame, batch_id: int) -> None:
-        key = batch_key(sightings, checkpoint, batch_id)
-        starts.upsert(_in_month_parts(mon.alert_starts(sightings)), key, merge=merge_alert_starts)
-        months = starts.changed_by(key)
-        if months:
-            counts.replace_parts(_in_month_parts(mon.counts_of_starts(starts.read(months))), months, key)
-    return handle
+    starts = alert_start_table(spark, f"{folder}/alert_starts")
 
+    def handle(sightings: DataFrame, batch_id: int) -> None:
+        starts.upsert(mon.alert_starts(sightings), merge=merge_alert_starts)
 
-def alert_counting(spark: SparkSession, source: str, schema: T.StructType, devices: DataFrame,
-                   folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-alert starts and the device/month count table current from alert
-    sightings; returns the counts for every device and month holding an alert start."""
-    starts = alert_start_table(spark, f"{folder}/alert_starts")
-    counts = alert_count_table(spark, f"{folder}/alert_counts")
-    checkpoint = f"{folder}/_checkpoint"
-    run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        count_alerts_batch(starts, counts, checkpoint), checkpoint)
-    return mon.counts_of_all_devices(counts.read().drop("part"), devices)
+    run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger), handle, f"{folder}/_checkpoint")
+    counts = f"{folder}/alert_counts"
+    mon.counts_of_starts(starts.read()).write.mode("overwrite").parquet(counts)
+    return mon.counts_of_all_devices(spark.read.parquet(counts), devices)
 
 
 # --------------------------------------------------------------------------- tickets
 
 
-def ticket_state_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Latest record per entity and key, partitioned by entity and creation month."""
-    return KeyedTable(spark, path, keys=["entity", KEY], order=TICKET_ORDER, partition_by="part")
+def ticket_state_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Latest record per entity and key."""
+    return UpsertTable(spark, path, keys=["entity", KEY], order=TICKET_ORDER)
 
 
-def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One entity's cleaned rows by ``sys_id``, partitioned by creation month."""
-    return KeyedTable(spark, path, keys=[KEY], order=TICKET_ORDER, partition_by=CREATED_MONTH,
-                      bloom_filter_columns=[KEY])
+def cleaned_table(spark: SparkSession, path: str) -> UpsertTable:
+    """One entity's cleaned rows by ``sys_id``."""
+    return UpsertTable(spark, path, keys=[KEY], order=TICKET_ORDER)
 
 
-def sync_tickets_batch(state: KeyedTable, cleaned: dict[str, KeyedTable],
-                       checkpoint: str) -> Callable[[DataFrame, int], None]:
+def sync_tickets_batch(state: UpsertTable, cleaned: dict[str, UpsertTable]) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
-        key = batch_key(pages, checkpoint, batch_id)
         pages = pages.persist()
-        latest = rec_ops.latest_version(ticket_records(pages), keys=["entity", KEY], order=TICKET_ORDER)
-        created = created_month(F.get_json_object("record", "$.sys_created_on.value"))
-        state.upsert(latest.withColumn("part", F.concat("entity", F.lit("/"), created)), key)
+        state.upsert(rec_ops.latest_version(ticket_records(pages), keys=["entity", KEY], order=TICKET_ORDER))
         for name, table in cleaned.items():
             entity = ENTITIES[name]
             latest = rec_ops.latest_version(entity_records(pages, entity), order=TICKET_ORDER)
             rows = latest.select(*TICKET_ORDER, *rec_ops.normalized_columns(entity))
-            table.upsert(rows.withColumn(CREATED_MONTH, created_month(F.col("sys_created_on_value"))), key)
+            table.upsert(rows, keyed_layout(entity, rows.schema))
         pages.unpersist()
     return handle
 
@@ -194,5 +157,5 @@ def ticket_sync(spark: SparkSession, source: str, schema: T.StructType, folder:
     cleaned = {name: cleaned_table(spark, f"{folder}/{name}") for name in ENTITIES}
     checkpoint = f"{folder}/_checkpoint"
     run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger),
-                        sync_tickets_batch(state, cleaned, checkpoint), checkpoint)
+                        sync_tickets_batch(state, cleaned), checkpoint)
     return state.read().select("entity", KEY, "updated_at", "fetched_at", "page_id", "record")

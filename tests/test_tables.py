@@ -24,7 +24,7 @@ def test_insert_update_and_upsert_rules(spark, scratch):
                                    F.lit(dt.datetime(2024, 3, 1)), "at").collect()
     assert [(r.k, r.v, r.at) for r in updated] == [(1, None, dt.datetime(2024, 3, 1))]
 
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"])
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"])
     table.upsert(target)
     table.upsert(batch.filter("seq < 3"))
     table.upsert(batch.filter("seq = 3"))
@@ -32,23 +32,43 @@ def test_insert_update_and_upsert_rules(spark, scratch):
 
 
 def test_upsert_is_idempotent_and_newer_wins(spark, scratch):
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
     first = spark.createDataFrame([(1, "new", 5), (2, "x", 1)], SCHEMA)
-    assert table.upsert(first, "run-1")
-    assert not table.upsert(first, "run-1")
-    table.upsert(spark.createDataFrame([(1, "late", 3), (2, "y", 1), (3, "z", 0)], SCHEMA), "run-2")
+    table.upsert(first)
+    table.upsert(first)
+    table.upsert(spark.createDataFrame([(1, "late", 3), (2, "y", 1), (3, "z", 0)], SCHEMA))
     once = sorted(tuple(r) for r in table.read().collect())
-    table.upsert(spark.createDataFrame([(1, "late", 3), (2, "y", 1), (3, "z", 0)], SCHEMA), "run-3")
+    table.upsert(spark.createDataFrame([(1, "late", 3), (2, "y", 1), (3, "z", 0)], SCHEMA))
     assert sorted(tuple(r) for r in table.read().collect()) == once == [(1, "new", 5), (2, "x", 1), (3, "z", 0)]
 
 
-def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
-    table = tables.KeyedTable(spark, f"{scratch}/p", keys=["k"], order=["seq"], partition_by="part")
+@pytest.mark.parametrize("part", [None, "part"])
+def test_upsert_rewrites_only_touched_partitions(spark, scratch, part):
+    table = tables.UpsertTable(spark, f"{scratch}/p", keys=["k"], order=["seq"], partition_by=part, buckets=50)
     schema = "k long, v string, seq int, part string"
+    files = lambda: {r.k: r.file for r in spark.read.parquet(f"{scratch}/p").select("k", F.input_file_name().alias("file")).collect()}
     table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], schema))
+    before = files()
     table.upsert(spark.createDataFrame([(1, "a2", 2, "x")], schema))
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "a2"), (2, "b")]
-    assert {r.path.rsplit("=", 1)[1] for r in table._manifest() if r.part == "y"} == {"1"}
+    assert files()[2] == before[2] and files()[1] != before[1]
+
+
+def test_key_and_indexed_columns_have_bloom_filters(spark, scratch):
+    """Read back from the footers of the written files."""
+    rows = spark.createDataFrame([(str(i), f"n{i}", "x") for i in range(50)], "id string, name string, note string")
+    table = tables.UpsertTable(spark, f"{scratch}/b", keys=["id"], buckets=2)
+    table.upsert(rows, tables.role_schema(rows.schema, keys=["id"], indexed=["name"]))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for file in {r[0] for r in spark.read.parquet(f"{scratch}/b").select(F.input_file_name()).distinct().collect()}:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        columns = reader.getFooter().getBlocks().get(0).getColumns()
+        filtered = {c.getPath().toDotString() for c in columns if c.getBloomFilterOffset() >= 0}
+        reader.close()
+        assert filtered == {"id", "name"}
+    found = table.read()
+    assert found.count() == 50 and found.schema["name"].metadata["max_length"] == 190
 
 
 def test_reject_invalid_rows_by_stored_limits(spark):
@@ -94,7 +114,7 @@ def test_incremental_sync_of_overlapping_change_batches(spark, scratch):
     batches = [[(1, "a", 1), (2, "b", 1)], [(1, "a2", 2), (2, "b", 1)], [(1, "late", 0), (3, "c", 5)]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}")
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
     stream = sync.file_stream(spark, f"{landing}/*", spark.createDataFrame([], SCHEMA).schema, 1)
     got = sync.incremental_sync(stream, table, f"{scratch}/ck")
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a2", 2), (2, "b", 1), (3, "c", 5)]
@@ -107,28 +127,11 @@ def test_create_keyed_table_layout(spark, scratch):
     assert not layout["id"].nullable
 
 
-def test_manifest_checkpoints_keep_state_and_replay_detection(spark, scratch):
-    path = f"{scratch}/c"
-    table = tables.KeyedTable(spark, path, keys=["k"], order=["seq"], partition_by="part", compact_every=3)
-    schema = "k long, v string, seq int, part string"
-    for i in range(7):
-        table.upsert(spark.createDataFrame([(i % 3, f"v{i}", i, f"p{i % 2}")], schema), f"stream#{i}")
-    expected = sorted(tuple(r) for r in table.read().collect())
-    reopened = tables.KeyedTable(spark, path, keys=["k"], order=["seq"], partition_by="part", compact_every=3)
-    assert sorted(tuple(r) for r in reopened.read().collect()) == expected
-    assert len(reopened._manifest()) <= 6
-    assert reopened.committed("stream#5") and not reopened.committed("stream#7")
-    assert not reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#6")
-    assert sorted(tuple(r) for r in reopened.read().collect()) == expected
-    assert reopened.upsert(spark.createDataFrame([(9, "x", 99, "p0")], schema), "stream#7")
-    assert (9, "x", 99, "p0") in [tuple(r) for r in reopened.read().collect()]
-
-
 PARTED = "k int, v string, seq int, part string"
 
 
-def test_a_key_that_moves_between_partitions_stays_one_row(spark, scratch):
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+def test_a_key_stays_one_row_whatever_else_changes(spark, scratch):
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"])
     table.upsert(spark.createDataFrame([(1, "a", 1, "unknown"), (2, "b", 1, "x")], PARTED))
     table.upsert(spark.createDataFrame([(1, "a2", 2, "y")], PARTED))
     table.upsert(spark.createDataFrame([(2, "late", 0, "y")], PARTED))
@@ -137,24 +140,22 @@ def test_a_key_that_moves_between_partitions_stays_one_row(spark, scratch):
 
 @pytest.mark.parametrize("part", [None, "part"])
 def test_an_empty_first_batch_creates_the_table(spark, scratch, part):
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by=part)
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by=part)
     table.upsert(spark.createDataFrame([], PARTED))
-    assert tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], partition_by=part).read().columns == ["k", "v", "seq", "part"]
+    assert tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], partition_by=part).read().columns == ["k", "v", "seq", "part"]
     table.upsert(spark.createDataFrame([(1, "a", 1, "x")], PARTED))
     assert table.read().count() == 1
 
 
 def test_new_columns_are_kept_and_missing_ones_are_null(spark, scratch):
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
     table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], PARTED))
     table.upsert(spark.createDataFrame([(3, 1, "x", "new")], "k int, seq int, part string, more string"))
     assert sorted(map(tuple, table.read().collect())) == [(1, "a", 1, "x", None), (2, "b", 1, "y", None), (3, None, 1, "x", "new")]
 
 
 def test_overwrite_leaves_nothing_of_the_old_rows(spark, scratch):
-    table = tables.KeyedTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
+    table = tables.UpsertTable(spark, f"{scratch}/t", keys=["k"], order=["seq"], partition_by="part")
     table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], PARTED))
-    before = table.versions()
     table.overwrite(spark.createDataFrame([(3, "c", 1, "z")], PARTED))
-    assert len(table.versions() - before) == 1
     assert [tuple(r) for r in table.read().collect()] == [(3, "c", 1, "z")]

@@ -140,7 +140,6 @@ def test_sync_rerun_changes_nothing_and_newer_version_wins(spark, scratch):
     plans.sync_into(table, plans.stored_rows(plans.sync_records(newer, TASK, at(15, 1)), TASK), TASK, dt.datetime(2024, 2, 15, 1, 5))
     rows = {r.sys_id: r for r in table.read().collect()}
     assert rows["a"].short_description_value == "changed" and rows["b"].sys_updated_on_value == "2024-02-14 23:10:00"
-    assert {r.created_month for r in rows.values()} == {"2024-04"}
     assert dict(table.schema()["sys_id"].metadata)["max_length"] == 190
 
 
@@ -194,4 +193,4 @@ def test_task_table_is_loaded_and_its_layout_read_back(spark, tables_root, scrat
     assert plans.keyed_table(spark, TASK, f"{scratch}/task").read().count() > 0
     assert (layout["sys_id"].role, layout["sys_id"].max_length, layout["sys_id"].nullable) == ("key", 190, False)
     assert layout["DataTimeStamp"].data_type == "TIMESTAMP_NTZ" and layout["number_value"].max_length is None
-    assert not {"fetched_at", "created_month"} & set(layout)
+    assert not {"fetched_at", "bucket"} & set(layout)
