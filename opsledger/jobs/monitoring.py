@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.readings import payload_to_json
-from opsledger.functions.time import month_start
+from opsledger.functions.time import from_epoch_millis, month_start
 from opsledger.operators import monitoring as mon
 from opsledger.operators.tables import UpsertTable, fixed_time
 from opsledger.plans import monitoring as plans
 from opsledger.session import checkpointed, run_dir, use_utc
+from opsledger.sources.paged import SeriesFetch, read_series_pages
 from opsledger.sources.tables import SERIES_PAGES_SCHEMA, read_table
 
 # Settings of the scheduled monthly report for the network customer.
@@ -70,6 +71,31 @@ def series_page_audit(spark: SparkSession, root: str) -> DataFrame:
     return mon.page_chain_audit(pages)
 
 
+def load_device_listing(pages: DataFrame, target: str | None = None) -> DataFrame:
+    """Load a device listing's pages into the device table at ``target`` (a new one by default), by
+    device; fails on a short listing. Returns the devices listed."""
+    spark = use_utc(pages.sparkSession)
+    rows = checkpointed(mon.device_inventory(mon.listed_devices(pages)))
+    UpsertTable(spark, target or run_dir(spark, "devices"), keys=["device_id"]).upsert(rows)
+    return rows
+
+
+def land_series_month(instances: DataFrame, fetch: SeriesFetch, month: dt.date, target: str | None = None) -> DataFrame:
+    """Fetch a UTC month of every listed instance and append the pages to ``target`` (a new folder by
+    default), where ``series_samples`` can read them; one row per page that this run received."""
+    spark = use_utc(instances.sparkSession)
+    start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    end = (start + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(seconds=1)
+    # Kept first, so that no page is asked for twice.
+    pages = checkpointed(read_series_pages(instances, fetch, int(start.timestamp()), int(end.timestamp())))
+    mon.assert_no_gaps(pages)
+    pages.write.mode("append").parquet(target or run_dir(spark, "series_pages"))
+    return pages.select(
+        "instance_id", "page_no", "device_id", F.size("data.time").cast("bigint").alias("samples"),
+        from_epoch_millis(F.array_max("data.time")).alias("newest_at"), from_epoch_millis(F.array_min("data.time")).alias("oldest_at"),
+        F.col("next_page_params").isNull().alias("is_last"))
+
+
 def host_samples(spark: SparkSession, root: str) -> DataFrame:
     """HostStatus samples with their UTC month."""
     pages, instances = _tables(spark, root, "series_pages", "device_instances")
@@ -92,6 +118,18 @@ def device_outages(spark: SparkSession, root: str) -> DataFrame:
     return mon.outage_intervals(host_samples(spark, root))
 
 
+def outage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage with the alerts that its device raised during it; outages without any stay."""
+    (alerts,) = _tables(spark, root, "device_alerts")
+    return mon.outage_alerts(device_outages(spark, root), mon.alert_starts(alerts))
+
+
+def interface_peak_usage(spark: SparkSession, root: str) -> DataFrame:
+    """95th percentiles of traffic and utilisation per chosen interface and month."""
+    pages, instances = _tables(spark, root, "series_pages", "device_instances")
+    return mon.interface_peaks(pages, instances)
+
+
 def outage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per device and month, the outages as the report prints them (time-ordered text), with
     counts and total downtime."""

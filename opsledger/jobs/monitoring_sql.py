@@ -326,7 +326,33 @@ SELECT device_id, alert_id, datasource_name, severity, top_severity AS max_sever
 FROM ranked WHERE rn = 1 AND cleared_at IS NULL
 """
 
+OUTAGE_ALERTS_SQL = "WITH outages AS (" + DEVICE_OUTAGES_SQL + "), " + ALERT_STARTS_CTE + """
+SELECT o.device_id, o.down_at, o.up_at, o.duration_s, count(a.alert_id) AS alerts, max(a.max_severity) AS max_severity,
+       arg_min(a.alert_id, (a.started_at, a.alert_id)) AS first_alert_id,
+       min(epoch_us(a.started_at) - epoch_us(o.down_at)) // 1000000 AS alerted_after_s
+FROM outages o LEFT JOIN alert_starts a ON a.device_id = o.device_id AND a.started_at BETWEEN o.down_at AND o.up_at
+GROUP BY o.device_id, o.down_at, o.up_at, o.duration_s
+"""
+
+INTERFACE_PEAK_USAGE_SQL = "WITH " + SERIES_SAMPLES_CTE + "," + CHOSEN_INTERFACES_CTE + """,
+readings AS (
+    SELECT c.device_id, s.instance_id, s.month, list_transform([s.out_octets, s.in_octets, s.out_utilization_percent, s.in_utilization_percent],
+           lambda x: CASE WHEN isfinite(TRY_CAST(x AS DOUBLE)) THEN TRY_CAST(x AS DOUBLE) END) AS r
+    FROM samples_m s JOIN chosen c USING (instance_id)
+), sorted AS (
+    SELECT device_id, instance_id, month, count(*) AS samples, list_sort(list(r[1]) FILTER (r[1] IS NOT NULL)) AS a, list_sort(list(r[2]) FILTER (r[2] IS NOT NULL)) AS b,
+           list_sort(list(r[3]) FILTER (r[3] IS NOT NULL)) AS c, list_sort(list(r[4]) FILTER (r[4] IS NOT NULL)) AS d
+    FROM readings GROUP BY ALL
+)
+SELECT device_id, instance_id, month, samples, a[(95 * len(a) + 99) // 100] AS p95_out_octets, b[(95 * len(b) + 99) // 100] AS p95_in_octets,
+       c[(95 * len(c) + 99) // 100] AS p95_out_utilization, d[(95 * len(d) + 99) // 100] AS p95_in_utilization
+FROM sorted
+"""
+
+
 REFERENCE_SQL = {
+    "outage_alerts": OUTAGE_ALERTS_SQL,
+    "interface_peak_usage": INTERFACE_PEAK_USAGE_SQL,
     "active_alerts": ACTIVE_ALERTS_SQL,
     "series_samples": SERIES_SAMPLES_SQL,
     "series_stream_landing": SERIES_SAMPLES_SQL,

@@ -31,6 +31,8 @@ TARGET_LOADED_AT = dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=UTC)
 BATCH_LOADED_AT = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=UTC)
 # Daily snapshot run time.
 SNAPSHOT_RUN_AT = dt.datetime(2024, 2, 29, 14, 0, 0, tzinfo=UTC)
+# First and last day of the backlog report.
+BACKLOG_DAYS = dt.date(2024, 1, 1), dt.date(2024, 2, 29)
 # Offset paging over the task table.
 PAGE_OFFSET = 300
 PAGE_LIMIT = 300
@@ -118,6 +120,22 @@ def sync_users(spark: SparkSession, root: str, target: str | None = None,
     return _sync(spark, root, USER, target, as_of)
 
 
+def ticket_poll_audit(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Whether every poll landed whole; pages that can't be read go, unchanged, to the folder ``quarantine``
+    (a new one by default), which a rerun replaces."""
+    pages = _pages(spark, root)
+    pages.where(plans.page_records().isNull() | (plans.page_records() < 0)).write.mode("overwrite").parquet(quarantine or run_dir(spark, "ticket_page_quarantine"))
+    return plans.poll_audit(pages)
+
+
+def task_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Daily backlog per assignment group: tasks opened, closed, still open and overdue."""
+    latest = plans.current_records(_pages(spark, root), TASK.only("assignment_group", "opened_at", "closed_at", "due_date"))
+    tasks = latest.select(F.coalesce(F.col("rec.assignment_group.display_value"), F.lit("")).alias("assignment_group"),
+                          *(utc_text_to_instant(value_of(c)).alias(c) for c in ("opened_at", "closed_at", "due_date")))
+    return plans.task_backlog(tasks, *BACKLOG_DAYS)
+
+
 def sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
     """Breach rate of current SLAs per start month and SLA definition."""
     return plans.sla_breach_rates(_pages(spark, root), SLA)

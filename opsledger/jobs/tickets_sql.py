@@ -249,7 +249,51 @@ SELECT month, assignment_group, count(*) AS slas, count(*) FILTER (WHERE breache
 FROM rows GROUP BY month, assignment_group
 """
 
+TICKET_POLL_AUDIT_SQL = """
+WITH pages AS (
+    SELECT *, timezone('UTC', fetched_at) AS seen_at, row_number() OVER (PARTITION BY instance, entity ORDER BY fetched_at, page_offset, page_id) AS place,
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body, '$.result') = 'ARRAY' THEN json_array_length(body, '$.result')::BIGINT END END AS n
+    FROM ticket_pages
+), polls AS (
+    SELECT *, max(CASE WHEN page_offset = 0 OR place = 1 THEN place END) OVER (PARTITION BY instance, entity ORDER BY place) AS poll FROM pages
+), checked AS (
+    SELECT *, page_offset = coalesce(sum(n) OVER (PARTITION BY instance, entity, poll ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS fits FROM polls
+)
+SELECT arg_min(page_id, place) AS first_page_id, instance, entity, arg_min(seen_at, place) AS started_at, count(*) AS pages,
+       count(*) FILTER (n IS NULL) AS unreadable_pages, coalesce(sum(n), 0)::BIGINT AS records,
+       bool_and(fits AND n IS NOT NULL) AND coalesce(max_by(coalesce(n, page_size) < page_size, place), false) AS complete
+FROM checked GROUP BY instance, entity, poll
+"""
+
+
+def _instant(field: str) -> str:
+    text = f"record->>'$.{field}.value'"
+    return f"CASE WHEN regexp_full_match({text}, '{UTC_TEXT}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+
+
+TASK_BACKLOG_SQL = "WITH " + RECORDS_CTE + f""",
+tasks AS (
+    SELECT coalesce(record->>'$.assignment_group.display_value', '') AS assignment_group,
+           {_instant('opened_at')} AS opened_at, {_instant('closed_at')} AS closed_at, {_instant('due_date')} AS due_date
+    FROM occurrences WHERE entity = 'task'
+    QUALIFY row_number() OVER (PARTITION BY sys_id ORDER BY {LATEST_ORDER}) = 1
+), valid AS (
+    SELECT * FROM tasks WHERE opened_at IS NOT NULL AND (closed_at IS NULL OR closed_at >= opened_at)
+), days AS (
+    SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 1 DAY)) AS DATE) AS day
+), grid AS (
+    SELECT * FROM days, (SELECT DISTINCT assignment_group FROM valid)
+)
+SELECT day, assignment_group, count(*) FILTER (CAST(opened_at AS DATE) = day) AS opened, count(*) FILTER (CAST(closed_at AS DATE) = day) AS closed,
+       count(*) FILTER (opened_at < day + 1 AND (closed_at IS NULL OR closed_at >= day + 1)) AS open_at_end,
+       count(*) FILTER (opened_at < day + 1 AND (closed_at IS NULL OR closed_at >= day + 1) AND due_date < day + 1) AS overdue_at_end
+FROM grid JOIN valid USING (assignment_group) GROUP BY ALL
+"""
+
+
 REFERENCE_SQL = {
+    "ticket_poll_audit": TICKET_POLL_AUDIT_SQL,
+    "task_backlog": TASK_BACKLOG_SQL,
     "sla_breaches_by_group": SLA_BREACHES_BY_GROUP_SQL,
     "sla_breach_rates": SLA_BREACH_RATES_SQL,
     "ticket_records": TICKET_RECORDS_SQL,

@@ -12,9 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsledger.functions.readings import MEBIBYTE, finite_reading, host_status, is_down
 from opsledger.functions.time import format_duration, from_epoch_millis, month_start, whole_seconds_between
+from opsledger.sources.records import unwrap_records
 
 # Output column and the datapoint name it is read from, in output order.
 SERIES_READINGS = [
@@ -189,6 +191,42 @@ def choose_interfaces(listed: DataFrame) -> DataFrame:
     return wide.select(*cols).unionByName(narrow_only.select(*cols))
 
 
+PROPERTIES = T.ArrayType(T.StructType().add("name", "string").add("value", "string"))
+LISTED_DEVICE = (T.StructType().add("device_id", "long").add("name", "string").add("display_name", "string")
+                 .add("system_properties", PROPERTIES).add("inherited_properties", PROPERTIES))
+
+
+def listed_devices(pages: DataFrame) -> DataFrame:
+    """Devices of a listing whose pages are JSON texts in ``body``: ``{"data": {"total": ..., "items": [...]}}``.
+
+    Raises if the pages hold fewer different devices than the largest ``total`` they state.
+    """
+    devices = unwrap_records(pages, path="data.items", schema=LISTED_DEVICE).select("record.*").dropDuplicates(["device_id"])
+    total = pages.select(F.max(F.get_json_object("body", "$.data.total").cast("bigint"))).first()[0] or 0
+    found = devices.count()
+    if found < total:
+        raise ValueError(f"the device listing holds {found} of {total} devices")
+    return devices
+
+
+def device_inventory(devices: DataFrame) -> DataFrame:
+    """Host name, customer codes and group paths of each device as columns.
+
+    The host name is the first one stored. Codes are trimmed and in upper case, group paths as
+    written; both lists are sorted, without blanks and repeats.
+    """
+    def values(properties: str, name: str) -> Column:
+        return F.transform(F.filter(F.coalesce(properties, F.array()), lambda x: (x["name"] == name) & x["value"].isNotNull()), lambda x: x["value"])
+
+    def tidy(texts: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(texts, lambda x: F.trim(x) != "")))
+
+    groups = F.flatten(F.transform(values("system_properties", "system.staticgroups"), lambda x: F.split(x, ",")))
+    codes = F.transform(values("inherited_properties", "cmdb.customer_code"), lambda x: F.upper(F.trim(x)))
+    return devices.select("device_id", "name", "display_name", F.get(values("system_properties", "system.hostname"), F.lit(0)).alias("hostname"),
+                          tidy(codes).alias("customer_codes"), tidy(groups).alias("group_paths"))
+
+
 def filter_devices(devices: DataFrame, customer_code: str, groups: Iterable[str]) -> DataFrame:
     """Devices whose inherited ``cmdb.customer_code`` equals the code (surrounding spaces
     and case ignored) and whose ``system.staticgroups`` lists one of the groups exactly."""
@@ -349,6 +387,47 @@ def open_outages(outages: DataFrame) -> DataFrame:
     return outages.filter("is_open")
 
 
+def outage_alerts(outages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Outages with the number, highest severity and first of the alerts that started during them.
+
+    An interval join by day: an outage stands in every day it touches, an alert in that of its
+    start. Both meet on device and day, so a device with a long history is spread over tasks.
+    """
+    day = lambda c: F.to_date(F.col(c))
+    spans = outages.select("device_id", "down_at", "up_at", F.explode(F.sequence(day("down_at"), day("up_at"))).alias("day"))
+    raised = starts.select(F.col("device_id").alias("of"), day("started_at").alias("on"), "alert_id", "started_at", "max_severity")
+    met = spans.join(raised, (F.col("device_id") == F.col("of")) & (F.col("day") == F.col("on")) & F.col("started_at").between(F.col("down_at"), F.col("up_at")))
+    found = met.groupBy("device_id", "down_at").agg(
+        F.count("*").alias("alerts"), F.max("max_severity").alias("max_severity"), F.min(F.struct("started_at", "alert_id")).alias("first"))
+    return outages.join(found, ["device_id", "down_at"], "left").select(
+        "device_id", "down_at", "up_at", "duration_s", F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), "max_severity",
+        F.col("first.alert_id").alias("first_alert_id"), whole_seconds_between(F.col("down_at"), F.col("first.started_at")).cast("bigint").alias("alerted_after_s"))
+
+
+PEAK_PERCENT = 95
+PEAK_READINGS = {"out_octets": "p95_out_octets", "in_octets": "p95_in_octets", "out_utilization_percent": "p95_out_utilization", "in_utilization_percent": "p95_in_utilization"}
+
+
+def interface_peaks(pages: DataFrame, instances: DataFrame) -> DataFrame:
+    """Exact 95th percentile of each reading per chosen interface and UTC month.
+
+    Equal readings are counted first; the percentile is the smallest reading whose rank, with
+    repeats, reaches 95 of 100 parts of all readings. Ranks are whole numbers, so no rounding
+    moves them. Only finite numbers count; without any the percentile is NULL.
+    """
+    chosen = chosen_interfaces(instances).select("instance_id", F.col("device_id").alias("device"))
+    samples = series_samples(pages_of(pages, chosen)).join(chosen, "instance_id").withColumn("month", month_start(F.col("ts")))
+    readings = F.explode(F.array(*(F.struct(F.lit(out).alias("reading"), finite_reading(F.col(c)).alias("value")) for c, out in PEAK_READINGS.items())))
+    key = ["device", "instance_id", "month"]
+    counted = samples.select(*key, readings.alias("r")).groupBy(*key, "r.reading", "r.value").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*key, "reading")
+    known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    ranked = counted.withColumn("rank", F.sum(known).over(group.orderBy(F.col("value").asc_nulls_first()))).withColumn("of", F.sum(known).over(group))
+    peak = lambda out: F.min(F.when((F.col("reading") == out) & (F.col("rank") * 100 >= F.col("of") * PEAK_PERCENT), F.col("value"))).alias(out)
+    peaks = ranked.groupBy(*key).agg((F.sum("n") / len(PEAK_READINGS)).cast("bigint").alias("samples"), *map(peak, PEAK_READINGS.values()))
+    return peaks.withColumnRenamed("device", "device_id")
+
+
 def outage_summary(outages: DataFrame) -> DataFrame:
     """Per device and month, the outages as time-ordered text, with counts and downtime."""
     fmt = "MM/dd/yyyy HH:mm:ss"

@@ -265,8 +265,12 @@ class UpsertTable:
 
 def _fitted(rows: DataFrame, target: T.StructType) -> DataFrame:
     """``rows`` with the columns of ``target``, NULL where they have none."""
-    return rows.select(*[(F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType)
-                         .alias(f.name, metadata=f.metadata) for f in target.fields])
+    def column(f: T.StructField) -> Column:
+        if f.name not in rows.columns:
+            return F.lit(None).cast(f.dataType)
+        same = rows.schema[f.name].dataType.simpleString() == f.dataType.simpleString()  # but for whether elements may be NULL
+        return F.col(f"`{f.name}`") if same else F.col(f"`{f.name}`").cast(f.dataType)
+    return rows.select(*[column(f).alias(f.name, metadata=f.metadata) for f in target.fields])
 
 
 def merge_by_key(current: DataFrame, batch: DataFrame, keys: Sequence[str],

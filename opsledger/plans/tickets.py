@@ -13,6 +13,7 @@ from opsledger.functions.text import blanks_to_null
 from opsledger.functions.time import LOCAL_ZONE, utc_text_to_instant
 from opsledger.operators import records as rec_ops
 from opsledger.operators import tables
+from opsledger.session import checkpointed
 from opsledger.sources.records import KEY, UPDATED, Entity, entity_records, value_of
 from opsledger.sources.staged import write_staged_batches
 
@@ -125,36 +126,86 @@ def update_target(target: DataFrame, versions: DataFrame, entity: Entity, loaded
 # --------------------------------------------------------------------------- snapshot
 
 
+POLL_ORDER = ("instance", "entity", "fetched_at", "page_offset", "page_id")
+
+
+def page_records(body: str = "body") -> Column:
+    """Number of records on a page; NULL unless it is a JSON object whose ``result`` is an array."""
+    return F.size(F.try_variant_get(F.try_parse_json(body), "$.result", "array<variant>"))
+
+
+def numbered_polls(pages: DataFrame) -> DataFrame:
+    """Page columns without the body, ``records`` on each page and the number of its ``poll``.
+
+    A poll begins at a desk's first page and at each page with offset 0, and its pages may be
+    fetched minutes apart, so only their order tells polls apart. All pages of a desk share one
+    key; they are dealt out by ranges, starts are counted within each range, and every range
+    goes on from the sum of those before it.
+    """
+    seen = pages.select(*POLL_ORDER, "page_size", F.when(page_records() >= 0, page_records()).alias("records"))
+    ranged = checkpointed(seen.repartitionByRange(*POLL_ORDER).withColumn("range", F.spark_partition_id()))
+    starts = F.count_if(F.col("page_offset") == 0)
+    earlier = Window.partitionBy("instance", "entity").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("instance", "entity", "range").agg(starts.alias("starts")).select(
+        "instance", "entity", "range", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("range", "instance", "entity").orderBy("fetched_at", "page_offset", "page_id").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.withColumn("own", starts.over(within))
+    return counted.join(before, ["instance", "entity", "range"]).withColumn("poll", F.col("before") + F.col("own")).drop("range", "before", "own")
+
+
 def poll_audit(pages: DataFrame) -> DataFrame:
-    """One row per poll (desk, entity, fetch time) and whether it is complete.
+    """One row per poll: its first page, desk, entity, start, pages, unreadable pages, records and
+    whether it is complete.
 
-    Offsets advance by the records a page returned, so a poll is complete when its
-    first page starts at offset 0, every later page starts where the previous one
-    ended, every body parses, and its last page is short (fewer records than the
-    page size) - a full last page means more pages were due. The window is
-    partitioned by poll, whose pages are few.
+    Offsets advance by the records a page returned, so a poll is complete when every page is
+    readable and starts where the earlier ones ended, and the last one is short: a full last
+    page means that more were due.
     """
-    poll = ["instance", "entity", "fetched_at"]
-    n = F.json_array_length(F.get_json_object("body", "$.result"))
-    per_page = pages.select(*poll, "page_offset", "page_size", n.alias("n"))
-    w = Window.partitionBy(*poll).orderBy("page_offset")
-    expected = F.coalesce(F.lag(F.col("page_offset") + F.col("n")).over(w), F.lit(0))
-    checked = per_page.withColumn("_ok", F.coalesce(F.col("page_offset") == expected, F.lit(False)))
+    poll = ["instance", "entity", "poll"]
+    order = Window.partitionBy(*poll).orderBy("fetched_at", "page_offset", "page_id")
+    due = F.coalesce(F.sum("records").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    checked = numbered_polls(pages).withColumn("in_place", F.col("page_offset") == due)
+    place = F.struct("fetched_at", "page_offset", "page_id")
     polls = checked.groupBy(*poll).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.bool_and("_ok").alias("_contiguous"),
-        F.count_if(F.col("n").isNull()).alias("_unreadable"),
-        F.max_by(F.col("n") < F.col("page_size"), F.col("page_offset")).alias("_last_short"),
-    )
-    complete = F.col("_contiguous") & (F.col("_unreadable") == 0) & F.coalesce(F.col("_last_short"), F.lit(False))
-    return polls.select(*poll, "pages", complete.alias("complete"))
+        F.min(place).alias("first"), F.count("*").alias("pages"), F.count_if(F.col("records").isNull()).alias("unreadable_pages"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.bool_and("in_place").alias("in_place"),
+        F.max_by(F.col("records") < F.col("page_size"), place).alias("short"))
+    complete = (F.col("unreadable_pages") == 0) & F.col("in_place") & F.coalesce("short", F.lit(False))
+    return polls.select(F.col("first.page_id").alias("first_page_id"), "instance", "entity", F.col("first.fetched_at").alias("started_at"),
+                        "pages", "unreadable_pages", "records", complete.alias("complete"))
 
 
 def assert_complete_polls(pages: DataFrame, show: int = 10) -> None:
     """Fail on a poll with a failed or missing page, rather than writing a shorter snapshot."""
     bad = poll_audit(pages).filter(~F.col("complete")).limit(show).collect()
     if bad:
-        raise ValueError(f"incomplete service-desk polls, e.g. {[tuple(r[:3]) for r in bad]}")
+        raise ValueError(f"incomplete service-desk polls, e.g. {[(r.instance, r.entity, r.started_at) for r in bad]}")
+
+
+def task_backlog(tasks: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Tasks opened, closed, open and overdue at the end of each UTC day, per assignment group.
+
+    ``tasks`` has ``assignment_group``, ``opened_at``, ``closed_at`` and ``due_date``. A task is
+    two events, one more open and one fewer, and two for being overdue; a day's balance is the
+    sum of all events up to it. So no row is made for each task and day. Events before ``first``
+    only count towards the balance it starts with.
+    """
+    day = lambda c: F.greatest(F.to_date(c), F.lit(first - dt.timedelta(days=1)))
+    valid = tasks.where(F.col("opened_at").isNotNull() & (F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("opened_at"))))
+    late = F.greatest("opened_at", "due_date")
+    was_late = F.col("due_date").isNotNull() & (F.col("closed_at").isNull() | (F.to_date("closed_at") >= F.to_date(late)))
+    event = lambda at, opened, closed, overdue: F.struct(at.alias("day"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"), F.lit(overdue).alias("overdue"))
+    events = F.array(event(day("opened_at"), 1, 0, 0), F.when(F.col("closed_at").isNotNull(), event(day("closed_at"), 0, 1, 0)),
+                     F.when(was_late, event(day(late), 0, 0, 1)), F.when(was_late & F.col("closed_at").isNotNull(), event(day("closed_at"), 0, 0, -1)))
+    daily = valid.select("assignment_group", F.inline(F.filter(events, lambda x: x.isNotNull()))).where(F.col("day") <= F.lit(last)).groupBy("assignment_group", "day").agg(
+        *(F.sum(c).alias(c) for c in ("opened", "closed", "overdue")))
+    days = F.explode(F.sequence(F.lit(first - dt.timedelta(days=1)), F.lit(last))).alias("day")
+    grid = valid.select("assignment_group").distinct().select("assignment_group", days)
+    filled = grid.join(daily, ["assignment_group", "day"], "left").na.fill(0, ["opened", "closed", "overdue"])
+    so_far = Window.partitionBy("assignment_group").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(
+        "day", "assignment_group", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_at_end"),
+        F.sum("overdue").over(so_far).alias("overdue_at_end")).where(F.col("day") >= F.lit(first))
 
 
 def snapshot_rows(pages: DataFrame, entity: Entity) -> DataFrame:

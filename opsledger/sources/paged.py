@@ -8,20 +8,21 @@ apply and a job never ends with a silently shorter table.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable, Iterator
-from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # fetch(offset, limit) -> list of records (tuples in schema order, or dicts by name); an empty
 # list or None ends the table (the API's "not found" for offsets past the end).
 PageFetch = Callable[[int, int], list | None]
-# fetch(instance_id, start, end, params) -> {"data": {...}, "nextPageParams": str | None}
-SeriesFetch = Callable[[int, int, int, str | None], dict]
+# fetch(instance row, start, end, params) -> {"data": {...}, "nextPageParams": str | None}
+SeriesFetch = Callable[[dict, int, int, str | None], dict]
 
 
 def read_paged(spark: SparkSession, fetch: PageFetch, schema: T.StructType | str, page_size: int,
@@ -64,46 +65,42 @@ def read_paged(spark: SparkSession, fetch: PageFetch, schema: T.StructType | str
     return spark.read.format(name).load()
 
 
-SERIES_PAGE_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("instance_id", T.LongType()),
-    T.StructField("page_no", T.IntegerType()),
-    T.StructField("data", T.StructType([
-        T.StructField("datapoints", T.ArrayType(T.StringType())),
-        T.StructField("time", T.ArrayType(T.LongType())),
-        T.StructField("values", T.ArrayType(T.ArrayType(T.StringType()))),
-    ])),
-    T.StructField("next_page_params", T.StringType()),
-])
+FETCHED_PAGE = "page_no int, fetched_at timestamp, data struct<datapoints: array<string>, time: array<bigint>, values: array<array<string>>>, next_page_params string"
 
 
 def read_series_pages(instances: DataFrame, fetch: SeriesFetch, start: int, end: int) -> DataFrame:
-    """For every ``(device_id, instance_id)`` row, the series pages of ``[start, end]``
-    (epoch seconds), following ``nextPageParams`` until it is empty.
+    """All series pages of ``[start, end]`` (epoch seconds) for every row of ``instances``.
 
-    Runs in parallel over the instance rows with ``mapInPandas``; each output row is
-    one page, numbered from 0 within its instance, ready for ``explode_series``.
+    ``instances`` has ``device_id``, ``datasource_id`` and ``instance_id``; ``fetch`` gets the
+    whole row and may use further columns. Each task follows the chains of its instances, page
+    by page, and holds one page at a time. A page that can't be fetched raises, which fails the
+    job once Spark has retried the task. Returns the columns of landed series pages: ids follow
+    from the instance, the range, the page and its fetch time.
     """
-    def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+        arrow = to_arrow_schema(schema)
         for batch in batches:
-            out: list[dict[str, Any]] = []
-            for device_id, instance_id in zip(batch["device_id"], batch["instance_id"]):
+            for instance in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                ids = {k: instance[k] for k in keys}
                 params, page_no = None, 0
-                while True:
-                    page = fetch(int(instance_id), start, end, params)
-                    data = page.get("data") or {}
+                while params is not None or not page_no:
+                    page = fetch(instance, start, end, params)
                     params = page.get("nextPageParams") or None
-                    out.append({"device_id": int(device_id), "instance_id": int(instance_id),
-                                "page_no": page_no,
-                                "data": {"datapoints": list(data.get("datapoints") or []),
-                                         "time": [int(t) for t in data.get("time") or []],
-                                         "values": [list(v) for v in data.get("values") or []]},
-                                "next_page_params": params})
+                    data = {k: (page.get("data") or {}).get(k) or [] for k in ("datapoints", "time", "values")}
+                    yield pa.RecordBatch.from_pylist([{
+                        **ids, "page_no": page_no, "fetched_at": dt.datetime.now(dt.timezone.utc), "data": data, "next_page_params": params}], arrow)
                     page_no += 1
-                    if params is None:
-                        break
-            yield pd.DataFrame(out, columns=SERIES_PAGE_SCHEMA.names)
-    return instances.select("device_id", "instance_id").mapInPandas(pages, SERIES_PAGE_SCHEMA)
+
+    keys = ["device_id", "datasource_id", "instance_id"]
+    schema = T.StructType.fromDDL(", ".join([*(f"{k} bigint" for k in keys), FETCHED_PAGE]))
+    # Waiting for the service is the slow part, so instances are spread over all tasks.
+    found = instances.repartition("instance_id").mapInArrow(pages, schema)
+    chain = [F.lit(start), F.lit(end), F.col("instance_id")]
+    return found.select(
+        F.xxhash64(*chain, "page_no", "fetched_at").alias("page_id"), F.xxhash64(*chain).alias("request_id"), *keys,
+        F.lit(start).cast("bigint").alias("range_start"), F.lit(end).cast("bigint").alias("range_end"),
+        "page_no", "fetched_at", "data", "next_page_params")
 
 
 def record_json(record: dict) -> str:

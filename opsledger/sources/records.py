@@ -92,11 +92,17 @@ HEADER_SCHEMA = T.StructType([
 def unwrap_records(pages: DataFrame, body: str = "body", path: str = "result",
                    schema: T.DataType = T.StringType(), keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the array at ``path`` in each page body, with its 0-based
-    ``position``. ``schema`` is the element type (a string keeps each element as JSON text).
+    ``position``. ``path`` may lead through objects (``data.items``); an empty one means that the
+    body is the array. ``schema`` is the element type (a string keeps each element as JSON text).
     A page that can't be read, or has no such array, raises: none is lost silently."""
-    page_schema = T.StructType([T.StructField(path, T.ArrayType(schema))])
+    page_schema: T.DataType = T.ArrayType(schema)
+    for name in reversed(path.split(".") if path else []):
+        page_schema = T.StructType([T.StructField(name, page_schema)])
     unreadable = F.raise_error(F.concat(F.lit(f"page without a readable {path}: "), F.coalesce(F.substring(body, 1, 200), F.lit("NULL"))))
-    parsed = F.coalesce(F.from_json(F.col(body), page_schema)[path], unreadable)
+    found = F.from_json(F.col(body), page_schema)
+    for name in path.split(".") if path else []:
+        found = found[name]
+    parsed = F.coalesce(found, unreadable)
     return pages.select(*keep, F.posexplode(parsed).alias("position", "record"))
 
 

@@ -10,6 +10,7 @@ from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
 from opsledger.sources.paged import read_paged, read_series_pages
 from opsledger.sources.records import unwrap_records
+from opsledger.sources.tables import SERIES_PAGES_SCHEMA
 from opsledger.sources.staged import read_staged_batches, write_staged_batches
 
 RECORDS = [(i, f"name-{i}") for i in range(47)]
@@ -33,22 +34,31 @@ def test_a_failed_page_fails_the_read(spark):
 
 
 def test_series_pages_follow_next_params(spark):
-    def fetch(instance_id, start, end, params):
+    def fetch(instance, start, end, params):
         page = int(params or 0)
         times = [start * 1000 + (page * 2 + i) * 60000 for i in range(2)]
         return {"data": {"datapoints": ["idleInterval"], "time": times, "values": [["5"], ["500"]]},
                 "nextPageParams": str(page + 1) if page < 2 else None}
-    instances = spark.createDataFrame([(1, 11), (2, 21)], "device_id long, instance_id long")
+    instances = spark.createDataFrame([(1, 7, 11), (2, 7, 21)], "device_id long, datasource_id long, instance_id long")
     pages = read_series_pages(instances, fetch, 1704067200, 1706745600)
     assert pages.count() == 6
     assert sorted(r.page_no for r in pages.filter("instance_id = 11").collect()) == [0, 1, 2]
-    samples = mon.latest_samples(
-        mon.explode_series(pages.selectExpr("*", "instance_id * 100 + page_no AS page_id",
-                                            "CAST(10 AS BIGINT) AS datasource_id",
-                                            "current_timestamp() AS fetched_at")))
+    assert pages.columns == SERIES_PAGES_SCHEMA.names
+    mon.assert_no_gaps(pages)
+    samples = mon.series_samples(pages)
     assert samples.count() == 12
 
 
+def test_a_series_page_that_cannot_be_fetched_fails_the_job(spark):
+    def fetch(instance, start, end, params):
+        if params:
+            raise OSError("second page failed")
+        return {"data": {}, "nextPageParams": "1"}
+    instances = spark.createDataFrame([(1, 7, 11)], "device_id long, datasource_id long, instance_id long")
+    with pytest.raises(Exception, match="second page failed"):
+        read_series_pages(instances, fetch, 0, 1).collect()
+
+
 def test_staged_batches_read_both_layouts_and_refuse_gaps(spark, scratch):
     folder = os.path.join(scratch, "staged")
     os.makedirs(folder)
