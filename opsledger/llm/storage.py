@@ -20,7 +20,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     than a checkpoint of rows, and later steps read only the columns they use.
     """
     path = run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _PATHS[table] = path
     return table
