@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "Australia/Sydney"
 UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 MODIFIED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{7}$"
+SHORT_MODIFIED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,7})?Z?$"
 
 
 def utc_text_to_ntz(col: Column) -> Column:
@@ -51,6 +52,13 @@ def parse_modified_at(col: Column) -> Column:
     return F.when(head.rlike(MODIFIED_PATTERN), rounded)
 
 
+def parse_any_modified_at(col: Column) -> Column:
+    """As ``parse_modified_at``, but the fraction may have fewer digits or be absent, and a Z may follow."""
+    head = F.substring(col, 1, 27)
+    fraction = F.rpad(F.regexp_extract(head, r"\.(\d+)", 1), 7, "0")
+    return F.when(head.rlike(SHORT_MODIFIED_PATTERN), parse_modified_at(F.concat(F.substring(head, 1, 19), F.lit("."), fraction)))
+
+
 def utc_offset_text(col: Column) -> Column:
     """Text from character 28 on: ``''`` for a shorter string, NULL for NULL."""
     return F.substring(col, 28, 34)

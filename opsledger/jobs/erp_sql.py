@@ -12,8 +12,12 @@ CASE WHEN regexp_full_match(substr(SystemModifiedAt, 1, 27), '\\d{4}-\\d{2}-\\d{
                  ELSE INTERVAL 0 MICROSECOND END
 END"""
 
+# The same with fewer fraction digits, or none, and perhaps a Z behind them.
+FULL_TEXT = """(CASE WHEN regexp_full_match(substr(SystemModifiedAt, 1, 27), '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,7})?Z?')
+     THEN substr(SystemModifiedAt, 1, 19) || '.' || rpad(regexp_extract(substr(SystemModifiedAt, 20, 8), '\\d+'), 7, '0') END)"""
+
 ACCOUNT_VERSION_MAXIMA_SQL = f"""
-SELECT company, "No", max({MODIFIED_EXPR}) AS max_modified,
+SELECT company, "No", max({MODIFIED_EXPR.replace('SystemModifiedAt', FULL_TEXT)}) AS max_modified,
        max(timezone('UTC', adf_pipeline_run_time)) AS max_run_time, count(*) AS versions
 FROM account_versions GROUP BY company, "No"
 """
@@ -107,14 +111,14 @@ def job_dimension_sql(ordered: bool = False) -> str:
     return "WITH " + latest_versions_cte("job_card_versions", "latest", ordered) + f""",
 combined AS ({branches})
 SELECT job_identifier, source_origin, source_code,
-       nullif(Description, '') AS job_description,
+       CASE WHEN trim(Description) <> '' THEN Description END AS job_description,
        coalesce(bill_to, 'Not Available') AS bill_to_customer_number,
        coalesce(sell_to, 'Not Available') AS sell_to_customer_number,
        coalesce(company_code, 'Not Available') AS company_code,
        coalesce(division_code, 'Not Available') AS division_code,
-       nullif(Status, '') AS job_status,
-       nullif(Creation_Date, '') AS created_at,
-       nullif(Ending_Date, '') AS ended_at,
+       CASE WHEN trim(Status) <> '' THEN Status END AS job_status,
+       CASE WHEN trim(Creation_Date) <> '' THEN Creation_Date END AS created_at,
+       CASE WHEN trim(Ending_Date) <> '' THEN Ending_Date END AS ended_at,
        coalesce(modified, TIMESTAMP '9999-01-01 00:00:00') AS last_modified_at,
        coalesce(CASE WHEN SystemModifiedAt IS NULL THEN NULL ELSE substr(SystemModifiedAt, 28, 34) END,
                 'Not Available') AS last_modified_utc_offset,

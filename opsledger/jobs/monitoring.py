@@ -230,15 +230,15 @@ def network_report(spark: SparkSession, root: str, target: str | None = None) ->
     return rows
 
 
-def load_network_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Append report records (metrics serialised as JSON) in one commit; returns what landed."""
+def load_network_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append report records (metrics serialised as JSON) to ``target`` (a new table by default) in one
+    commit; returns the rows of this run."""
     rows = network_report_rows(spark, root)
     payload = F.struct(*[F.col(c) for c in plans.REPORT_METRICS])
-    records = rows.select(
+    records = checkpointed(rows.select(
         F.col("report_id"), F.col("name").alias("report_name"),
         payload_to_json(payload).alias("report_data"),
         fixed_time(REPORT_LOADED_AT).alias("timestamp"),
-    )
-    path = run_dir(spark, "report_records")
-    records.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    ))
+    records.write.mode("append").parquet(target or run_dir(spark, "report_records"))
+    return records

@@ -220,22 +220,23 @@ def warehouse_query(spark: SparkSession, root: str, sql: str = PAGES_PER_DESK_SQ
     return read_query(spark, sql, {"ticket_pages": _pages(spark, root)})
 
 
-def export_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Daily full snapshot of the task table as dated JSON Lines; returns what was written."""
+def export_snapshot(spark: SparkSession, root: str, target: str | None = None, run_at: dt.datetime = SNAPSHOT_RUN_AT) -> DataFrame:
+    """Daily full snapshot of the task table as dated JSON Lines below ``target`` (a new folder by
+    default); a rerun overwrites that day's. Returns what was written."""
     pages = _pages(spark, root).filter(F.col("entity") == TASK.name)
     plans.assert_complete_polls(pages)
     rows = plans.snapshot_rows(pages, TASK)
-    path = plans.snapshot_path(run_dir(spark, "snapshots"), TASK, SNAPSHOT_RUN_AT)
+    path = plans.snapshot_path(target or run_dir(spark, "snapshots"), TASK, run_at)
     plans.write_snapshot(rows, path)
     return spark.read.schema(rows.schema).json(path).select(*rows.columns)
 
 
-def load_sla_records(spark: SparkSession, root: str) -> DataFrame:
-    """Append SLA records (task id, start, end, status) in one commit; returns what landed."""
-    rows = plans.sla_records(_pages(spark, root), SLA)
-    path = run_dir(spark, "sla_records")
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def load_sla_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append SLA records (task id, start, end, status) to ``target`` (a new table by default) in one
+    commit; returns the rows of this run."""
+    rows = checkpointed(plans.sla_records(_pages(spark, root), SLA))
+    rows.write.mode("append").parquet(target or run_dir(spark, "sla_records"))
+    return rows
 
 
 def load_task_records(spark: SparkSession, root: str) -> DataFrame:

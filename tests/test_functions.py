@@ -64,6 +64,14 @@ def test_modified_at_rounds_half_up_and_ignores_offset(spark):
     assert one(spark, time.parse_modified_at, "2023-12-31T23:59:59.9999995Z") == dt.datetime(2024, 1, 1)
     assert one(spark, time.parse_modified_at, "2024-01-01T00:00:00Z") is None
     assert one(spark, time.parse_modified_at, "2024-01-01T00:00:00.123Z") is None
+
+
+def test_short_modified_times(spark):
+    parse = lambda text: one(spark, time.parse_any_modified_at, text)
+    assert parse("2024-01-22T22:22:00.511Z") == dt.datetime(2024, 1, 22, 22, 22, 0, 511000)
+    assert parse("2024-01-22T22:22:00Z") == parse("2024-01-22T22:22:00") == dt.datetime(2024, 1, 22, 22, 22)
+    assert parse("2024-01-01T00:00:00.1234567+10:00") == dt.datetime(2024, 1, 1, 0, 0, 0, 123457)
+    assert parse("2024-01-01T00:00:00.5+10:00") is parse("2024-02-30T00:00:00Z") is parse("") is None
     assert one(spark, time.parse_modified_at, "") is None
     assert one(spark, time.parse_modified_at, None) is None
 

@@ -194,3 +194,24 @@ def test_task_table_is_loaded_and_its_layout_read_back(spark, tables_root, scrat
     assert (layout["sys_id"].role, layout["sys_id"].max_length, layout["sys_id"].nullable) == ("key", 190, False)
     assert layout["DataTimeStamp"].data_type == "TIMESTAMP_NTZ" and layout["number_value"].max_length is None
     assert not {"fetched_at", "bucket"} & set(layout)
+
+
+def test_loads_keep_earlier_runs_and_snapshots_replace_the_day(spark, tables_root, scratch):
+    from opsledger.jobs import monitoring
+    from opsledger.jobs import tickets as jobs
+    root = f"{tables_root}/sf0.001"
+    for job in (jobs.load_sla_records, monitoring.load_network_reports):
+        once = job(spark, root, f"{scratch}/{job.__name__}").count()
+        assert job(spark, root, f"{scratch}/{job.__name__}").count() == once
+        assert spark.read.parquet(f"{scratch}/{job.__name__}").count() == 2 * once
+    days = [jobs.SNAPSHOT_RUN_AT, jobs.SNAPSHOT_RUN_AT, jobs.SNAPSHOT_RUN_AT - dt.timedelta(days=1)]
+    counts = {jobs.export_snapshot(spark, root, f"{scratch}/snapshots", day).count() for day in days}
+    assert len(counts) == 1
+    assert spark.read.json(f"{scratch}/snapshots/*/*/*/*").count() == 2 * counts.pop()
+
+
+def test_a_poll_may_take_minutes(spark):
+    pages = [page(1, "task", at(1), [task("a", "2024-02-01 00:00:00")] * 2, offset=0, size=2),
+             page(2, "task", at(1) + dt.timedelta(minutes=3), [task("b", "2024-02-01 00:00:00")], offset=2, size=2)]
+    (row,) = plans.poll_audit(spark.createDataFrame(pages, PAGES)).collect()
+    assert (row.first_page_id, row.pages, row.records, row.complete) == (1, 2, 3, True)
