@@ -21,7 +21,7 @@ from opsledger.llm.text import small_batches, split_words
 from opsledger.sources.tables import read_table
 
 # Largest share of word characters that may lie in repeats of n words, by n.
-MAX_COVERAGE = {5: 0.35, 7: 0.325, 10: 0.30}
+MAX_COVERAGE = {5: 0.25, 7: 0.22, 10: 0.20}
 MAX_LINE_COVERAGE = 0.30
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

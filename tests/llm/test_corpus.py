@@ -94,6 +94,20 @@ def test_repeated_passage_is_rejected_by_coverage():
     assert all(0.28 < x < 0.40 for x in twice) and once == [0.0, 0.0]
 
 
+def test_coverage_rejects_what_the_base_rule_passes(spark):
+    passage = prose(8, 46)
+    texts = [(1, f"{passage} {prose(9, 100)} {passage}"), (2, f"{prose(11, 46)} {prose(9, 100)} {prose(12, 46)}")]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in repetition.repetition_rules(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    assert got == {1: (False, False), 2: (False, True)}
+
+
+def test_clashing_columns_come_back_unchanged(odd_docs):
+    docs = odd_docs.withColumn("_row_number", F.lit(7)).withColumn("copies", F.lit("x"))
+    for kept in (mixing.mixed(docs), radix.one_of_each_text(docs), simhash.one_of_each_group(docs)):
+        assert kept.columns == docs.columns
+        assert {(r._row_number, r.copies) for r in kept.collect()} == {(7, "x")}
+
+
 def test_mix_meets_its_targets(odd_docs, no_docs):
     rows = mixing.mix_sources(odd_docs).collect()
     again = mixing.mix_sources(odd_docs.repartition(7)).collect()
