@@ -39,6 +39,16 @@ def null_if_empty(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
+def parse_boolean(col: Column) -> Column:
+    """``true`` or ``false`` in any case as a boolean; any other text gives NULL."""
+    return F.when(F.lower(col) == "true", True).when(F.lower(col) == "false", False)
+
+
+def parse_decimal(col: Column) -> Column:
+    """A plain decimal number (sign, digits, perhaps a point and more digits); any other text gives NULL."""
+    return F.when(col.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), col.try_cast("double"))
+
+
 def fill_default(col: Column, default: str = NOT_AVAILABLE, blank_is_null: bool = False) -> Column:
     """Replace NULL (and, optionally, blank text) by a default."""
     return F.coalesce(null_if_blank(col) if blank_is_null else col, F.lit(default))

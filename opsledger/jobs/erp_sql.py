@@ -133,7 +133,24 @@ ACCOUNT_DIMENSION_ORDERED_SQL = account_dimension_sql(ordered=True)
 JOB_DIMENSION_SQL = job_dimension_sql()
 JOB_DIMENSION_ORDERED_SQL = job_dimension_sql(ordered=True)
 
+JOB_REFERENCE_GAPS_SQL = "WITH " + latest_versions_cte("job_card_versions", "latest", True) + """,
+used AS (
+    SELECT company, "No", modified, unnest(['Bill_to_Customer_No', 'Sell_to_Customer_No', 'Global_Dimension_1_Code', 'Global_Dimension_2_Code']) AS field,
+           unnest([Bill_to_Customer_No, Sell_to_Customer_No, Global_Dimension_1_Code, Global_Dimension_2_Code]) AS text
+    FROM latest WHERE company IN ('company1', 'company2')
+)
+SELECT company, field, upper(rtrim(coalesce(text, ''))) AS code, count(DISTINCT "No") AS job_cards, max(modified) AS last_modified
+FROM used u
+WHERE CASE field
+      WHEN 'Global_Dimension_1_Code' THEN NOT EXISTS (SELECT 1 FROM dimension_registry WHERE dimension_code = 'ENTITY' AND lower(rtrim(code)) = lower(rtrim(u.text)))
+      WHEN 'Global_Dimension_2_Code' THEN NOT EXISTS (SELECT 1 FROM dimension_registry WHERE dimension_code = 'DIVISION' AND lower(rtrim(code)) = lower(rtrim(u.text)))
+      ELSE NOT EXISTS (SELECT 1 FROM customer_registry WHERE source IN (u.company || '_gl_entries', u.company || '_customer', u.company || '_job_card')
+                       AND lower(rtrim(customer_no)) = lower(rtrim(u.text))) END
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "job_reference_gaps": JOB_REFERENCE_GAPS_SQL,
     "account_version_maxima": ACCOUNT_VERSION_MAXIMA_SQL,
     "account_latest_versions": ACCOUNT_LATEST_VERSIONS_SQL,
     "account_dimension": ACCOUNT_DIMENSION_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.readings import payload_to_json
-from opsledger.functions.time import from_epoch_millis, month_start
+from opsledger.functions.time import from_epoch_millis, month_start, report_month
 from opsledger.operators import monitoring as mon
 from opsledger.operators.tables import UpsertTable, fixed_time
 from opsledger.plans import monitoring as plans
@@ -28,6 +28,8 @@ REPORT_GROUPS = ["Customers/KTX/Network/WAN", "Customers/KTX/Network/Stores"]
 REPORT_MONTH = dt.date(2024, 1, 1)
 REPORT_CUSTOMER_NAME = "Kestrel Trading"
 REPORT_LOADED_AT = dt.datetime(2024, 2, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
+# Run date of the monthly customer review, which covers the month before.
+REVIEW_RUN_DATE = dt.date(2024, 3, 1)
 # Cut-off of the open-alert list.
 ALERTS_AS_OF = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Datasource resolved by the instance lookup job.
@@ -230,6 +232,17 @@ def network_report(spark: SparkSession, root: str, target: str | None = None) ->
     return rows
 
 
+def customer_monthly_review(spark: SparkSession, root: str, target: str | None = None,
+                            run_date: dt.date = REVIEW_RUN_DATE) -> DataFrame:
+    """Service review of every customer for the month before ``run_date``, upserted by customer and month
+    into the table at ``target`` (a new one by default); returns the month's rows."""
+    devices, instances, pages, alerts = _tables(spark, root, "devices", "device_instances", "series_pages", "device_alerts")
+    rows = checkpointed(plans.customer_review(devices, instances, pages, alerts, report_month(run_date)[0]))
+    table = UpsertTable(spark, target or run_dir(spark, "customer_review"), keys=["customer_code", "month"], partition_by="month")
+    table.upsert(rows)
+    return rows
+
+
 def load_network_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append report records (metrics serialised as JSON) to ``target`` (a new table by default) in one
     commit; returns the rows of this run."""

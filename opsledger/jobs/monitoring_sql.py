@@ -350,7 +350,26 @@ FROM sorted
 """
 
 
+CUSTOMER_MONTHLY_REVIEW_SQL = "WITH availability AS (" + DEVICE_AVAILABILITY_SQL + "), outages AS (" + DEVICE_OUTAGES_SQL + "), alerts AS (" + ALERT_COUNTS_SQL + """),
+owned AS (
+    SELECT DISTINCT device_id, upper(trim(p.value)) AS customer_code
+    FROM (SELECT device_id, unnest(inherited_properties) AS p FROM devices) WHERE p.name = 'cmdb.customer_code' AND trim(p.value) <> ''
+), down AS (
+    SELECT device_id, count(*) AS outages, sum(duration_s) AS downtime_s FROM outages WHERE month = DATE '2024-02-01' GROUP BY device_id
+)
+SELECT customer_code, DATE '2024-02-01' AS month, count(*) AS devices,
+       CASE WHEN sum(samples) > 0 THEN 100 - 100 * sum(down_samples) / sum(samples) END AS availability,
+       coalesce(sum(outages), 0)::BIGINT AS outages, coalesce(sum(downtime_s), 0)::BIGINT AS downtime_s,
+       coalesce(sum(alerts), 0)::BIGINT AS alerts, coalesce(sum(critical_alerts), 0)::BIGINT AS critical_alerts,
+       first(device_id ORDER BY downtime_s DESC, device_id) FILTER (outages > 0) AS worst_device_id
+FROM owned LEFT JOIN (SELECT * FROM availability WHERE month = DATE '2024-02-01') USING (device_id)
+LEFT JOIN down USING (device_id) LEFT JOIN (SELECT * FROM alerts WHERE month = DATE '2024-02-01') USING (device_id)
+GROUP BY customer_code
+"""
+
+
 REFERENCE_SQL = {
+    "customer_monthly_review": CUSTOMER_MONTHLY_REVIEW_SQL,
     "outage_alerts": OUTAGE_ALERTS_SQL,
     "interface_peak_usage": INTERFACE_PEAK_USAGE_SQL,
     "active_alerts": ACTIVE_ALERTS_SQL,

@@ -136,6 +136,26 @@ def task_backlog(spark: SparkSession, root: str) -> DataFrame:
     return plans.task_backlog(tasks, *BACKLOG_DAYS)
 
 
+def task_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every task's history as periods of unchanged state, assignment group and assignee."""
+    return plans.state_history(_pages(spark, root), TASK, ("state", "assignment_group", "assigned_to"))
+
+
+def sla_typed_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append current SLAs with typed columns to ``target`` (a new table by default), with one load time.
+
+    Rows with a value that can't be converted go, with their original text, to ``<target>_rejects``.
+    Returns all rows of this run and the fields that failed in each.
+    """
+    rows = checkpointed(plans.typed_slas(_pages(spark, root), SLA))
+    path = (target or run_dir(spark, "typed_slas")).rstrip("/")
+    loaded_at = tables.fixed_time(dt.datetime.now(UTC))
+    rows.where(~F.col("accepted")).withColumn(tables.LOAD_COLUMN, loaded_at).write.mode("append").parquet(f"{path}_rejects")
+    tables.append_rows(rows.where("accepted").drop("bad_fields", "accepted", "original"), path, loaded_at)
+    return rows.select(KEY, "task_id", "stage", "start_time", "end_time", "planned_end_time", "has_breached",
+                       "business_percentage", "bad_fields", "accepted")
+
+
 def sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
     """Breach rate of current SLAs per start month and SLA definition."""
     return plans.sla_breach_rates(_pages(spark, root), SLA)

@@ -291,7 +291,53 @@ FROM grid JOIN valid USING (assignment_group) GROUP BY ALL
 """
 
 
+TASK_STATE_HISTORY_SQL = "WITH " + RECORDS_CTE + """,
+versions AS (
+    SELECT sys_id, updated_at, coalesce(record->>'$.state.value', '') AS state, coalesce(record->>'$.assignment_group.value', '') AS assignment_group,
+           coalesce(record->>'$.assigned_to.value', '') AS assigned_to
+    FROM occurrences WHERE entity = 'task' AND trim(sys_id) <> '' AND updated_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sys_id, updated_at ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+), compared AS (
+    SELECT *, (state, assignment_group, assigned_to) IS DISTINCT FROM lag((state, assignment_group, assigned_to)) OVER (PARTITION BY sys_id ORDER BY updated_at) AS starts FROM versions
+), numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sys_id ORDER BY updated_at) AS period FROM compared
+), periods AS (
+    SELECT sys_id, period, min(updated_at) AS valid_from, any_value(state) AS state, any_value(assignment_group) AS assignment_group,
+           any_value(assigned_to) AS assigned_to, count(*) AS versions
+    FROM numbered GROUP BY sys_id, period
+)
+SELECT sys_id, valid_from, lead(valid_from) OVER (PARTITION BY sys_id ORDER BY period) AS valid_to, state, assignment_group, assigned_to, versions
+FROM periods
+"""
+
+SLA_TIMES = ("start_time", "end_time", "planned_end_time")
+
+SLA_TYPED_LOAD_SQL = "WITH " + RECORDS_CTE + f""",
+latest AS (
+    SELECT * FROM occurrences WHERE entity = 'task_sla'
+    QUALIFY row_number() OVER (PARTITION BY sys_id ORDER BY {LATEST_ORDER}) = 1
+), texts AS (
+    SELECT sys_id, record->>'$.task.value' AS task_id, record->>'$.stage.value' AS stage,
+           {', '.join(f"nullif(trim(record->>'$.{c}.value'), '') AS {c}_text" for c in (*SLA_TIMES, 'has_breached', 'business_percentage'))}
+    FROM latest
+), typed AS (
+    SELECT *, {', '.join(f"CASE WHEN regexp_full_match({c}_text, '{UTC_TEXT}') THEN try_strptime({c}_text, '%Y-%m-%d %H:%M:%S') END AS {c}" for c in SLA_TIMES)},
+           CASE lower(has_breached_text) WHEN 'true' THEN true WHEN 'false' THEN false END AS has_breached,
+           CASE WHEN regexp_full_match(business_percentage_text, '[+-]?[0-9]+([.][0-9]+)?') THEN business_percentage_text::DOUBLE END AS business_percentage
+    FROM texts
+), judged AS (
+    SELECT *, list_filter([{', '.join(f"CASE WHEN {c}_text IS NOT NULL AND {c} IS NULL THEN '{c}' END" for c in sorted((*SLA_TIMES, 'has_breached', 'business_percentage')))}],
+                          lambda x: x IS NOT NULL) AS bad_fields
+    FROM typed
+)
+SELECT sys_id, task_id, stage, start_time, end_time, planned_end_time, has_breached, business_percentage, bad_fields, len(bad_fields) = 0 AS accepted
+FROM judged
+"""
+
+
 REFERENCE_SQL = {
+    "task_state_history": TASK_STATE_HISTORY_SQL,
+    "sla_typed_load": SLA_TYPED_LOAD_SQL,
     "ticket_poll_audit": TICKET_POLL_AUDIT_SQL,
     "task_backlog": TASK_BACKLOG_SQL,
     "sla_breaches_by_group": SLA_BREACHES_BY_GROUP_SQL,

@@ -88,6 +88,21 @@ def reject_invalid_rows(df: DataFrame, schema: T.StructType) -> tuple[DataFrame,
             tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"))
 
 
+def convert_columns(df: DataFrame, converters: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Convert text columns one by one, so that a bad value costs its own row and no other.
+
+    Each converter turns text without surrounding spaces into a value, or NULL when it can't. Blank
+    text is NULL and no fault. ``bad_fields`` names the failing columns in ascending order (empty:
+    none), ``accepted`` says that there are none, and ``original`` keeps the texts as they came.
+    """
+    def failed(c: str) -> Column:
+        return (F.trim(c) != "") & converters[c](F.trim(c)).isNull()
+
+    bad = F.array_compact(F.array(*(F.when(failed(c), F.lit(c)) for c in sorted(converters))))
+    return df.select(*(converters[c](F.trim(c)).alias(c) if c in converters else F.col(f"`{c}`") for c in df.columns),
+                     bad.alias("bad_fields"), (F.size(bad) == 0).alias("accepted"), F.struct(*converters).alias("original"))
+
+
 # --------------------------------------------------------------------------- row loads
 
 

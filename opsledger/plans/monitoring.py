@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.readings import is_down, metric_or_zero, month_literal, month_midnight, report_id
 from opsledger.operators import monitoring as mon
+from opsledger.session import checkpointed
 
 REPORT_METRICS = [
     "availability", "average_packet_loss", "average_latency", "alerts",
@@ -124,3 +125,28 @@ def _report(chosen: DataFrame, keys: DataFrame, metrics: DataFrame, alerts: Data
         *REPORT_METRICS, "name", "display_name",
         F.lit(loaded_at).cast("timestamp").alias("data_time_stamp"),
     )
+
+
+def customer_review(devices: DataFrame, instances: DataFrame, pages: DataFrame, alerts: DataFrame, month: dt.date) -> DataFrame:
+    """One row per customer code: fleet availability, outages, downtime, alerts and the worst device of a month.
+
+    Everything is summed up per device first, so a customer with very many devices costs no more
+    than those. A device with several codes counts for each. The worst device is the one that was
+    down longest (ties: the smallest id); without outages there is none.
+    """
+    # Kept, since both availability and outages need them.
+    host = checkpointed(mon.filter_month(mon.samples_of_kind(mon.pages_in_month(pages, month), instances, mon.HOST_STATUS), "ts", month))
+    samples = host.groupBy("device_id").agg(*mon.availability_aggs(is_down(F.col("idle_interval")))).drop("availability")
+    outages = mon.outage_intervals(host).groupBy("device_id").agg(F.count("*").alias("outages"), F.sum("duration_s").alias("downtime_s"))
+    raised = mon.counts_of_starts(mon.filter_month(mon.alert_starts(alerts), "started_at", month)).drop("month")
+    owned = mon.device_inventory(devices).select("device_id", F.explode("customer_codes").alias("customer_code"))
+    rows = owned.join(samples, "device_id", "left").join(outages, "device_id", "left").join(raised, "device_id", "left")
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    worst = F.min(F.when(F.col("outages") > 0, F.struct((-F.col("downtime_s")).alias("rank"), "device_id")))
+    return rows.groupBy("customer_code").agg(
+        month_literal(month).alias("month"), F.count("*").alias("devices"),
+        F.when(total("samples") > 0, 100 - 100 * F.sum("down_samples") / F.sum("samples")).alias("availability"),
+        *(total(c).alias(c) for c in ("outages", "downtime_s", "alerts", "critical_alerts")), worst["device_id"].alias("worst_device_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opsledger.functions.text import blanks_to_null
+from opsledger.functions.text import blanks_to_null, parse_boolean, parse_decimal
 from opsledger.functions.time import LOCAL_ZONE, utc_text_to_instant
 from opsledger.operators import records as rec_ops
 from opsledger.operators import tables
@@ -208,6 +208,38 @@ def task_backlog(tasks: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         F.sum("overdue").over(so_far).alias("overdue_at_end")).where(F.col("day") >= F.lit(first))
 
 
+def state_history(pages: DataFrame, entity: Entity, fields: tuple[str, ...]) -> DataFrame:
+    """Periods during which a record's ``fields`` kept their values, with the versions seen in each.
+
+    A version is one update time of a record; of its sightings the latest fetch counts, so
+    repeated and reordered pages change nothing. Records without a key or an update time are left
+    out, missing values count as empty text.
+
+    Versions are dealt out by ranges of key and time, so a record updated very often is spread over
+    tasks. Periods are found within each range; what came before it and what follows is read from
+    one summary row per record and range.
+    """
+    seen = entity_records(pages, entity.only(*fields)).where((F.trim(KEY) != "") & F.col("updated_at").isNotNull())
+    held = F.struct(*(F.coalesce(value_of(f), F.lit("")).alias(f) for f in fields)).alias("held")
+    versions = rec_ops.latest_version(seen.select(KEY, *rec_ops.VERSION_ORDER, held), [KEY, "updated_at"], FETCHED)
+    ranged = checkpointed(versions.select(KEY, "updated_at", "held").repartitionByRange(KEY, "updated_at").withColumn("range", F.spark_partition_id()))
+
+    ranges = Window.partitionBy(KEY).orderBy("range")
+    within = Window.partitionBy(KEY, "range").orderBy("updated_at")
+    summary = ranged.groupBy(KEY, "range").agg(F.count("*").alias("n"), F.max_by("held", "updated_at").alias("last"))
+    before = summary.select(
+        KEY, "range", F.lag("last").over(ranges).alias("held_before"), F.sum("n").over(Window.partitionBy(KEY)).alias("total"),
+        (F.sum("n").over(ranges.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("passed"))
+    placed = ranged.withColumn("place", F.row_number().over(within)).withColumn("previous", F.lag("held").over(within)).join(before, [KEY, "range"])
+    starts = placed.where(~F.col("held").eqNullSafe(F.coalesce("previous", "held_before"))).select(
+        KEY, "range", "held", "total", "updated_at", F.struct("updated_at", (F.col("passed") + F.col("place")).alias("place")).alias("start"))
+
+    later = starts.groupBy(KEY, "range").agg(F.min("start").alias("first")).select(KEY, "range", F.lead("first").over(ranges).alias("first_later"))
+    ended = starts.withColumn("next", F.lead("start").over(within)).join(later, [KEY, "range"]).withColumn("next", F.coalesce("next", "first_later"))
+    return ended.select(KEY, F.col("start.updated_at").alias("valid_from"), F.col("next.updated_at").alias("valid_to"), "held.*",
+                        (F.coalesce("next.place", F.col("total") + 1) - F.col("start.place")).alias("versions"))
+
+
 def snapshot_rows(pages: DataFrame, entity: Entity) -> DataFrame:
     """Current version of every record, flattened (``parent_member`` columns), uncut,
     with empty strings as NULL (whitespace kept)."""
@@ -239,6 +271,14 @@ def sla_records(pages: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def typed_slas(pages: DataFrame, entity: Entity) -> DataFrame:
+    """Current SLAs with real times, numbers and booleans; see ``tables.convert_columns`` for values that fail."""
+    converters = {"start_time": utc_text_to_instant, "end_time": utc_text_to_instant, "planned_end_time": utc_text_to_instant,
+                  "has_breached": parse_boolean, "business_percentage": parse_decimal}
+    latest = current_records(pages, entity.only("task", "stage", *converters))
+    return tables.convert_columns(latest.select(KEY, value_of("task").alias("task_id"), *(value_of(c).alias(c) for c in ("stage", *converters))), converters)
+
+
 def sla_breach_rates(pages: DataFrame, entity: Entity) -> DataFrame:
     """Per UTC month of SLA start and SLA definition: current SLAs, breached ones and
     the breach rate in percent."""

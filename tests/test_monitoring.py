@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
+from opsledger.jobs import monitoring as jobs
 from opsledger.operators import monitoring as mon
+from opsledger.operators.tables import UpsertTable
 from opsledger.plans import monitoring as plans
 
 T0 = dt.datetime(2024, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -240,3 +242,13 @@ def test_report_upsert_rerun_leaves_table_unchanged(spark, tables_root, scratch)
     table = UpsertTable(spark, path, keys=["report_id", "device_id"])
     assert sorted(tuple(r) for r in table.read().collect()) == first
     assert "data_time_stamp" in table.schema().names
+
+
+def test_review_keeps_other_months_and_reruns_change_nothing(spark, tables_root, scratch):
+    folder, target = f"{tables_root}/sf0.001", f"{scratch}/review"
+    february = jobs.customer_monthly_review(spark, folder, target, dt.date(2024, 3, 15)).collect()
+    january = jobs.customer_monthly_review(spark, folder, target, dt.date(2024, 2, 1)).collect()
+    jobs.customer_monthly_review(spark, folder, target, dt.date(2024, 3, 1))
+    assert {r.month for r in january} == {dt.date(2024, 1, 1)} and {r.month for r in february} == {dt.date(2024, 2, 1)}
+    stored = UpsertTable(spark, target, keys=["customer_code", "month"], partition_by="month").read().collect()
+    assert sorted(stored) == sorted(february + january)

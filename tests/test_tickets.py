@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from opsledger.jobs import tickets as jobs
 from opsledger.operators import records as rec_ops
 from opsledger.plans import tickets as plans
 from opsledger.sources.records import SLA, TASK, ticket_records
@@ -215,3 +217,52 @@ def test_a_poll_may_take_minutes(spark):
              page(2, "task", at(1) + dt.timedelta(minutes=3), [task("b", "2024-02-01 00:00:00")], offset=2, size=2)]
     (row,) = plans.poll_audit(spark.createDataFrame(pages, PAGES)).collect()
     assert (row.first_page_id, row.pages, row.records, row.complete) == (1, 2, 3, True)
+
+
+def test_history_of_a_busy_task_equals_a_plain_loop(spark):
+    rng = random.Random(7)
+    versions = [(f"2024-02-01 {i // 60:02}:{i % 60:02}:00", rng.choice("12"), rng.choice(["g", ""])) for i in range(600)]
+    records = [task("busy", when, state=field(state), assignment_group=field(group)) for when, state, group in versions]
+    records += [task(" ", "2024-02-01 00:00:00"), task("odd", "never"), task("calm", "2024-02-01 00:00:00", state=field(None))]
+    rng.shuffle(records)
+    pages = [page(n, "task", at(2, n % 5), records[n::9]) for n in range(9)]
+    # Without coalescing, the busy task lies in several ranges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = plans.state_history(spark.createDataFrame(pages, PAGES), TASK, ("state", "assignment_group")).collect()
+        replayed = [(90 + p[0], *p[1:3], at(9), *p[4:]) for p in reversed(pages[:4])]
+        again = plans.state_history(spark.createDataFrame(replayed + pages, PAGES), TASK, ("state", "assignment_group")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    periods = []
+    for when, *held in versions:
+        if periods and periods[-1][1] == held:
+            periods[-1][2] += 1
+        else:
+            periods.append([when, held, 1])
+    ends = [p[0] for p in periods[1:]] + [None]
+    expected = [("busy", start, end, *held, n) for (start, held, n), end in zip(periods, ends)]
+    plain = lambda rows: sorted((r.sys_id, str(r.valid_from), r.valid_to and str(r.valid_to), r.state, r.assignment_group, r.versions) for r in rows)
+    assert plain(found) == sorted(expected + [("calm", "2024-02-01 00:00:00", None, "", "", 1)])
+    assert plain(again) == plain(found)
+
+
+def test_one_bad_value_rejects_one_row(spark, scratch):
+    def sla(key, **values):
+        return {"sys_id": field(key), "sys_updated_on": field("2024-02-01 00:00:00"), **{k: field(v) for k, v in values.items()}}
+
+    records = [
+        sla("good", start_time=" 2024-02-01 10:00:00 ", has_breached="TRUE", business_percentage="-12.50", end_time="  "),
+        sla("bad", start_time="2024-02-30 10:00:00", has_breached="yes", business_percentage="1e3", end_time="2024-02-01 10:00:00"),
+        sla("bare"),
+    ]
+    spark.createDataFrame([page(1, "task_sla", at(1), records)], PAGES).write.parquet(f"{scratch}/ticket_pages.parquet")
+    for _ in range(2):
+        rows = {r.sys_id: r for r in jobs.sla_typed_load(spark, scratch, f"{scratch}/slas").collect()}
+    good, bad = rows["good"], rows["bad"]
+    assert (good.start_time, good.end_time, good.has_breached, good.business_percentage) == (dt.datetime(2024, 2, 1, 10), None, True, -12.5)
+    assert bad.bad_fields == ["business_percentage", "has_breached", "start_time"] and bad.start_time is None and bad.end_time is not None
+    assert rows["bare"].accepted and rows["bare"].bad_fields == []
+    loaded, rejected = spark.read.parquet(f"{scratch}/slas"), spark.read.parquet(f"{scratch}/slas_rejects")
+    assert loaded.count() == 4 and loaded.select("DataTimeStamp").distinct().count() == 2
+    assert [r.original.business_percentage for r in rejected.collect()] == ["1e3", "1e3"]
