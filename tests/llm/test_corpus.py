@@ -180,14 +180,57 @@ def test_language_model_tells_contexts_with_equal_endings_apart(spark):
     assert got[100] > got[101] + 1 and got[102] > got[103] + 1
 
 
-def test_kneser_ney_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame([(prose(i, 50),) for i in range(5)] + [(None,), ("",)], "text string")
-    model = perplexity.train_model(texts, order=3)
-    score = model.scorer()
-    for context in ("ae", "a ", "zz", "s"):
-        before = score([context])[0][0]
-        after = score([context.encode().decode() + chr(b) for b in range(128)])[0] - before
-        assert 0.99 - 128 / 256 * 0.2 < (10 ** after).sum() <= 1.0001
+def kneser_ney_by_hand(texts, order):
+    """Interpolated modified Kneser-Ney probabilities of a byte after a context, by plain counting."""
+    grams = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        raw = b"\n" * (order - 1) + text.encode()
+        grams[order].update(raw[i:i + order] for i in range(len(raw) - order + 1))
+    for n in range(order - 1, 0, -1):
+        grams[n] = Counter(x[1:] for x in grams[n + 1])
+
+    def discount(n, count):
+        few = [sum(c == i for c in grams[n].values()) for i in range(5)]
+        y, i = few[1] / (few[1] + 2 * few[2]) if few[1] else 0.5, min(count, 3)
+        return min(max(i - (i + 1) * y * few[i + 1] / few[i], 0.1), i - 0.1) if few[i] else 0.5 * i
+
+    def p(gram):
+        if not gram:
+            return 1 / 256
+        same = [c for x, c in grams[len(gram)].items() if x[:-1] == gram[:-1]]
+        if not same:
+            return p(gram[1:])
+        count = grams[len(gram)][gram]
+        own = count - discount(len(gram), count) if count else 0
+        return (own + sum(discount(len(gram), c) for c in same) * p(gram[1:])) / sum(same)
+
+    return p
+
+
+def test_perplexities_equal_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 100)
+    taught = [prose(i, 12) for i in range(6)] + ["", "é"]
+    model = perplexity.train_model(spark.createDataFrame([(x,) for x in taught + [None]], "text string"), order=3)
+    p = kneser_ney_by_hand(taught, 3)
+    texts = [prose(50 + i, 9) for i in range(8)] + ["", None, "zz\x00Q", "é", "é"]
+    docs = spark.createDataFrame([(x, i, "mine") for i, x in enumerate(texts)], "text string, block int, gram string")
+    got = {r.block: r for r in perplexity.perplexities(docs, model, order=3).collect()}
+    assert len(got) == len(texts) and {r.gram for r in got.values()} == {"mine"}
+    for i, text in enumerate(texts):
+        raw = b"\n\n" + (text or "").encode()
+        logs = [np.log10(p(raw[j - 2:j + 1])) for j in range(2, len(raw))]
+        assert got[i].perplexity == (pytest.approx(10 ** -np.mean(logs), rel=1e-5) if logs else None)
+    assert perplexity.perplexities(docs.limit(0), model, order=3).count() == 0
+
+
+def test_limits_follow_each_language(spark):
+    rows = [(lang, wide * (1 + i / 100), 100, 1, "mine") for lang, wide in (("en", 2.0), ("fr", 8.0)) for i in range(50)]
+    rows += [("en", 7.0, 100, 0, "mine"), ("fr", 30.0, 100, 0, "mine"), ("xx", 7.0, 100, None, "mine"), (None, 90.0, 100, None, "mine"), ("en", None, 0, None, "mine")]
+    rated = spark.createDataFrame(rows, "lang string, perplexity double, n_bytes bigint, quality int, label string")
+    got = perplexity.classify(rated, F.col("quality") == 1, rejected=F.col("quality") == 0).collect()
+    assert len(got) == len(rows) and all((r.kept, r.label) == (r.quality == 1 or r.lang == "xx", "mine") for r in got)
+    assert all(r.kept == (r.perplexity is not None) for r in perplexity.classify(rated, F.lit(False)).collect())
+    assert perplexity.classify(rated.limit(0), F.col("quality") == 1, rejected=F.col("quality") == 0).count() == 0
 
 
 def test_perplexity_parts_trusted_text_from_noise(spark):
