@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.llm.seating import draw_tables
-from opsledger.llm.storage import remove_stored, stored
+from opsledger.llm.storage import remove_stored
+from opsledger.llm.storage import stored_alone as _stored
 from opsledger.llm.text import small_batches, split_words
 from opsledger.sources.tables import read_table
 
@@ -58,17 +59,6 @@ def _unpack(packed: bytes, count: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """``stored``, after which the shuffle files that led to the table are dropped, as every sweep leaves some."""
-    conf, key = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(key, "false")
-    conf.set(key, "true")
-    try:
-        return stored(frame, name)
-    finally:
-        conf.set(key, before)
-
-
 # ---------------------------------------------------------------- blocks of texts
 
 BLOCK = ("block bigint, doc_ids {key}, held_out array<boolean>, lengths binary, codes binary, pairs bigint, "

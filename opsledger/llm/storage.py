@@ -26,6 +26,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def stored_alone(frame: DataFrame, name: str) -> DataFrame:
+    """``stored``, after which the shuffle files that led to the table are dropped, for work in many steps."""
+    conf, key = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return stored(frame, name)
+    finally:
+        conf.set(key, before)
+
+
 def remove_stored(table: DataFrame) -> None:
     """Delete the files of a table that ``stored`` returned in this run, once nothing needs them any more."""
     path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
