@@ -252,6 +252,21 @@ def test_short_trusted_text_does_not_excuse_long_bad_ones(spark):
         assert kept - {40} == {*range(40)}
 
 
+def test_document_quality_learns_from_all_trusted_text(spark, scratch):
+    rows = [(i, "en", prose(i // 2, 30), int(i % 8 != 3)) for i in range(48)] + [(48, None, None, None), (49, "en", prose(99, 30), None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, text string, quality int")
+    table.select("doc_id", "lang", "text").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "quality").write.parquet(f"{scratch}/labels.parquet")
+    got = {r.doc_id: r.perplexity for r in perplexity.document_quality(spark, scratch).collect()}
+    assert len(got) == len(rows) and got[48] is None
+    halves = dict(table.select("doc_id", F.expr("pmod(xxhash64(coalesce(text, '')), 2)")).collect())
+    for half in (0, 1):
+        p = kneser_ney_by_hand([text for i, _, text, good in rows if good and halves[i] != half], perplexity.ORDER)
+        for i in [i for i, half_of in halves.items() if half_of == half and rows[i][2]][:3]:
+            raw = b"\n" * 4 + rows[i][2].encode()
+            assert got[i] == pytest.approx(10 ** -np.mean([np.log10(p(raw[j - 4:j + 1])) for j in range(4, len(raw))]), rel=1e-5)
+
+
 def test_toxicity_learns_folds_and_excepts(spark):
     # Made-up insult "grobnik" in otherwise harmless made-up prose.
     rows = [(prose(i, 40) + (" grobnik " if i % 4 == 0 else " ") + prose(1000 + i, 40), int(i % 4 == 0)) for i in range(160)]
