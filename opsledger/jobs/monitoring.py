@@ -51,19 +51,20 @@ def series_samples(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "series_pages", SERIES_PAGES_SCHEMA)
     mon.assert_no_gaps(pages)
     path = run_dir(spark, "series_samples")
-    write_samples(mon.series_samples(pages), path)
+    write_samples(mon.samples_by_month(pages), path, placed=True)
     return spark.read.parquet(path).select(*mon.SAMPLE_COLUMNS)
 
 
-def write_samples(samples: DataFrame, path: str) -> None:
+def write_samples(samples: DataFrame, path: str, placed: bool = False) -> None:
     """Write samples partitioned by UTC month, clustered by instance within each file.
 
     Rebalanced by month, so that the number of files follows the size of the data:
     adaptive execution splits a large month over many tasks and joins small ones.
+    Samples that come ``placed`` by their column ``month`` aren't shuffled again.
     """
-    (samples.withColumn("month", month_start(F.col("ts"))).hint("rebalance", "month")
-     .sortWithinPartitions("month", "instance_id", "ts")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+    monthly = samples if placed else samples.withColumn("month", month_start(F.col("ts"))).hint("rebalance", "month")
+    (monthly.sortWithinPartitions("month", "instance_id", "ts")
+     .write.mode("overwrite").option("compression", "zstd").partitionBy("month").parquet(path))
 
 
 def series_page_audit(spark: SparkSession, root: str) -> DataFrame:

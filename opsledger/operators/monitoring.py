@@ -81,6 +81,18 @@ def series_samples(pages: DataFrame) -> DataFrame:
     return latest_samples(explode_series(pages))
 
 
+def samples_by_month(pages: DataFrame) -> DataFrame:
+    """``series_samples`` with their UTC ``month``, in ranges of month, instance and time.
+
+    The ranges bring repeated samples together and suit a table partitioned by month, so
+    the samples are shuffled once for both.
+    """
+    keys = ["month", "instance_id", "ts"]
+    exploded = explode_series(pages).withColumn("month", month_start(F.col("ts"))).repartitionByRange(*keys)
+    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return exploded.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*SAMPLE_COLUMNS, "month")
+
+
 def pages_of(pages: DataFrame, instance_ids: DataFrame) -> DataFrame:
     """Pages of the given instances only. Samples are deduplicated per instance, so
     dropping whole instances before the explode changes no kept sample."""

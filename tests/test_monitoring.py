@@ -252,3 +252,11 @@ def test_review_keeps_other_months_and_reruns_change_nothing(spark, tables_root,
     assert {r.month for r in january} == {dt.date(2024, 1, 1)} and {r.month for r in february} == {dt.date(2024, 2, 1)}
     stored = UpsertTable(spark, target, keys=["customer_code", "month"], partition_by="month").read().collect()
     assert sorted(stored) == sorted(february + january)
+
+
+def test_samples_by_month_are_shuffled_once(spark, tables_root):
+    pages = spark.read.parquet(f"{tables_root}/odd/series_pages.parquet")
+    by_month = mon.samples_by_month(pages)
+    assert by_month.sortWithinPartitions("month", "instance_id", "ts")._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    want = mon.series_samples(pages)
+    assert by_month.count() == want.count() and by_month.drop("month").exceptAll(want).count() == 0
