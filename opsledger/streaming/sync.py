@@ -64,17 +64,14 @@ def incremental_sync(stream: DataFrame, table: UpsertTable, checkpoint: str,
 def sample_table(spark: SparkSession, path: str) -> UpsertTable:
     """Samples keyed by instance and time, partitioned by month; the latest fetch, then the
     largest page, wins."""
-    return UpsertTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month")
+    return UpsertTable(spark, path, keys=["instance_id", "ts"], order=SERIES_ORDER, partition_by="month", ranged=True)
 
 
 def land_series_batch(table: UpsertTable) -> Callable[[DataFrame, int], None]:
     def handle(pages: DataFrame, batch_id: int) -> None:
-        exploded = mon.explode_series(pages)
-        best = F.max(F.struct(*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS)).alias("_b")
-        latest = exploded.groupBy("instance_id", "ts").agg(best).select(
-            "instance_id", "ts", *[F.col(f"_b.{c}").alias(c) for c in
-                                   [*SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS]])
-        table.upsert(latest.withColumn("month", month_start(F.col("ts"))))
+        # The upsert takes the latest of repeated samples, in the batch as in the table.
+        samples = mon.explode_series(pages).select("instance_id", "ts", *SERIES_ORDER, "device_id", "datasource_id", *mon.READING_COLUMNS)
+        table.upsert(samples.withColumn("month", month_start(F.col("ts"))))
     return handle
 
 

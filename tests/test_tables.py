@@ -159,3 +159,17 @@ def test_overwrite_leaves_nothing_of_the_old_rows(spark, scratch):
     table.upsert(spark.createDataFrame([(1, "a", 1, "x"), (2, "b", 1, "y")], PARTED))
     table.overwrite(spark.createDataFrame([(3, "c", 1, "z")], PARTED))
     assert [tuple(r) for r in table.read().collect()] == [(3, "c", 1, "z")]
+
+
+def test_ranged_table_equals_an_unranged_one_with_one_shuffle(spark, scratch):
+    batches = [spark.createDataFrame([(k % 7, k % 3, seq, f"{k}") for k in ks], "k int, part int, seq int, v string").withColumn("part", F.col("k") % 2)
+               for ks, seq in ((range(20), 2), (range(5, 30), 1), (range(3), 3))]
+    found = []
+    for ranged in (False, True):
+        table = tables.UpsertTable(spark, f"{scratch}/{ranged}", keys=["k"], order=["seq"], partition_by="part", ranged=ranged)
+        for batch in batches:
+            table.upsert(batch)
+        found.append(sorted(map(tuple, table.read().collect())))
+    assert found[0] == found[1] and len(found[0]) == 7
+    merged = tables.merge_by_key(batches[0], batches[1], ["part", "k"], ["seq"], ranged=True).sortWithinPartitions("part", "k")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
