@@ -254,9 +254,11 @@ def test_review_keeps_other_months_and_reruns_change_nothing(spark, tables_root,
     assert sorted(stored) == sorted(february + january)
 
 
-def test_samples_by_month_are_shuffled_once(spark, tables_root):
-    pages = spark.read.parquet(f"{tables_root}/odd/series_pages.parquet")
+def test_samples_by_month_are_shuffled_once(spark):
+    old = pages_for(spark, [(m * 1440, "1") for m in range(60)], page_size=7)
+    new = pages_for(spark, [(m * 1440, "2") for m in range(20, 40)], fetched=T0 + dt.timedelta(days=1), first_page_id=50)
+    pages = old.unionByName(new)
     by_month = mon.samples_by_month(pages)
     assert by_month.sortWithinPartitions("month", "instance_id", "ts")._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     want = mon.series_samples(pages)
-    assert by_month.count() == want.count() and by_month.drop("month").exceptAll(want).count() == 0
+    assert by_month.count() == want.count() == 60 and by_month.drop("month").exceptAll(want).count() == 0
