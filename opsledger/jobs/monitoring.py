@@ -89,10 +89,13 @@ def land_series_month(instances: DataFrame, fetch: SeriesFetch, month: dt.date,
     spark = use_utc(instances.sparkSession)
     start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
     end = (start + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(seconds=1)
-    # Kept first, so that no page is asked for twice.
-    pages = checkpointed(read_series_pages(instances, fetch, int(start.timestamp()), int(end.timestamp())))
+    # Kept first, so that no page is asked for twice; without a target, this is where they land.
+    kept = run_dir(spark, "series_pages")
+    read_series_pages(instances, fetch, int(start.timestamp()), int(end.timestamp())).write.option("compression", "zstd").parquet(kept)
+    pages = spark.read.schema(SERIES_PAGES_SCHEMA).parquet(kept)
     mon.assert_no_gaps(pages)
-    pages.write.mode("append").parquet(target or run_dir(spark, "series_pages"))
+    if target:
+        pages.write.mode("append").option("compression", "zstd").parquet(target)
     return pages.select(
         "instance_id", "page_no", "device_id", F.size("data.time").cast("bigint").alias("samples"),
         from_epoch_millis(F.array_max("data.time")).alias("newest_at"), from_epoch_millis(F.array_min("data.time")).alias("oldest_at"),

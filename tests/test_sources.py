@@ -1,13 +1,16 @@
 """Paged and staged sources with file-backed fetch functions (the records are made up for the tests)."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
 from pyspark.sql import types as T
 
+from opsledger.jobs.monitoring import land_series_month
 from opsledger.operators import monitoring as mon
 from opsledger.operators import records as rec_ops
+from opsledger.session import shared_dir
 from opsledger.sources.paged import read_paged, read_series_pages
 from opsledger.sources.records import unwrap_records
 from opsledger.sources.tables import SERIES_PAGES_SCHEMA
@@ -49,6 +52,24 @@ def test_series_pages_follow_next_params(spark):
     assert samples.count() == 12
 
 
+def test_fetched_pages_are_kept_once_and_compressed(spark, scratch):
+    def fetch(instance, start, end, params):
+        first = int(params or 0)
+        return {"data": {"datapoints": ["idleInterval"], "time": [(start + 60 * i) * 1000 for i in range(first, first + 1000)], "values": [[str(i * 7919 % 1009)] for i in range(first, first + 1000)]},
+                "nextPageParams": str(first + 1000) if first < 19000 else None}
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(shared_dir(spark).removeprefix("file:")) for f in files)
+    instances = spark.createDataFrame([(1, 7, 11)], "device_id long, datasource_id long, instance_id long")
+    before = stored()
+    assert land_series_month(instances, fetch, dt.date(2024, 2, 1)).count() == 20
+    assert 0 < stored() - before < 10 * 20000  # bytes a sample times samples
+    for runs in (1, 2):
+        assert land_series_month(instances, fetch, dt.date(2024, 2, 1), f"{scratch}/pages").count() == 20
+        landed = spark.read.schema(SERIES_PAGES_SCHEMA).parquet(f"{scratch}/pages")
+        assert landed.count() == 20 * runs and mon.series_samples(landed).count() == 20000
+
+
 def test_a_series_page_that_cannot_be_fetched_fails_the_job(spark):
     def fetch(instance, start, end, params):
         if params:
